@@ -1,2 +1,15 @@
 """End-to-end jobs. Each job function takes a session and the folder holding the landed
 tables and returns a DataFrame; jobs that write tables return the stored table."""
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what a job returns, over the landed tables registered as views."""
+    return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
