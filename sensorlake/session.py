@@ -21,6 +21,8 @@ SESSION_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows handed to Python in one Arrow batch; landed files can be large, so keep it small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
