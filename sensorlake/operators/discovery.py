@@ -77,11 +77,12 @@ def page_resources(spark: SparkSession, catalog: DataFrame, links: DataFrame,
                  .select("url", "t.*"))
         w = Window.partitionBy("page_order").orderBy("pos")
         numbered = taken.withColumn("n_new", F.row_number().over(w))
-        first_over = numbered.where(F.col("n_new") > max_per_page).agg(F.min("page_order").alias("p")).first()["p"]
-        if first_over is None:
+        first_over = (numbered.where(F.col("n_new") > max_per_page)
+                      .agg(F.min("page_order").alias("__p")).where(F.col("__p").isNotNull()))
+        if first_over.isEmpty():
             break
-        cut = numbered.where((F.col("page_order") == F.lit(first_over).cast(numbered.schema["page_order"].dataType))
-                             & (F.col("n_new") > max_per_page)).select("page_order", "url")
+        cut = (numbered.join(first_over, F.col("page_order") == F.col("__p"))
+               .where(F.col("n_new") > max_per_page).select("page_order", "url"))
         excluded = cut if excluded is None else excluded.unionByName(cut)
         excluded = excluded.checkpoint()
     return taken.select("url", resource_format("url").alias("format"), "title",
