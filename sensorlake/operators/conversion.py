@@ -1,37 +1,41 @@
 """CSV sources to typed Parquet datasets, and the per-source outcome table.
 
-Types are inferred from every cell with one aggregation over the scanned rows. Each
-converted source becomes its own Snappy Parquet dataset: the scanned rows are first
-written once to a staging table partitioned by source, then one small Spark job per source
-reads only its own partition, casts the cells and writes the dataset. Jobs are submitted
-from a few driver threads so many small datasets convert in parallel; a failing source is
-recorded and never stops the others.
+Conversion is three distributed passes, none of which moves file contents through a
+shuffle or the driver:
+
+1. The tolerant scan splits every source into rows (one task per landed file).
+2. Column types are inferred from every cell with one Spark aggregation, and collected per
+   source into a small plan table (types, header, target folder), whose size is checked
+   before it is broadcast back to the sources.
+3. One ``mapInArrow`` pass re-reads each source on the executor that holds it, builds the
+   typed columns with Arrow and writes the source's own Snappy Parquet dataset. Each task
+   reports one outcome row per source; a failing source becomes an ``error`` row and never
+   stops the others. A retried task rewrites the same target file, so retries are safe.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.functions.text import NUMBER_PATTERN
 from sensorlake.functions.urls import base_name_to_file_name, parquet_name_for
-from sensorlake.session import checkpoint_root, fresh_dir
-from sensorlake.sources.files import profile_sources, scan_sources
+from sensorlake.operators.joins import dimension_join
+from sensorlake.session import checkpoint_root
+from sensorlake.sources.files import profile_bytes, profile_sources, read_table_text, scan_sources
 
 log = logging.getLogger(__name__)
 
 # Cell values read as missing.
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-CONVERSION_THREADS = 16
-STAGED_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
-                              T.StructField("row_no", T.LongType()),
-                              T.StructField("cells", T.ArrayType(T.StringType()))])
+DATA_FILE = "part-00000.snappy.parquet"
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
@@ -39,12 +43,15 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()), T.StructField("n_columns", T.IntegerType()),
     T.StructField("error", T.StringType()),
 ])
+WRITE_SCHEMA = T.StructType(OUTCOME_SCHEMA.fields + [T.StructField("dataset_path", T.StringType())])
 
 
 def tolerant_cells(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Long form of the scanned rows: one row per kept data line and header column."""
-    headers = profiles.where(F.col("columns").isNotNull()).select("path", "member", "columns")
-    joined = rows.join(headers, ["path", "member"])
+    headers = profiles.where(F.col("columns").isNotNull()).select(
+        F.col("path").alias("__p"), F.col("member").alias("__m"), "columns")
+    joined = dimension_join(rows, headers, (F.col("path") == F.col("__p")) & (F.col("member") == F.col("__m")),
+                            "inner")
     return joined.select("path", "member", "row_no",
                          F.inline(F.arrays_zip(F.sequence(F.lit(1), F.size("columns")).alias("column_no"),
                                                F.col("columns").alias("column_name"),
@@ -77,7 +84,7 @@ def source_parquet_name(path_col: str = "path", member_col: str = "member"):
     return parquet_name_for(base_name_to_file_name(base, F.lit("CSV")))
 
 
-def _unique_names(names: list[str]) -> list[str]:
+def unique_names(names: list[str]) -> list[str]:
     """Header names made usable as Parquet columns: empty ones numbered, repeats suffixed."""
     seen: dict[str, int] = {}
     out = []
@@ -93,115 +100,89 @@ def _unique_names(names: list[str]) -> list[str]:
     return out
 
 
-def _cast(cell, kind: str):
-    value = F.when(~cell.isin(*NULL_TOKENS), cell)
+def typed_array(values: list, kind: str) -> pa.Array:
+    """Arrow column of one CSV column's cells, typed as inferred; missing tokens are NULL."""
+    cells = [None if v is None or v in NULL_TOKENS else v for v in values]
     if kind == "bigint":
-        return value.try_cast("bigint")
+        return pa.array([None if v is None else int(v) for v in cells], pa.int64())
     if kind == "double":
-        return value.try_cast("double")
+        return pa.array([None if v is None else float(v) for v in cells], pa.float64())
     if kind == "boolean":
-        return F.when(F.lower(value) == "true", F.lit(True)).when(F.lower(value) == "false", F.lit(False))
-    return value
-
-
-@dataclass
-class SourcePlan:
-    path: str
-    member: str
-    source_id: int
-    parquet_name: str
-    names: list[str]
-    types: list[str]
-    bytes: int
-    n_rows: int = 0
-
-
-_SPARK_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
-                "string": T.StringType()}
-
-
-LARGE_SOURCE_BYTES = 128 * 1024 * 1024
-
-
-def dataset_bytes(spark: SparkSession, out_dir: str) -> dict[str, int]:
-    """Total Parquet bytes per dataset folder directly under ``out_dir`` (one listing job)."""
-    try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                   .option("recursiveFileLookup", "true").load(out_dir))
-        per_dir = listing.groupBy(F.regexp_extract("path", r"^(.*)/[^/]+$", 1).alias("dir")).agg(F.sum("length"))
-        return {r[0]: int(r[1]) for r in per_dir.collect()}
-    except Exception:
-        return {}
-
-
-def _write_one(spark: SparkSession, staged: str, plan: SourcePlan, target: str) -> str | None:
-    """Write one source's dataset; returns an error text or None."""
-    try:
-        if plan.n_rows == 0:
-            schema = T.StructType([T.StructField(n, _SPARK_TYPES[t]) for n, t in zip(plan.names, plan.types)])
-            spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").parquet(target)
-            return None
-        rows = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged}/source_id={plan.source_id}")
-        cols = [_cast(F.col("cells")[i], t).alias(n) for i, (n, t) in enumerate(zip(plan.names, plan.types))]
-        if plan.bytes > LARGE_SOURCE_BYTES:
-            data = rows.orderBy("row_no").select(*cols)
-        else:
-            data = rows.coalesce(1).sortWithinPartitions("row_no").select(*cols)
-        data.write.mode("errorifexists").option("compression", "snappy").parquet(target)
-        return None
-    except Exception as exc:
-        log.warning("conversion of %s %s failed: %s", plan.path, plan.member, exc)
-        return f"{type(exc).__name__}: {str(exc)[:300]}"
-
-
-def convert_sources(spark: SparkSession, sources: DataFrame, out_dir: str, threads: int = CONVERSION_THREADS
-                    ) -> tuple[DataFrame, dict]:
-    """Convert every CSV source; returns the outcome table and the dataset path of each source."""
-    root = checkpoint_root(spark)
-    profiles = profile_sources(sources).withColumn("parquet_name", source_parquet_name()).checkpoint()
-    ids = profiles.select("path", "member").withColumn("source_id", F.xxhash64("path", "member"))
-    staged = fresh_dir(root, "csv-staging")
-    rows = scan_sources(sources).join(ids, ["path", "member"])
-    rows.write.partitionBy("source_id").parquet(staged)
-    scanned = spark.read.parquet(staged).drop("source_id")
-    types = column_types(tolerant_cells(scanned, profiles))
-    counts = {(r["path"], r["member"]): r["n"] for r in
-              scanned.groupBy("path", "member").agg(F.count("*").alias("n")).collect()}
-    meta = {(r["path"], r["member"]): r for r in
-            profiles.join(ids, ["path", "member"]).select("path", "member", "source_id", "parquet_name", "bytes",
-                                                          "columns").collect()}
-    type_rows: dict = {}
-    for r in types.select("path", "member", "column_no", "type").collect():
-        type_rows.setdefault((r["path"], r["member"]), {})[r["column_no"]] = r["type"]
-    outcomes, plans, targets, used = [], [], {}, set()
-    for key, m in sorted(meta.items()):
-        header = m["columns"] or []
-        if m["bytes"] == 0 or not header:
-            reason = "empty file" if m["bytes"] == 0 else "no header columns"
-            outcomes.append((key[0], key[1], m["parquet_name"], "error", 0, 0, reason))
-            continue
-        kinds = [type_rows.get(key, {}).get(i, "string") for i in range(1, len(header) + 1)]
-        plan = SourcePlan(key[0], key[1], m["source_id"], m["parquet_name"], _unique_names(header), kinds,
-                          m["bytes"], counts.get(key, 0))
-        target = f"{out_dir}/{plan.parquet_name}"
-        if target in used:
-            target = f"{out_dir}/{plan.source_id & 0xFFFFFFFF:08x}/{plan.parquet_name}"
-        used.add(target)
-        targets[key] = target
-        plans.append((plan, target))
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        errors = list(pool.map(lambda pt: _write_one(spark, staged, pt[0], pt[1]), plans))
-    written = dataset_bytes(spark, out_dir)
-    converted = {}
-    for (plan, target), error in zip(plans, errors):
-        key = (plan.path, plan.member)
-        size = next((v for d, v in written.items() if d.endswith(target.lstrip("/").split(":", 1)[-1])), 0)
-        if error is None and size == 0:
-            error = "written output is missing or empty"
-        if error is None:
-            outcomes.append((plan.path, plan.member, plan.parquet_name, "converted", counts.get(key, 0),
-                             len(plan.names), None))
-            converted[key] = target
-        else:
-            outcomes.append((plan.path, plan.member, plan.parquet_name, "error", 0, 0, error))
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA), converted
+        return pa.array([None if v is None else v.lower() == "true" for v in cells], pa.bool_())
+    return pa.array(cells, pa.string())
+
+
+def write_dataset(content: bytes, kinds: list[str], target: str) -> tuple[int, int]:
+    """Parse one source and write it as ``target/part-00000.snappy.parquet``; (rows, columns)."""
+    content = content or b""
+    if not content:
+        raise ValueError("empty file")
+    encoding, sep = profile_bytes(content)
+    header, records = read_table_text(content, encoding, sep)
+    if not header:
+        raise ValueError("no header columns")
+    width = len(header)
+    kept = [r + [None] * (width - len(r)) for r in records if len(r) <= width]
+    kept = [[None if v == "" else v for v in r] for r in kept]
+    columns = list(zip(*kept)) if kept else [() for _ in range(width)]
+    kinds = list(kinds or []) + ["string"] * (width - len(kinds or []))
+    table = pa.Table.from_arrays([typed_array(list(c), k) for c, k in zip(columns, kinds)],
+                                 names=unique_names(header))
+    fs, base = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+    fs.create_dir(base, recursive=True)
+    data_path = f"{base}/{DATA_FILE}"
+    pq.write_table(table, data_path, filesystem=fs, compression="snappy")
+    info = fs.get_file_info(data_path)
+    if info.type != pafs.FileType.File or not info.size:
+        raise RuntimeError("written output is missing or empty")
+    return table.num_rows, width
+
+
+def _write_batches(batches):
+    names = [f.name for f in WRITE_SCHEMA.fields]
+    schema = pa.schema([(n, pa.int64() if n == "n_rows" else pa.int32() if n == "n_columns" else pa.string())
+                        for n in names])
+    for batch in batches:
+        out = {n: [] for n in names}
+        cols = [batch.column(n).to_pylist() for n in ("path", "member", "content", "kinds", "target", "parquet_name")]
+        for path, member, content, kinds, target, pname in zip(*cols):
+            try:
+                n_rows, n_cols = write_dataset(content, kinds, target)
+                row = (path, member, pname, "converted", n_rows, n_cols, None, target)
+            except Exception as exc:
+                row = (path, member, pname, "error", 0, 0, f"{type(exc).__name__}: {str(exc)[:300]}", None)
+            for k, v in zip(names, row):
+                out[k].append(v)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def conversion_plan(sources: DataFrame, out_dir: str) -> DataFrame:
+    """Per source: parquet name, inferred column types and the folder its dataset goes to."""
+    profiles = profile_sources(sources).withColumn("parquet_name", source_parquet_name())
+    types = column_types(tolerant_cells(scan_sources(sources), profiles))
+    per_source = types.groupBy("path", "member").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("column_no", "type"))), lambda s: s["type"]).alias("kinds"))
+    plan = profiles.select("path", "member", "parquet_name").join(per_source, ["path", "member"], "left")
+    # Sources sharing a parquet name keep the plain folder for the first, a hashed subfolder for the rest.
+    w = Window.partitionBy("parquet_name").orderBy("path", "member")
+    suffix = F.lower(F.hex(F.xxhash64("path", "member"))).substr(1, 8)
+    target = (F.when(F.row_number().over(w) == 1, F.concat(F.lit(out_dir + "/"), F.col("parquet_name")))
+              .otherwise(F.concat(F.lit(out_dir + "/"), suffix, F.lit("/"), F.col("parquet_name"))))
+    return plan.withColumn("target", target)
+
+
+def convert_sources(spark: SparkSession, sources: DataFrame, out_dir: str) -> DataFrame:
+    """Convert every CSV source into its own dataset; one outcome row per source.
+
+    The result carries ``dataset_path`` (NULL on error) besides the outcome columns, and is
+    checkpointed so that the datasets are written exactly once.
+    """
+    checkpoint_root(spark)
+    out_dir = out_dir.rstrip("/")
+    plan = conversion_plan(sources, out_dir).select(
+        F.col("path").alias("__p"), F.col("member").alias("__m"), "parquet_name", "kinds", "target")
+    work = dimension_join(sources.select("path", "member", "content"), plan,
+                          (F.col("path") == F.col("__p")) & (F.col("member") == F.col("__m")), "inner")
+    written = (work.select("path", "member", "content", "kinds", "target", "parquet_name")
+               .mapInArrow(_write_batches, WRITE_SCHEMA))
+    return written.checkpoint()

@@ -26,16 +26,12 @@ def conversion_stream(spark: SparkSession, files: DataFrame, checkpoint: str, ou
     """Convert every landing CSV or ZIP file and append its outcome rows to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         wanted = batch.where(F.lower("path").endswith(".csv") | F.lower("path").endswith(".zip"))
-        outcomes, _ = convert_sources(spark, csv_sources(wanted), f"{out_dir}/batch={batch_id}-{_run_tag(spark)}")
+        outcomes = convert_sources(spark, csv_sources(wanted), f"{out_dir}/batch={batch_id}").drop("dataset_path")
         point_table_at(spark, table, batch_partition_write(spark, outcomes, table, batch_id))
 
     return _start(files, handle, checkpoint, "file_conversion")
 
 
-def _run_tag(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId.replace("-", "")[-12:]
-
-
 def conversion_outcomes(spark: SparkSession, table: str = CONVERSION_TABLE) -> DataFrame:
     return spark.table(table).drop("batch_id")
 

@@ -96,9 +96,9 @@ def test_column_types(spark):
 def test_conversion_continues_after_a_bad_source(spark, tmp_path):
     files = {"landing/h/good.csv": _csv_bytes(";", "utf-8"), "landing/h/empty.csv": b"",
              "landing/h/pack.zip": _zip({"inner.csv": _csv_bytes(",", "latin-1")})}
-    outcomes, targets = C.convert_sources(spark, S.csv_sources(listing(spark, files)), str(tmp_path / "out"))
-    got = {(r["path"], r["member"]): (r["status"], r["n_rows"], r["n_columns"], r["parquet_name"])
-           for r in outcomes.collect()}
+    outcomes = C.convert_sources(spark, S.csv_sources(listing(spark, files)), str(tmp_path / "out")).collect()
+    got = {(r["path"], r["member"]): (r["status"], r["n_rows"], r["n_columns"], r["parquet_name"]) for r in outcomes}
+    targets = {(r["path"], r["member"]): r["dataset_path"] for r in outcomes}
     assert got[("landing/h/good.csv", "")] == ("converted", 3, 3, "good.parquet")
     assert got[("landing/h/empty.csv", "")][0] == "error"
     assert got[("landing/h/pack.zip", "inner.csv")] == ("converted", 3, 3, "inner.parquet")
