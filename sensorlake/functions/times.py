@@ -22,6 +22,16 @@ HISTORY_TIME_FORMATS = (
     "yyyy-M-d'T'H:m:s",
     "d/M/yyyy",
 )
+# The shape of text each default format can parse. The shapes are disjoint, so a text is
+# handed to the one format that can fit it instead of failing through the others.
+_HMS = r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+HISTORY_FORMAT_SHAPES = (
+    rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} {_HMS}$",
+    rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} {_HMS}$",
+    rf"^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}} {_HMS}$",
+    rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T{_HMS}$",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+)
 
 
 def to_utc_timestamp(c: Column | str) -> Column:
@@ -36,7 +46,13 @@ def to_utc_timestamp(c: Column | str) -> Column:
 def parse_history_time(c: Column | str, formats: tuple[str, ...] = HISTORY_TIME_FORMATS) -> Column:
     """First format that fits the whole text, as a zone-less timestamp; NULL when none fits."""
     col = F.col(c) if isinstance(c, str) else c
-    parsed = F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])
+    if tuple(formats) == HISTORY_TIME_FORMATS:
+        parsed = None
+        for shape, fmt in zip(HISTORY_FORMAT_SHAPES, formats):
+            branch = F.try_to_timestamp(col, F.lit(fmt))
+            parsed = F.when(col.rlike(shape), branch) if parsed is None else parsed.when(col.rlike(shape), branch)
+    else:
+        parsed = F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])
     return parsed.cast("timestamp_ntz")
 
 
