@@ -318,3 +318,25 @@ def choose_read_options(sources: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return sources.select("path", "member", "content").mapInArrow(run, FALLBACK_SCHEMA)
+
+
+def read_csv_inferred(spark, path: str, sep: str | None = None, null_value: str = "NA"):
+    """A headed CSV read with types inferred from all rows; the delimiter is detected when not given.
+
+    Detection looks at the file's first 512,000 bytes only. Empty fields and ``null_value``
+    read as NULL.
+    """
+    encoding = "utf-8"
+    if sep is None:
+        sample = (spark.read.format("binaryFile").load(path)
+                  .select(F.substring("content", 1, SAMPLE_BYTES).alias("s"), "length").first())
+        if sample is None:
+            raise ValueError(f"{path}: no such file")
+        head = bytes(sample["s"])
+        encoding = detect_encoding(head)
+        sep = detect_delimiter(head.decode(encoding, errors="ignore"), sample["length"] > SAMPLE_BYTES)
+    charset = {"utf-8-sig": "UTF-8", "utf-16": "UTF-16", "latin-1": "ISO-8859-1"}.get(encoding, "UTF-8")
+    return (spark.read.option("header", True).option("inferSchema", True).option("samplingRatio", 1.0)
+            .option("sep", sep).option("quote", QUOTE).option("escape", QUOTE).option("encoding", charset)
+            .option("nullValue", null_value)
+            .option("multiLine", charset == "UTF-16").csv(path))

@@ -133,3 +133,23 @@ def test_inventory_with_one_landed_file(spark):
     others = [r for u, r in inv.items() if u != "http://h/one.csv"]
     assert len(others) == 2 and all(r["status"] == "error" and r["local_path"] == "" and r["bytes"] == 0
                                     for r in others)
+
+
+def test_read_csv_inferred_detects_the_delimiter(spark, tmp_path):
+    target = tmp_path / "puntos.csv"
+    target.write_bytes(_csv_bytes("|", "latin-1"))
+    df = S.read_csv_inferred(spark, str(target))
+    assert dict(df.dtypes) == {"distrito": "int", "barrio": "string", "valor": "double"}
+    assert df.count() == 3
+
+
+def test_exports_fail_on_nothing_written(spark, tmp_path):
+    from sensorlake.plans.sinks import export_csv, export_parquet, load_summary
+    df = spark.createDataFrame([(1, None), (2, "b")], "a int, b string")
+    assert export_parquet(spark, df, str(tmp_path / "p")) == 2
+    assert export_csv(spark, df, str(tmp_path / "c"), null_value="NA") == 2
+    assert (tmp_path / "c").is_dir()
+    with pytest.raises(RuntimeError):
+        export_parquet(spark, df.where("false"), str(tmp_path / "empty"))
+    row = load_summary(spark.createDataFrame([(dt.datetime(2025, 1, 1),), (None,)], "t timestamp"), "t").first()
+    assert (row["filas"], row["ts_min"], row["ts_max"]) == (2, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))
