@@ -31,7 +31,7 @@ QUARANTINE_TABLE = "trafico_cuarentena"
 LATEST_STATE_TABLE = "sensor_estado_actual"
 ARCHIVE_TABLE = "trafico_archivo"
 # Snapshots whose acceptance is checked together when looking for the newest good one.
-INGEST_CANDIDATES_PER_ROUND = 16
+INGEST_CANDIDATES_PER_PASS = 16
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +132,7 @@ def choose_snapshot(files: DataFrame, lo: int = quality.SNAPSHOT_MIN_ROWS,
     listing = files.select("path", "modificationTime")
     seen = 0
     while True:
-        batch = listing.orderBy(*order).offset(seen).limit(INGEST_CANDIDATES_PER_ROUND)
+        batch = listing.orderBy(*order).offset(seen).limit(INGEST_CANDIDATES_PER_PASS)
         paths = [r["path"] for r in batch.collect()]
         if not paths:
             return None

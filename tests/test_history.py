@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans import history as hi
-from sensorlake.plans import reference_sql
+from sensorlake.plans import expected_sql
 from tests import oracle
 
 EXACT = ["history_load_all", "history_load_summary", "history_export_summary", "history_daily_sensor_summary",
@@ -20,7 +20,7 @@ EXACT = ["history_load_all", "history_load_summary", "history_export_summary", "
 def test_job_matches_sql(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     got = getattr(hi, f"{name}_job")(spark, path)
-    cols, ref = oracle.duckdb_rows(reference_sql(name), path)
+    cols, ref = oracle.duckdb_rows(expected_sql(name), path)
     assert list(got.columns) == cols
     oracle.assert_same_rows(got.collect(), ref, cols)
 
@@ -73,7 +73,7 @@ def test_flow_quantiles_within_rank_bounds(spark, data_root):
 
 def test_distinct_sensors_per_day_within_bounds(spark, data_root):
     folder = f"{data_root}/odd"
-    _, exact = oracle.duckdb_rows(reference_sql("history_distinct_sensors_per_day_exact"), folder)
+    _, exact = oracle.duckdb_rows(expected_sql("history_distinct_sensors_per_day_exact"), folder)
     exact = dict(exact)
     got = {r["day"]: r["sensors_estimate"] for r in hi.history_distinct_sensors_per_day_approx_job(spark, folder).collect()}
     assert set(got) == set(exact)
