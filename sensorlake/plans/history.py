@@ -38,10 +38,16 @@ def history_location(spark: SparkSession) -> str:
 
 
 def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None = None) -> str:
-    """Write loaded rows into their (year, month) partitions, replacing only those."""
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Write loaded rows into their (year, month) partitions, replacing only those.
+
+    Range partitioning on (year, month, ts) gives every task a contiguous time range, so
+    a month larger than one task is split across several and the files of a partition do
+    not overlap in time. Without an explicit count, adaptive execution sizes the ranges.
+    """
     ts_key = F.asc_nulls_last("ts")
-    ordered = loaded.repartitionByRange(n, "year", "month", ts_key).sortWithinPartitions("year", "month", ts_key)
+    keys = ("year", "month", ts_key)
+    ranged = loaded.repartitionByRange(partitions, *keys) if partitions else loaded.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions("year", "month", ts_key)
     path = history_location(spark)
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("year", "month").parquet(path))

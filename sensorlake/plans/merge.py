@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.plans.tables import point_table_at, replace_table, table_location
 from sensorlake.session import checkpoint_root
@@ -27,8 +28,9 @@ def merge_table(spark: SparkSession, name: str, incoming: DataFrame,
     stored = spark.read.parquet(location)
     if partition_col is None:
         return replace_table(spark, reduce(stored.unionByName(incoming)), name)
-    touched = incoming.select(partition_col).distinct()
-    affected = stored.join(touched, partition_col, "left_semi")
+    # The partitions a merge touches are few (days); listing them lets the scan prune the rest.
+    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+    affected = stored.where(F.col(partition_col).isin(touched))
     checkpoint_root(spark)
     result = reduce(affected.unionByName(incoming)).checkpoint()
     result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
