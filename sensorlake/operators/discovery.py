@@ -120,33 +120,41 @@ def crawl_reachable(spark: SparkSession, pages: DataFrame, links: DataFrame, sta
 
     A level's URLs are visited in queue order: by the visit number of the page that first
     queued them, then link position. Failed or unstored URLs use a visit but add no links.
+    Each level is checkpointed once; the visited set is the union of the levels so far.
     """
     checkpoint_root(spark)
     starts = starts if starts is not None else home_pages(pages)
     edges = _follow_edges(links).checkpoint()
-    level = starts.select("start_url", "start_host", F.col("start_url").alias("url"),
-                          F.lit(0).alias("depth"), F.lit(1).alias("visit_no"))
-    visited = level.checkpoint()
-    frontier = visited
+    frontier = starts.select("start_url", "start_host", F.col("start_url").alias("url"),
+                             F.lit(0).alias("depth"), F.lit(1).alias("visit_no")).checkpoint()
+    levels = [frontier]
     depth = 0
     while True:
         depth += 1
-        counts = visited.groupBy("start_url").agg(F.max("visit_no").alias("used"))
+        visited = _union(levels).select("start_url", "url")
+        used = frontier.groupBy("start_url").agg(F.max("visit_no").alias("used"))
         nxt = (frontier.select("start_url", "start_host", F.col("url").alias("src"), F.col("visit_no").alias("pv"))
                .join(edges, "src")
                .where(F.col("dst_host") == F.col("start_host"))
-               .join(visited.select("start_url", "url"), ["start_url", "url"], "left_anti")
+               .join(visited, ["start_url", "url"], "left_anti")
                .groupBy("start_url", "start_host", "url").agg(F.min(F.struct("pv", "pos")).alias("q")))
         w = Window.partitionBy("start_url").orderBy("q")
-        nxt = (nxt.join(counts, "start_url")
+        nxt = (nxt.join(used, "start_url")
                .withColumn("visit_no", (F.col("used") + F.row_number().over(w)).cast("int"))
                .where(F.col("visit_no") <= max_pages)
-               .select("start_url", "start_host", "url", F.lit(depth).alias("depth"), "visit_no"))
-        frontier = nxt.checkpoint()
-        if frontier.isEmpty():
+               .select("start_url", "start_host", "url", F.lit(depth).alias("depth"), "visit_no")).checkpoint()
+        if nxt.isEmpty():
             break
-        visited = visited.unionByName(frontier).checkpoint()
-    return visited.select("start_url", "url", F.col("depth").cast("int"), F.col("visit_no").cast("int"))
+        levels.append(nxt)
+        frontier = nxt
+    return _union(levels).select("start_url", "url", F.col("depth").cast("int"), F.col("visit_no").cast("int"))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def link_depth(spark: SparkSession, pages: DataFrame, links: DataFrame,
@@ -155,22 +163,23 @@ def link_depth(spark: SparkSession, pages: DataFrame, links: DataFrame,
     checkpoint_root(spark)
     starts = starts if starts is not None else home_pages(pages)
     edges = _follow_edges(links).select("src", "url", "dst_host").distinct().checkpoint()
-    visited = starts.select("start_url", "start_host", F.col("start_url").alias("url"),
-                            F.lit(0).alias("depth")).checkpoint()
-    frontier = visited
+    frontier = starts.select("start_url", "start_host", F.col("start_url").alias("url"),
+                             F.lit(0).alias("depth")).checkpoint()
+    levels = [frontier]
     depth = 0
     while True:
         depth += 1
+        visited = _union(levels).select("start_url", "url")
         nxt = (frontier.select("start_url", "start_host", F.col("url").alias("src"))
                .join(edges, "src").where(F.col("dst_host") == F.col("start_host"))
                .select("start_url", "start_host", "url").distinct()
-               .join(visited.select("start_url", "url"), ["start_url", "url"], "left_anti")
+               .join(visited, ["start_url", "url"], "left_anti")
                .withColumn("depth", F.lit(depth))).checkpoint()
         if nxt.isEmpty():
             break
+        levels.append(nxt)
         frontier = nxt
-        visited = visited.unionByName(nxt).checkpoint()
-    return visited.select("start_url", "url", F.col("depth").cast("int"))
+    return _union(levels).select("start_url", "url", F.col("depth").cast("int"))
 
 
 def unreachable_pages(pages: DataFrame, depths: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import discovery as D
 from sensorlake.sources.portal import page_links
+from sensorlake.session import checkpoint_root
 from sensorlake.sources.tables import read_table
 
 
@@ -73,13 +74,15 @@ def crawl_reachable_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_resources_job(spark: SparkSession, folder: str) -> DataFrame:
-    links = _links(spark, folder)
+    checkpoint_root(spark)
+    links = _links(spark, folder).checkpoint()
     return D.crawl_resources(_crawl(spark, folder, links), links).drop("visit_no")
 
 
 def discover_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue links (or catalogue-page links when there are none) plus crawl findings."""
-    links = _links(spark, folder, keep_empty_flag=True)
+    checkpoint_root(spark)
+    links = _links(spark, folder, keep_empty_flag=True).checkpoint()
     catalog = _catalog(spark, folder)
     plain_links = links.drop("href_empty")
     crawled = D.crawl_resources(_crawl(spark, folder, plain_links), plain_links)
