@@ -1,0 +1,62 @@
+"""Derived base tables, built once per version of their inputs and then shared by many jobs.
+
+Every realtime job starts from the typed readings of the landed snapshots. Instead of
+parsing the XML again for each query, the readings are written once as a time-clustered
+Parquet table and later jobs read it, with time filters pushed to the scan.
+
+A derived table is keyed by a fingerprint of its input files (path, size and modification
+time of every file, combined order-independently on the executors), so new or changed
+input gives a new key and a fresh build. The data is written to its own folder first and a
+small marker naming that folder is written last; readers trust only a folder a marker
+names, so an interrupted build is never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorlake.plans.tables import ordered_by
+from sensorlake.session import lake_root
+
+DERIVED_DIR = "_derived"
+MARKER = "_ready"
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Order-independent digest of the files under ``paths`` (contents are not read)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+               .select("path", "length", "modificationTime"))
+    row = listing.agg(F.count("*").alias("n"),
+                      F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime"))).alias("h")).first()
+    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def _ready_folder(spark: SparkSession, base: str) -> str | None:
+    try:
+        row = spark.read.parquet(f"{base}/{MARKER}").first()
+    except AnalysisException:
+        return None
+    return None if row is None else row["folder"]
+
+
+def derived_table(spark: SparkSession, name: str, sources: list[str], build: Callable[[], DataFrame],
+                  time_col: str | None = None) -> DataFrame:
+    """The table ``build()`` gives for the current version of ``sources``, built at most once."""
+    base = f"{lake_root(spark)}/{DERIVED_DIR}/{name}/{source_fingerprint(spark, sources)}"
+    ready = _ready_folder(spark, base)
+    if ready is None:
+        folder = f"{base}/data-{uuid.uuid4().hex[:12]}"
+        df = build()
+        (ordered_by(df, time_col) if time_col else df).write.mode("errorifexists").parquet(folder)
+        try:
+            spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("errorifexists") \
+                .parquet(f"{base}/{MARKER}")
+            ready = folder
+        except AnalysisException:  # another run finished first; use its table
+            ready = _ready_folder(spark, base) or folder
+    return spark.read.parquet(ready)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import quality, realtime, sensors
 from sensorlake.operators.conform import conform
+from sensorlake.plans.derived import derived_table
 from sensorlake.plans.merge import merge_table
 from sensorlake.plans.tables import ordered_by, replace_table
 from sensorlake.sources.history import with_load_columns
@@ -39,7 +40,12 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, folder: str, with_landing_time: bool = False) -> DataFrame:
-    return snapshot_readings(_docs(spark, folder), with_landing_time)
+    """Typed readings of every landed snapshot, parsed once per version of ``snapshot_docs``."""
+    source = f"{folder.rstrip('/')}/snapshot_docs.parquet"
+    readings = derived_table(spark, "snapshot_readings", [source],
+                             lambda: snapshot_readings(_docs(spark, folder), with_landing_time=True),
+                             time_col="fecha_hora")
+    return readings if with_landing_time else readings.drop("modificationTime")
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,24 @@
+"""Derived base tables are built once per version of their input and rebuilt when it changes."""
+
+from __future__ import annotations
+
+from sensorlake.plans.derived import derived_table, source_fingerprint
+
+
+def test_built_once_per_input_version(spark, tmp_path):
+    source = str(tmp_path / "src.parquet")
+    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(source)
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.read.parquet(source).selectExpr("x * 10 AS y")
+
+    first = sorted(r["y"] for r in derived_table(spark, "t", [source], build).collect())
+    again = sorted(r["y"] for r in derived_table(spark, "t", [source], build).collect())
+    assert first == again == [10, 20] and len(calls) == 1
+    key = source_fingerprint(spark, [source])
+    spark.createDataFrame([(3,)], "x int").write.mode("append").parquet(source)
+    assert source_fingerprint(spark, [source]) != key
+    changed = sorted(r["y"] for r in derived_table(spark, "t", [source], build).collect())
+    assert changed == [10, 20, 30] and len(calls) == 2
