@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import history as H
+from sensorlake.plans.derived import derived_table
 from sensorlake.plans.tables import check_written, new_version_path, point_table_at
 from sensorlake.session import lake_root
 from sensorlake.sources.history import month_file_name, with_load_columns
@@ -30,7 +31,10 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, folder: str) -> DataFrame:
-    return with_load_columns(_history(spark, folder))
+    """History rows with parsed time and file month, parsed once per version of the landed table."""
+    source = f"{folder.rstrip('/')}/traffic_history.parquet"
+    return derived_table(spark, "history_loaded", [source], lambda: with_load_columns(_history(spark, folder)),
+                         time_col="ts")
 
 
 def history_location(spark: SparkSession) -> str:
