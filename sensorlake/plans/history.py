@@ -30,7 +30,7 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "traffic_history")
 
 
-def _loaded(spark: SparkSession, folder: str) -> DataFrame:
+def loaded_history(spark: SparkSession, folder: str) -> DataFrame:
     """History rows with parsed time and file month, parsed once per version of the landed table."""
     source = f"{folder.rstrip('/')}/traffic_history.parquet"
     return derived_table(spark, "history_loaded", [source], lambda: with_load_columns(_history(spark, folder)),
@@ -61,7 +61,7 @@ def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None
 
 def history_load_all_job(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: every monthly file into its own partition."""
-    write_history(spark, _loaded(spark, folder))
+    write_history(spark, loaded_history(spark, folder))
     return spark.table(HISTORY_TABLE)
 
 
@@ -94,7 +94,7 @@ def history_month_load_job(spark: SparkSession, folder: str, year: int | None =
 
 
 def history_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.load_summary(_loaded(spark, folder))
+    return H.load_summary(loaded_history(spark, folder))
 
 
 def export_history_summary(spark: SparkSession, history: DataFrame, out_dir: str | None = None) -> dict:
@@ -118,31 +118,31 @@ def history_export_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_daily_sensor_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.daily_sensor_summary(_loaded(spark, folder))
+    return H.daily_sensor_summary(loaded_history(spark, folder))
 
 
 def history_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.quality_report(_loaded(spark, folder))
+    return H.quality_report(loaded_history(spark, folder))
 
 
 def history_duplicate_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.duplicate_intervals(_loaded(spark, folder))
+    return H.duplicate_intervals(loaded_history(spark, folder))
 
 
 def history_coverage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.coverage_gaps(_loaded(spark, folder))
+    return H.coverage_gaps(loaded_history(spark, folder))
 
 
 def history_rolling_hour_flow_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.rolling_hour_flow(_loaded(spark, folder))
+    return H.rolling_hour_flow(loaded_history(spark, folder))
 
 
 def history_hour_of_day_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.hour_of_day_profile(_loaded(spark, folder))
+    return H.hour_of_day_profile(loaded_history(spark, folder))
 
 
 def history_month_over_month_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.month_over_month(_loaded(spark, folder))
+    return H.month_over_month(loaded_history(spark, folder))
 
 
 def history_flow_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +150,11 @@ def history_flow_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_distinct_sensors_per_day_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.distinct_sensors_per_day(_loaded(spark, folder))
+    return H.distinct_sensors_per_day(loaded_history(spark, folder))
 
 
 def district_hourly_flow_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.district_hourly_flow(_loaded(spark, folder), read_table(spark, folder, "measuring_points"))
+    return H.district_hourly_flow(loaded_history(spark, folder), read_table(spark, folder, "measuring_points"))
 
 
 def top_sensors_per_district_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from sensorlake.operators import quality, realtime, sensors
 from sensorlake.operators.conform import conform
 from sensorlake.plans.derived import derived_table
+from sensorlake.plans.history import loaded_history
 from sensorlake.plans.merge import merge_table
 from sensorlake.plans.tables import ordered_by, replace_table
-from sensorlake.sources.history import with_load_columns
 from sensorlake.sources.snapshots import parse_snapshot_files, snapshot_readings, type_readings
 from sensorlake.sources.tables import read_table
 
@@ -251,5 +251,4 @@ def unmatched_sensor_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_conform_job(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot readings and loaded history in one reading shape."""
-    history = with_load_columns(read_table(spark, folder, "traffic_history"))
-    return conform(_readings(spark, folder), "snapshot").unionByName(conform(history, "history"))
+    return conform(_readings(spark, folder), "snapshot").unionByName(conform(loaded_history(spark, folder), "history"))

@@ -7,7 +7,6 @@ as INT64 microseconds so that row-group min/max statistics can skip data on time
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,8 +87,3 @@ def lake_root(spark: SparkSession) -> str:
 def fresh_dir(base: str, name: str) -> str:
     """A new, unique folder name under ``base`` for one run's output."""
     return f"{base}/{name}/{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
