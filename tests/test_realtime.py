@@ -41,7 +41,7 @@ def test_snapshot_readings_match_plain_parse(spark, case):
 UNORDERED = ["readings_enriched", "minute_area_level_summary", "snapshot_validation_report", "readings_quarantine",
              "sensor_latest_state", "readings_archive_upsert", "congestion_episodes", "stale_sensor_readings",
              "snapshot_sensor_coverage", "unmatched_sensor_keys", "realtime_snapshot_ingest",
-             "busiest_sensors_located"]
+             "busiest_sensors_located", "readings_conform"]
 ORDERED = ["latest_readings", "top_sensor_instants", "top_sensors", "recent_enriched", "minute_series"]
 
 
@@ -142,3 +142,10 @@ def test_ingest_table_is_stored_in_time_order(spark, case):
     present = [t for t in times if t is not None]
     assert present == sorted(present)
     assert all(t is None for t in times[len(present):])
+
+
+def test_conform_names_missing_columns(spark):
+    from sensorlake.operators.conform import conform
+    df = spark.createDataFrame([(1, 2.0)], "id bigint, intensidad double")
+    with pytest.raises(ValueError, match="time.*ocupacion|ocupacion.*time"):
+        conform(df, "custom")
