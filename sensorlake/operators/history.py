@@ -139,3 +139,14 @@ def top_sensors_per_district(history: DataFrame, points: DataFrame, n: int = 3)
     w = Window.partitionBy("distrito").orderBy(F.desc("intensidad_media"), F.asc("id"))
     ranked = joined.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select("distrito", "rank", "id", "intensidad_media")
+
+
+def error_rate(loaded: DataFrame) -> DataFrame:
+    """Per sensor and partition month: rows, rows the feed flagged faulty, and their share.
+
+    The feed's ``error`` code is compared trimmed and upper-cased, so ``' s'`` counts as ``'S'``.
+    """
+    faulty = F.upper(F.trim(F.col("error"))) == "S"
+    return (loaded.groupBy("id", "year", "month")
+            .agg(F.count("*").alias("n_rows"), F.count_if(faulty).alias("n_faulty"))
+            .withColumn("faulty_share", F.col("n_faulty") / F.col("n_rows")))

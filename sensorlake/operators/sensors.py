@@ -154,3 +154,17 @@ def duplicate_point_keys(points: DataFrame) -> DataFrame:
     versions = points.groupBy(*points.columns).count()
     return (versions.groupBy("id").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
             .where(F.col("n_rows") >= 2))
+
+
+def snapshot_presence(readings: DataFrame) -> DataFrame:
+    """Per sensor: in how many snapshots with readings it appears, out of all of them.
+
+    ``first_seen`` and ``last_seen`` are its earliest and latest non-NULL reading times.
+    """
+    total = readings.select(F.count_distinct("snapshot_path")).scalar()
+    per_sensor = (readings.where(F.col("idelem").isNotNull()).groupBy("idelem")
+                  .agg(F.count_distinct("snapshot_path").alias("n_snapshots_seen"),
+                       F.min("fecha_hora").alias("first_seen"), F.max("fecha_hora").alias("last_seen")))
+    return per_sensor.select("idelem", "n_snapshots_seen", total.alias("n_snapshots_total"),
+                             (F.col("n_snapshots_seen") / total).alias("presence_ratio"),
+                             "first_seen", "last_seen")

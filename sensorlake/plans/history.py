@@ -159,3 +159,8 @@ def district_hourly_flow_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_sensors_per_district_job(spark: SparkSession, folder: str) -> DataFrame:
     return H.top_sensors_per_district(_history(spark, folder), read_table(spark, folder, "measuring_points"))
+
+
+def history_error_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and month, the share of history rows the feed flagged as faulty."""
+    return H.error_rate(loaded_history(spark, folder))

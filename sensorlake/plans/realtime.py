@@ -252,3 +252,8 @@ def unmatched_sensor_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 def readings_conform_job(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot readings and loaded history in one reading shape."""
     return conform(_readings(spark, folder), "snapshot").unionByName(conform(loaded_history(spark, folder), "history"))
+
+
+def sensor_snapshot_presence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, the share of snapshots it appears in, and when it was first and last seen."""
+    return sensors.snapshot_presence(_readings(spark, folder))

@@ -41,7 +41,7 @@ def test_snapshot_readings_match_plain_parse(spark, case):
 UNORDERED = ["readings_enriched", "minute_area_level_summary", "snapshot_validation_report", "readings_quarantine",
              "sensor_latest_state", "readings_archive_upsert", "congestion_episodes", "stale_sensor_readings",
              "snapshot_sensor_coverage", "unmatched_sensor_keys", "realtime_snapshot_ingest",
-             "busiest_sensors_located", "readings_conform"]
+             "busiest_sensors_located", "readings_conform", "sensor_snapshot_presence"]
 ORDERED = ["latest_readings", "top_sensor_instants", "top_sensors", "recent_enriched", "minute_series"]
 
 
