@@ -28,7 +28,7 @@ from sensorlake.functions.text import NUMBER_PATTERN
 from sensorlake.functions.urls import base_name_to_file_name, parquet_name_for
 from sensorlake.operators.joins import dimension_join
 from sensorlake.session import checkpoint_root
-from sensorlake.sources.files import profile_bytes, profile_sources, read_table_text, scan_sources
+from sensorlake.sources.files import iter_table_text, profile_bytes, profile_sources, scan_sources
 
 log = logging.getLogger(__name__)
 
@@ -112,30 +112,53 @@ def typed_array(values: list, kind: str) -> pa.Array:
     return pa.array(cells, pa.string())
 
 
+ROW_GROUP_ROWS = 200_000
+
+
 def write_dataset(content: bytes, kinds: list[str], target: str) -> tuple[int, int]:
-    """Parse one source and write it as ``target/part-00000.snappy.parquet``; (rows, columns)."""
+    """Parse one source and write it as ``target/part-00000.snappy.parquet``; (rows, columns).
+
+    Rows are typed and written in row groups of at most 200,000, so memory stays bounded
+    however long the file is.
+    """
     content = content or b""
     if not content:
         raise ValueError("empty file")
     encoding, sep = profile_bytes(content)
-    header, records = read_table_text(content, encoding, sep)
+    header, records = iter_table_text(content, encoding, sep)
     if not header:
         raise ValueError("no header columns")
     width = len(header)
-    kept = [r + [None] * (width - len(r)) for r in records if len(r) <= width]
-    kept = [[None if v == "" else v for v in r] for r in kept]
-    columns = list(zip(*kept)) if kept else [() for _ in range(width)]
     kinds = list(kinds or []) + ["string"] * (width - len(kinds or []))
-    table = pa.Table.from_arrays([typed_array(list(c), k) for c, k in zip(columns, kinds)],
-                                 names=unique_names(header))
+    names = unique_names(header)
+    schema = pa.schema([(n, typed_array([], k).type) for n, k in zip(names, kinds)])
     fs, base = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
     fs.create_dir(base, recursive=True)
     data_path = f"{base}/{DATA_FILE}"
-    pq.write_table(table, data_path, filesystem=fs, compression="snappy")
+    n_rows = 0
+    with pq.ParquetWriter(data_path, schema, filesystem=fs, compression="snappy") as writer:
+        chunk: list[list] = []
+
+        def flush():
+            columns = list(zip(*chunk)) if chunk else [() for _ in range(width)]
+            writer.write_table(pa.Table.from_arrays([typed_array(list(c), k) for c, k in zip(columns, kinds)],
+                                                    schema=schema))
+
+        for record in records:
+            if len(record) > width:
+                continue
+            chunk.append([None if v == "" else v for v in record] + [None] * (width - len(record)))
+            if len(chunk) >= ROW_GROUP_ROWS:
+                flush()
+                n_rows += len(chunk)
+                chunk = []
+        if chunk or n_rows == 0:
+            flush()
+            n_rows += len(chunk)
     info = fs.get_file_info(data_path)
     if info.type != pafs.FileType.File or not info.size:
         raise RuntimeError("written output is missing or empty")
-    return table.num_rows, width
+    return n_rows, width
 
 
 def _write_batches(batches):

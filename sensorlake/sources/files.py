@@ -174,17 +174,28 @@ def split_records(text: str, sep: str):
     return csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar=QUOTE, doublequote=True, strict=False)
 
 
+def iter_table_text(content: bytes, encoding: str, sep: str, strict: bool = False):
+    """(header, iterator of data records) of a CSV: blank lines skipped, first non-blank line is
+    the header. Records are produced one at a time, so a large file is never held as rows."""
+    records = (r for r in split_records(_decode(content or b"", encoding, strict), sep) if not _is_blank(r))
+    header = next(records, None)
+    return header, records
+
+
 def read_table_text(content: bytes, encoding: str, sep: str, strict: bool = False):
-    """(header, data records) of a CSV: blank lines skipped, first non-blank line is the header."""
-    header, rows = None, []
-    for record in split_records(_decode(content or b"", encoding, strict), sep):
-        if _is_blank(record):
-            continue
-        if header is None:
-            header = record
-        else:
-            rows.append(record)
-    return header, rows
+    """(header, list of data records) of a CSV; see :func:`iter_table_text`."""
+    header, records = iter_table_text(content, encoding, sep, strict)
+    return header, list(records)
+
+
+def first_record(content: bytes, encoding: str, sep: str) -> list[str] | None:
+    """The first non-blank record, read from the sample when it holds a whole line."""
+    content = content or b""
+    sample = content[:SAMPLE_BYTES]
+    text = sample.decode(encoding, errors="ignore")
+    if len(content) > SAMPLE_BYTES and "\n" not in text:
+        text = _decode(content, encoding)
+    return next((r for r in split_records(text, sep) if not _is_blank(r)), None)
 
 
 def _arrow(schema_pairs):
@@ -230,11 +241,7 @@ def profile_sources(sources: DataFrame) -> DataFrame:
                                              batch.column("content").to_pylist()):
                 content = content or b""
                 encoding, sep = profile_bytes(content)
-                header = None
-                for record in split_records(_decode(content, encoding), sep):
-                    if not _is_blank(record):
-                        header = record
-                        break
+                header = first_record(content, encoding, sep)
                 for k, v in zip(schema.names, (path, member, len(content), encoding, sep, QUOTE, header)):
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=schema)
@@ -253,7 +260,7 @@ def scan_sources(sources: DataFrame) -> DataFrame:
             for path, member, content in zip(batch.column("path").to_pylist(), batch.column("member").to_pylist(),
                                              batch.column("content").to_pylist()):
                 encoding, sep = profile_bytes(content or b"")
-                header, records = read_table_text(content, encoding, sep)
+                header, records = iter_table_text(content, encoding, sep)
                 if not header:
                     continue
                 width, row_no = len(header), 0
