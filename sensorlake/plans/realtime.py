@@ -39,12 +39,18 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "snapshot_docs")
 
 
-def _readings(spark: SparkSession, folder: str, with_landing_time: bool = False) -> DataFrame:
-    """Typed readings of every landed snapshot, parsed once per version of ``snapshot_docs``."""
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed snapshot parsed once per version of ``snapshot_docs``: typed readings plus
+    one placeholder row (NULL ``pm_pos``) per malformed or empty file."""
     source = f"{folder.rstrip('/')}/snapshot_docs.parquet"
-    readings = derived_table(spark, "snapshot_readings", [source],
-                             lambda: snapshot_readings(_docs(spark, folder), with_landing_time=True),
-                             time_col="fecha_hora")
+    return derived_table(spark, "snapshot_parse", [source],
+                         lambda: type_readings(parse_snapshot_files(_docs(spark, folder)), placeholders=True),
+                         time_col="fecha_hora")
+
+
+def _readings(spark: SparkSession, folder: str, with_landing_time: bool = False) -> DataFrame:
+    """Typed readings of every landed snapshot."""
+    readings = _parsed(spark, folder).where(F.col("pm_pos").isNotNull()).drop("parsed", "n_pm")
     return readings if with_landing_time else readings.drop("modificationTime")
 
 
@@ -97,19 +103,20 @@ def busiest_sensors_located_job(spark: SparkSession, folder: str) -> DataFrame:
     return realtime.busiest_sensors_located(_readings(spark, folder), _points(spark, folder))
 
 
+def validation_report_from(parsed: DataFrame) -> DataFrame:
+    """Four rule rows per file of a parse that keeps placeholder rows for empty or bad files."""
+    rows = parsed.select("snapshot_path", "fecha_hora", "ocupacion", "nivelServicio",
+                         F.col("pm_pos").isNotNull().alias("__r"))
+    return quality.validation_report(rows, quality.snapshot_rules(), ["snapshot_path"], counted=F.col("__r"))
+
+
 def snapshot_validation_report(files: DataFrame) -> DataFrame:
     """Four rule rows per landed file; malformed or empty files are checked with 0 rows."""
-    raw = parse_snapshot_files(files)
-    typed = type_readings(raw.where(F.col("pm_pos").isNotNull()), keep=())
-    placeholders = raw.where(F.col("pm_pos").isNull()).select("snapshot_path")
-    rows = typed.select("snapshot_path", "fecha_hora", "ocupacion", "nivelServicio", F.lit(True).alias("__r"))
-    rows = rows.unionByName(placeholders, allowMissingColumns=True)
-    return quality.validation_report(rows, quality.snapshot_rules(), ["snapshot_path"],
-                                     counted=F.coalesce(F.col("__r"), F.lit(False)))
+    return validation_report_from(type_readings(parse_snapshot_files(files), keep=(), placeholders=True))
 
 
 def snapshot_validation_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot_validation_report(_docs(spark, folder))
+    return validation_report_from(_parsed(spark, folder))
 
 
 def readings_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,8 +235,8 @@ def stale_sensor_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_sensor_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    raw = parse_snapshot_files(_docs(spark, folder))
-    return sensors.snapshot_coverage(raw, type_readings(raw, keep=()), _points(spark, folder))
+    parsed = _parsed(spark, folder)
+    return sensors.snapshot_coverage(parsed, parsed.where(F.col("pm_pos").isNotNull()), _points(spark, folder))
 
 
 def approx_distinct_sensors_per_minute_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,8 +107,13 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
     return listing.mapInArrow(_extract_batches, RAW_SCHEMA)
 
 
-def type_readings(raw: DataFrame, keep: tuple[str, ...] = ("modificationTime",)) -> DataFrame:
-    """Typed readings from the raw parse: one row per <pm>, cleaned by the feed's rules."""
+def type_readings(raw: DataFrame, keep: tuple[str, ...] = ("modificationTime",),
+                  placeholders: bool = False) -> DataFrame:
+    """Typed readings from the raw parse: one row per <pm>, cleaned by the feed's rules.
+
+    With ``placeholders`` the one-per-file rows of malformed or empty snapshots are kept too
+    (NULL ``pm_pos``), along with the file's ``parsed`` flag and record count ``n_pm``.
+    """
     cols = [F.col("snapshot_path"), F.col("pm_pos"),
             to_utc_timestamp("raw_fecha_hora").alias("fecha_hora"),
             to_key("raw_idelem").alias("idelem")]
@@ -121,6 +126,8 @@ def type_readings(raw: DataFrame, keep: tuple[str, ...] = ("modificationTime",))
         else:
             cols.append(to_number(raw_col).alias(name))
     extra = [F.col(k) for k in keep]
+    if placeholders:
+        return raw.select(*cols, *extra, "parsed", "n_pm")
     return raw.where(F.col("pm_pos").isNotNull()).select(*cols, *extra)
 
 
