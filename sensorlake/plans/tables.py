@@ -41,10 +41,13 @@ def point_table_at(spark: SparkSession, name: str, path: str) -> None:
 
 
 def ordered_by(df: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted by ``time_col``, NULLs last, for data skipping."""
+    """Rows range-partitioned and sorted by ``time_col``, NULLs last, for data skipping.
+
+    Without an explicit count, adaptive execution sizes the ranges from the data.
+    """
     key: Column = F.asc_nulls_last(time_col)
-    parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return df.repartitionByRange(int(parts), key).sortWithinPartitions(key)
+    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    return ranged.sortWithinPartitions(key)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
