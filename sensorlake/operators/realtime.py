@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import minute_bucket
 from sensorlake.operators.joins import dimension_join
 
 
@@ -60,14 +61,14 @@ def enrich(readings: DataFrame, points: DataFrame, key: str = "idelem") -> DataF
 def minute_summary(readings: DataFrame) -> DataFrame:
     """Mean flow and occupancy per (minute, subarea, service level); NULL keys group."""
     return (readings
-            .groupBy(F.date_trunc("minute", "fecha_hora").alias("minuto"), "subarea", "nivelServicio")
+            .groupBy(minute_bucket("fecha_hora").alias("minuto"), "subarea", "nivelServicio")
             .agg(F.avg("intensidad").alias("intensidad_media"), F.avg("ocupacion").alias("ocupacion_media")))
 
 
 def area_summary(readings: DataFrame, lookback_minutes: int = 120, as_of=None) -> DataFrame:
     """Trailing-window means per (minute, subarea), newest minute first."""
     return (recent(readings, "fecha_hora", lookback_minutes, as_of)
-            .groupBy(F.date_trunc("minute", "fecha_hora").alias("minuto"), "subarea")
+            .groupBy(minute_bucket("fecha_hora").alias("minuto"), "subarea")
             .agg(F.avg("intensidad").alias("intensidad_media"), F.avg("ocupacion").alias("ocupacion_media"))
             .orderBy(F.desc("minuto"), F.asc_nulls_last("subarea")))
 
@@ -75,7 +76,7 @@ def area_summary(readings: DataFrame, lookback_minutes: int = 120, as_of=None) -
 def minute_series(readings: DataFrame, lookback_minutes: int = 120, as_of=None) -> DataFrame:
     """Per-minute mean flow over the trailing window, oldest first; empty minutes absent."""
     return (recent(readings, "fecha_hora", lookback_minutes, as_of)
-            .groupBy(F.date_trunc("minute", "fecha_hora").alias("minuto"))
+            .groupBy(minute_bucket("fecha_hora").alias("minuto"))
             .agg(F.avg("intensidad").alias("intensidad_media"))
             .orderBy("minuto"))
 

@@ -9,7 +9,3 @@ _SQL_DIR = Path(__file__).with_name("sql")
 def expected_sql(name: str) -> str:
     """DuckDB SQL stating what a job returns, over the landed tables registered as views."""
     return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def expected_sql_names() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
