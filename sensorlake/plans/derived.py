@@ -1,18 +1,25 @@
-"""Derived base tables, built once per version of their inputs and then shared by many jobs.
+"""Derived base tables, kept up to date incrementally and shared by many jobs.
 
-Every realtime job starts from the typed readings of the landed snapshots. Instead of
-parsing the XML again for each query, the readings are written once as a time-clustered
-Parquet table and later jobs read it, with time filters pushed to the scan.
+Every realtime job starts from the typed readings of the landed snapshots, and every
+history job from the history with parsed times. Instead of parsing again for each query,
+the parsed rows are written once as time-clustered Parquet and later jobs read them with
+their time filters pushed to the scan.
 
-A derived table is keyed by a fingerprint of its input files (path, size and modification
-time of every file, combined order-independently on the executors), so new or changed
-input gives a new key and a fresh build. The data is written to its own folder first and a
-small marker naming that folder is written last; readers trust only a folder a marker
-names, so an interrupted build is never read.
+The derived table is a set of parts plus a manifest naming, for every input file (path,
+size, modification time), the part built from it. A call lists the input files:
+
+- files already in the manifest are served from their parts;
+- new files are parsed on their own and appended as one new part;
+- if a file the manifest knows has changed or disappeared, a fresh table is built.
+
+Parts are written before their manifest rows, and readers only read parts the manifest
+names, so an interrupted build is never read. One writer per derived table is assumed.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 from collections.abc import Callable
 
@@ -21,42 +28,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans.tables import ordered_by
-from sensorlake.session import lake_root
+from sensorlake.session import apply_job_conf, lake_root
 
 DERIVED_DIR = "_derived"
-MARKER = "_ready"
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "path string, length bigint, mtime bigint, part string, epoch string"
+
+
+def input_files(spark: SparkSession, sources: list[str]) -> list[tuple[str, int, int]]:
+    """(path, size, modification time in microseconds) of every file under ``sources``."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sources)
+               .select("path", "length", F.unix_micros("modificationTime").alias("mtime")))
+    return sorted((r["path"], r["length"], r["mtime"]) for r in listing.collect())
 
 
-def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Order-independent digest of the files under ``paths`` (contents are not read)."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+def source_fingerprint(spark: SparkSession, sources: list[str]) -> str:
+    """Order-independent digest of the files under ``sources`` (contents are not read)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sources)
                .select("path", "length", "modificationTime"))
     row = listing.agg(F.count("*").alias("n"),
                       F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime"))).alias("h")).first()
     return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def _ready_folder(spark: SparkSession, base: str) -> str | None:
+def _manifest(spark: SparkSession, base: str) -> list:
     try:
-        row = spark.read.parquet(f"{base}/{MARKER}").first()
+        return spark.read.parquet(f"{base}/{MANIFEST}").collect()
     except AnalysisException:
-        return None
-    return None if row is None else row["folder"]
-
-
-def derived_table(spark: SparkSession, name: str, sources: list[str], build: Callable[[], DataFrame],
-                  time_col: str | None = None) -> DataFrame:
-    """The table ``build()`` gives for the current version of ``sources``, built at most once."""
-    base = f"{lake_root(spark)}/{DERIVED_DIR}/{name}/{source_fingerprint(spark, sources)}"
-    ready = _ready_folder(spark, base)
-    if ready is None:
-        folder = f"{base}/data-{uuid.uuid4().hex[:12]}"
-        df = build()
-        (ordered_by(df, time_col) if time_col else df).write.mode("errorifexists").parquet(folder)
-        try:
-            spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("errorifexists") \
-                .parquet(f"{base}/{MARKER}")
-            ready = folder
-        except AnalysisException:  # another run finished first; use its table
-            ready = _ready_folder(spark, base) or folder
-    return spark.read.parquet(ready)
+        return []
+
+
+def derived_table(spark: SparkSession, name: str, sources: list[str],
+                  build: Callable[[list[str]], DataFrame], time_col: str | None = None) -> DataFrame:
+    """The rows ``build(files)`` gives for all current input files, built incrementally.
+
+    ``build`` receives the input file paths to process and returns their derived rows.
+    """
+    apply_job_conf(spark)
+    key = hashlib.sha1("\n".join(sorted(sources)).encode("utf-8")).hexdigest()[:12]
+    base = f"{lake_root(spark)}/{DERIVED_DIR}/{name}/{key}"
+    current = {p: (n, m) for p, n, m in input_files(spark, sources)}
+    rows = _manifest(spark, base)
+    epochs = sorted({r["epoch"] for r in rows})
+    epoch = epochs[-1] if epochs else None
+    known = {r["path"]: (r["length"], r["mtime"], r["part"]) for r in rows if r["epoch"] == epoch}
+    if any(current.get(p) != (n, m) for p, (n, m, _) in known.items()):
+        epoch, known = None, {}
+    if epoch is None:
+        epoch = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # sorts in creation order
+    new = sorted(p for p in current if p not in known)
+    if new:
+        part = f"{base}/{epoch}/part-{uuid.uuid4().hex[:12]}"
+        df = build(new)
+        (ordered_by(df, time_col) if time_col else df).write.mode("errorifexists").parquet(part)
+        entries = [(p, current[p][0], current[p][1], part, epoch) for p in new]
+        spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/{MANIFEST}")
+        known.update({p: (current[p][0], current[p][1], part) for p in new})
+    parts = sorted({part for _, _, part in known.values()})
+    if not parts:
+        return build([])
+    return spark.read.parquet(*parts)

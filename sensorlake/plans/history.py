@@ -33,8 +33,8 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 def loaded_history(spark: SparkSession, folder: str) -> DataFrame:
     """History rows with parsed time and file month, parsed once per version of the landed table."""
     source = f"{folder.rstrip('/')}/traffic_history.parquet"
-    return derived_table(spark, "history_loaded", [source], lambda: with_load_columns(_history(spark, folder)),
-                         time_col="ts")
+    return derived_table(spark, "history_loaded", [source],
+                         lambda files: with_load_columns(spark.read.parquet(*files)), time_col="ts")
 
 
 def history_location(spark: SparkSession) -> str:

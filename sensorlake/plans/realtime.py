@@ -44,7 +44,8 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     one placeholder row (NULL ``pm_pos``) per malformed or empty file."""
     source = f"{folder.rstrip('/')}/snapshot_docs.parquet"
     return derived_table(spark, "snapshot_parse", [source],
-                         lambda: type_readings(parse_snapshot_files(_docs(spark, folder)), placeholders=True),
+                         lambda files: type_readings(parse_snapshot_files(spark.read.parquet(*files)),
+                                                     placeholders=True),
                          time_col="fecha_hora")
 
 

@@ -1,24 +1,30 @@
-"""Derived base tables are built once per version of their input and rebuilt when it changes."""
+"""Derived base tables: new input files are added incrementally, changed files force a rebuild."""
 
 from __future__ import annotations
 
+import os
+
 from sensorlake.plans.derived import derived_table, source_fingerprint
 
 
-def test_built_once_per_input_version(spark, tmp_path):
-    source = str(tmp_path / "src.parquet")
-    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(source)
-    calls = []
+def test_incremental_then_rebuild(spark, tmp_path):
+    source = str(tmp_path / "src")
+    spark.createDataFrame([(1,), (2,)], "x int").coalesce(1).write.parquet(source)
+    built = []
+
+    def build(files):
+        built.append(sorted(files))
+        return spark.read.parquet(*files).selectExpr("x * 10 AS y")
 
-    def build():
-        calls.append(1)
-        return spark.read.parquet(source).selectExpr("x * 10 AS y")
+    def values():
+        return sorted(r["y"] for r in derived_table(spark, "t", [source], build).collect())
 
-    first = sorted(r["y"] for r in derived_table(spark, "t", [source], build).collect())
-    again = sorted(r["y"] for r in derived_table(spark, "t", [source], build).collect())
-    assert first == again == [10, 20] and len(calls) == 1
+    assert values() == [10, 20] and len(built) == 1
+    assert values() == [10, 20] and len(built) == 1
     key = source_fingerprint(spark, [source])
-    spark.createDataFrame([(3,)], "x int").write.mode("append").parquet(source)
+    spark.createDataFrame([(3,)], "x int").coalesce(1).write.mode("append").parquet(source)
     assert source_fingerprint(spark, [source]) != key
-    changed = sorted(r["y"] for r in derived_table(spark, "t", [source], build).collect())
-    assert changed == [10, 20, 30] and len(calls) == 2
+    assert values() == [10, 20, 30] and len(built) == 2 and len(built[1]) == 1
+    first = next(f for f in sorted(os.listdir(source)) if f.endswith(".parquet"))
+    os.utime(os.path.join(source, first), (1, 1))
+    assert values() == [10, 20, 30] and len(built) == 3 and len(built[2]) == 2
