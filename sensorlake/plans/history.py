@@ -41,8 +41,10 @@ def history_location(spark: SparkSession) -> str:
     return f"{lake_root(spark)}/{HISTORY_TABLE}"
 
 
-def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None = None) -> str:
-    """Write loaded rows into their (year, month) partitions, replacing only those.
+def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None = None,
+                  replace_all: bool = False) -> str:
+    """Write loaded rows into their (year, month) partitions, replacing only those (or, with
+    ``replace_all``, replacing the whole table, as a backfill does).
 
     Range partitioning on (year, month, ts) gives every task a contiguous time range, so
     a month larger than one task is split across several and the files of a partition do
@@ -53,15 +55,16 @@ def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None
     ranged = loaded.repartitionByRange(partitions, *keys) if partitions else loaded.repartitionByRange(*keys)
     ordered = ranged.sortWithinPartitions("year", "month", ts_key)
     path = history_location(spark)
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    mode = "static" if replace_all else "dynamic"
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .option("compression", "snappy").partitionBy("year", "month").parquet(path))
     point_table_at(spark, HISTORY_TABLE, path)
     return path
 
 
 def history_load_all_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill: every monthly file into its own partition."""
-    write_history(spark, loaded_history(spark, folder))
+    """Backfill: every monthly file into its own partition; the table holds nothing else."""
+    write_history(spark, loaded_history(spark, folder), replace_all=True)
     return spark.table(HISTORY_TABLE)
 
 

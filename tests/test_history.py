@@ -79,3 +79,16 @@ def test_distinct_sensors_per_day_within_bounds(spark, data_root):
     assert set(got) == set(exact)
     errors = [abs(got[k] - v) / v for k, v in exact.items()]
     assert max(errors) <= 0.10 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_backfill_leaves_no_other_months(spark, data_root, tmp_path):
+    # Made-up history file for a month the landed history does not have.
+    extra = spark.createDataFrame([(1, "2025-08-01 00:00:00", "URB", 1.0, 1.0, 1.0, 0.0, "N", 15, "08-2025.zip")],
+                                  "id bigint, fecha string, tipo_elem string, intensidad double, ocupacion double, "
+                                  "carga double, vmed double, error string, periodo_integracion int, zip_name string")
+    extra.write.parquet(str(tmp_path / "traffic_history.parquet"))
+    hi.history_load_all_job(spark, str(tmp_path))
+    folder = f"{data_root}/sf0.01"
+    loaded = hi.history_load_all_job(spark, folder)
+    assert loaded.where("month = 8").count() == 0
+    assert loaded.count() == spark.read.parquet(f"{folder}/traffic_history.parquet").count()
