@@ -6,6 +6,7 @@ Jobs that write tables return the stored table after the run.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -206,12 +207,19 @@ def demo_realtime_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     return realtime.enriched_preview(spark.table(ENRICHED_VIEW))
 
 
+def feed_table(name: str, folder: str) -> str:
+    """Name of a stateful table for the feed landed in ``folder``: repeated runs over the same
+    landing folder merge into it; another feed gets a table of its own."""
+    return f"{name}_{hashlib.sha1(folder.rstrip('/').encode('utf-8')).hexdigest()[:10]}"
+
+
 def sensor_latest_state_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landed snapshot into the per-sensor current-state table."""
+    table = feed_table(LATEST_STATE_TABLE, folder)
     incoming = sensors.sensor_latest_state(_readings(spark, folder, with_landing_time=True))
-    merge_table(spark, LATEST_STATE_TABLE, incoming,
+    merge_table(spark, table, incoming,
                 lambda rows: sensors.pick_winners(rows, ["idelem"], ["fecha_hora"], sensors.LATEST_STATE_COLUMNS))
-    return spark.table(LATEST_STATE_TABLE).select(*sensors.LATEST_STATE_COLUMNS)
+    return spark.table(table).select(*sensors.LATEST_STATE_COLUMNS)
 
 
 def _archive_reduce(rows: DataFrame) -> DataFrame:
@@ -223,8 +231,9 @@ def readings_archive_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge readings into the archive keyed by (sensor, time), partitioned by day."""
     readings = _readings(spark, folder, with_landing_time=True)
     incoming = sensors.readings_archive(readings).withColumn("day", F.to_date("fecha_hora"))
-    merge_table(spark, ARCHIVE_TABLE, incoming, _archive_reduce, partition_col="day")
-    return spark.table(ARCHIVE_TABLE).select(*sensors.ARCHIVE_COLUMNS)
+    table = feed_table(ARCHIVE_TABLE, folder)
+    merge_table(spark, table, incoming, _archive_reduce, partition_col="day")
+    return spark.table(table).select(*sensors.ARCHIVE_COLUMNS)
 
 
 def congestion_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
