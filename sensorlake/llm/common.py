@@ -32,6 +32,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` over all shuffle partitions, for steps whose few bytes make much work and would otherwise share a task."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` applied to ``value``, which is worked out once however often ``use`` refers to it."""
     return F.element_at(F.transform(F.array(value), use), 1)
