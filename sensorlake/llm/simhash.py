@@ -124,7 +124,7 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
             pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
 
-    variants = spread(prints.select("fingerprint"), "fingerprint").mapInArrow(emit, "variant long, fingerprint long")
+    variants = spread(prints.select("fingerprint")).mapInArrow(emit, "variant long, fingerprint long")
     return (variants.repartition("variant").sortWithinPartitions("variant")
             .mapInArrow(verify, "a long, b long").distinct())
 
