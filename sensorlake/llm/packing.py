@@ -10,8 +10,10 @@ no task ever sees more than its share.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,44 +31,51 @@ FAN_IN = 16
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-_known: dict[str, dict[bytes, bytes]] = {}
+#: ASCII marks that a tokenizer keeps apart from letters before them.
+ENDINGS = b".,!?;:*#$%&"
 
 
-def word_ids(tokenizer_file: str):
-    """A function from a text to its token ids as little-endian unsigned 32-bit bytes.
+class WordIds(dict):
+    """Token ids of words, as little-endian unsigned 32-bit bytes; each is worked out when first asked for.
 
-    The tokenizer must drop white space and never join what stands on both sides of it. Each
-    word then always has the same ids, and a worker tokenizes each distinct word once.
+    Needs a tokenizer that ignores the case of ASCII letters, drops white space, never joins
+    what stands on both sides of it and keeps ENDINGS apart from letters.
     """
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known = _known.setdefault(tokenizer_file, {})
+    def __init__(self, tokenizer_file: str) -> None:
+        from tokenizers import Tokenizer
 
-    def ids(text: str | None) -> bytes:
-        words = words_of(text)
-        missing = [w for w in set(words) if w not in known]
-        if len(known) + len(missing) > REMEMBERED:
-            known.clear()
-            missing = list(set(words))
-        spelled = [w.decode("utf-8", "replace") for w in missing]
-        for word, found in zip(missing, tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    return ids
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        stem = word.rstrip(ENDINGS)
+        if stem.isalpha() and (stem != word or not stem.islower()):
+            found = self[stem.lower()] + (self[word[len(stem):]] if stem != word else b"")
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
+
+
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One store of ids for all tasks of a worker."""
+    return WordIds(tokenizer_file)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``capacity`` tokens where longer."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end = word_ids(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
+        ids, end = word_ids(tokenizer_file), struct.pack("<I", end_id)
         for batch in batches:
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
             for i, text in texts(batch):
-                data = ids(text) + end
+                data = b"".join(map(ids.__getitem__, words_of(text))) + end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at:at + 4 * capacity]
                     rows.append((doc_ids[i], piece, at // 4, len(part) // 4, zlib.crc32(part)))
