@@ -23,24 +23,28 @@ from sensorlake.llm.common import texts, words_of
 
 #: Labelled, and unlabelled, documents that the classifiers are fitted on, at most.
 SAMPLE = 6000
-#: Characters that stand for themselves in the content view; all others count by class.
-MARKS = "\n .,!?#*$%&|-_/\\<>{}()[]=:;\"'@+~^"
+#: ASCII characters that are alike in what they say about a text; letters by case, digits and control characters follow.
+ALIKE = ("\n", " ", ".", ",", "!?", ":;-/", "\"'`", "()[]{}<>", "#*$%&@+=", "|~^_\\")
 #: Slots for hashed language and source names in the metadata view.
 SLOTS = 32
 
 
 def _classes() -> np.ndarray:
-    """Class of each byte: lower case, upper case, digit, other ASCII, beyond ASCII, or a mark of its own."""
-    classes = np.full(256, 3)
-    classes[128:] = 4
+    """Class of each byte: a group of ALIKE, lower case, upper case, digit, other ASCII, or part of a character beyond ASCII."""
+    classes = np.full(256, len(ALIKE) + 3)
+    classes[128:] = len(ALIKE) + 4
     for code in range(128):
         c = chr(code)
-        classes[code] = 5 + MARKS.index(c) if c in MARKS else 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+        group = next((i for i, group in enumerate(ALIKE) if c in group), None)
+        if group is not None:
+            classes[code] = group
+        elif c.isalnum():
+            classes[code] = len(ALIKE) + (0 if c.islower() else 1 if c.isupper() else 2)
     return classes
 
 
 CLASSES = _classes()
-WIDTH = 5 + len(MARKS)
+WIDTH = len(ALIKE) + 5
 
 
 def content_features(text: str | None) -> np.ndarray:
