@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 _SCHEME_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 _PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 # Runs of anything but Unicode letters, digits, '_', '-' and '.' become '_' in file names.
-_UNSAFE_RUN = r"(?U)[^\w.-]+"
+_UNSAFE_RUN = r"[^\p{L}\p{N}_.-]+"
 MAX_NAME_LENGTH = 200
 DEFAULT_RESOURCE_NAME = "recurso"
 

@@ -58,14 +58,16 @@ def tolerant_cells(rows: DataFrame, profiles: DataFrame) -> DataFrame:
                                                F.col("cells").alias("value"))))
 
 
-def column_types(cells: DataFrame) -> DataFrame:
-    """Type of each source column from all its cells: bigint, double, boolean or string."""
+def column_types(cells: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Type of each source column from all its cells: bigint, double, boolean or string.
+
+    Columns of a source that has a header but no rows are strings.
+    """
     v = F.when(~F.col("value").isin(*NULL_TOKENS), F.col("value"))
     is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
     is_num = v.rlike(NUMBER_PATTERN)
     is_bool = F.lower(v).isin("true", "false")
     agg = cells.groupBy("path", "member", "column_no").agg(
-        F.first("column_name").alias("column_name"),
         F.count(v).alias("n_values"),
         F.count_if(v.isNull()).alias("n_null"),
         F.count_if(is_int).alias("n_int"), F.count_if(is_num).alias("n_num"), F.count_if(is_bool).alias("n_bool"))
@@ -73,8 +75,12 @@ def column_types(cells: DataFrame) -> DataFrame:
     kind = (F.when(n == 0, F.lit("string")).when(F.col("n_int") == n, F.lit("bigint"))
             .when(F.col("n_num") == n, F.lit("double")).when(F.col("n_bool") == n, F.lit("boolean"))
             .otherwise(F.lit("string")))
-    return agg.select("path", "member", F.col("column_no").cast("int"), "column_name", kind.alias("type"),
-                      F.col("n_null").cast("bigint"))
+    typed = agg.select("path", "member", "column_no", kind.alias("type"), "n_null")
+    columns = profiles.select("path", "member", F.posexplode("columns").alias("column_no", "column_name")).withColumn(
+        "column_no", F.col("column_no") + 1)
+    return columns.join(typed, ["path", "member", "column_no"], "left").select(
+        "path", "member", "column_no", "column_name", F.coalesce("type", F.lit("string")).alias("type"),
+        F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"))
 
 
 def source_parquet_name(path_col: str = "path", member_col: str = "member"):
@@ -86,16 +92,15 @@ def source_parquet_name(path_col: str = "path", member_col: str = "member"):
 
 def unique_names(names: list[str]) -> list[str]:
     """Header names made usable as Parquet columns: empty ones numbered, repeats suffixed."""
-    seen: dict[str, int] = {}
+    used: set[str] = set()
     out = []
     for i, name in enumerate(names, 1):
-        name = name if name.strip() else f"col_{i}"
-        key = name.lower()
-        if key in seen:
-            seen[key] += 1
-            name = f"{name}_{seen[key]}"
-        else:
-            seen[key] = 1
+        base = name = name if name.strip() else f"col_{i}"
+        n = 1
+        while name.lower() in used:
+            n += 1
+            name = f"{base}_{n}"
+        used.add(name.lower())
         out.append(name)
     return out
 
@@ -173,7 +178,7 @@ def _write_batches(batches):
                 n_rows, n_cols = write_dataset(content, kinds, target)
                 row = (path, member, pname, "converted", n_rows, n_cols, None, target)
             except Exception as exc:
-                row = (path, member, pname, "error", 0, 0, f"{type(exc).__name__}: {str(exc)[:300]}", None)
+                row = (path, member, pname, "error", 0, 0, f"{type(exc).__name__}: {exc}", None)
             for k, v in zip(names, row):
                 out[k].append(v)
         yield pa.RecordBatch.from_pydict(out, schema=schema)
@@ -182,7 +187,7 @@ def _write_batches(batches):
 def conversion_plan(sources: DataFrame, out_dir: str) -> DataFrame:
     """Per source: parquet name, inferred column types and the folder its dataset goes to."""
     profiles = profile_sources(sources).withColumn("parquet_name", source_parquet_name())
-    types = column_types(tolerant_cells(scan_sources(sources), profiles))
+    types = column_types(tolerant_cells(scan_sources(sources), profiles), profiles)
     per_source = types.groupBy("path", "member").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("column_no", "type"))), lambda s: s["type"]).alias("kinds"))
     plan = profiles.select("path", "member", "parquet_name").join(per_source, ["path", "member"], "left")

@@ -1,26 +1,10 @@
-"""Joins of large fact tables to small dimensions.
-
-A dimension side is broadcast only after its row count has been checked against a bound;
-beyond the bound the join is left to the planner (sort-merge, or a broadcast chosen by
-adaptive execution from the measured shuffle size).
-"""
+"""Joins of large fact tables to dimensions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# About 100 bytes per point row, so the default keeps a broadcast under ~50 MB.
-MAX_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (counted without reading further)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def dimension_join(fact: DataFrame, dim: DataFrame, condition: Column, how: str = "left",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to a dimension, broadcasting the dimension only when it is small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return fact.join(side, condition, how)
+def dimension_join(fact: DataFrame, dim: DataFrame, condition: Column, how: str = "left") -> DataFrame:
+    """Join ``fact`` to a dimension. Spark broadcasts the dimension only if its size in bytes allows it."""
+    return fact.join(dim, condition, how)

@@ -168,3 +168,27 @@ def snapshot_presence(readings: DataFrame) -> DataFrame:
     return per_sensor.select("idelem", "n_snapshots_seen", total.alias("n_snapshots_total"),
                              (F.col("n_snapshots_seen") / total).alias("presence_ratio"),
                              "first_seen", "last_seen")
+
+
+def district_congestion_share(archive: DataFrame, points: DataFrame, min_level: float = 2,
+                              max_hold_minutes: int = 10) -> DataFrame:
+    """Per district and hour, how long its sensors' levels are known and how much of that is congested.
+
+    A level holds until the sensor's next reading, for ``max_hold_minutes`` at most. Held time is
+    split at full hours. A sensor counts once in every district its points name, and in the
+    NULL district without any.
+    """
+    minutes = 60_000_000
+    start = F.unix_micros("fecha_hora")
+    following = F.lead("start").over(Window.partitionBy("idelem").orderBy("start"))
+    held = (archive.where(F.col("nivelServicio").isNotNull() & F.col("fecha_hora").isNotNull())
+            .select("idelem", start.alias("start"), (F.col("nivelServicio") >= min_level).alias("congested"))
+            .withColumn("end", F.least(following, F.col("start") + max_hold_minutes * minutes)))
+    hour = 60 * minutes
+    parts = (held.withColumn("h", F.explode(F.sequence(F.floor(F.col("start") / hour), F.floor((F.col("end") - 1) / hour))))
+             .withColumn("time", (F.least("end", (F.col("h") + 1) * hour) - F.greatest("start", F.col("h") * hour)) / minutes)
+             .groupBy("idelem", "h").agg(F.sum("time").alias("time"), F.sum(F.when(F.col("congested"), F.col("time")).otherwise(0.0)).alias("slow")))
+    districts = points.select(F.col("id").alias("idelem"), "distrito").distinct()
+    return (parts.join(districts, "idelem", "left").groupBy("distrito", F.timestamp_micros(F.col("h") * hour).alias("hour"))
+            .agg(F.sum("time").alias("sensor_minutes"), F.sum("slow").alias("congested_minutes"))
+            .withColumn("share", F.col("congested_minutes") / F.col("sensor_minutes")))

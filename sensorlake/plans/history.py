@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import history as H
-from sensorlake.plans.derived import derived_table
 from sensorlake.plans.tables import check_written, new_version_path, point_table_at
 from sensorlake.session import lake_root
-from sensorlake.sources.history import month_file_name, with_load_columns
+from sensorlake.sources.files import explode_zips
+from sensorlake.sources.history import month_file_name, read_month_zips, with_load_columns
 from sensorlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 HISTORY_TABLE = "trafico_historico"
+PUBLISHED_TABLE = "trafico_historico_publicado"
 EXPORT_NAME = "resumen_diario"
 
 
@@ -31,18 +32,16 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loaded_history(spark: SparkSession, folder: str) -> DataFrame:
-    """History rows with parsed time and file month, parsed once per version of the landed table."""
-    source = f"{folder.rstrip('/')}/traffic_history.parquet"
-    return derived_table(spark, "history_loaded", [source],
-                         lambda files: with_load_columns(spark.read.parquet(*files)), time_col="ts")
+    """History rows with parsed time and file month."""
+    return with_load_columns(_history(spark, folder))
 
 
-def history_location(spark: SparkSession) -> str:
-    return f"{lake_root(spark)}/{HISTORY_TABLE}"
+def history_location(spark: SparkSession, table: str = HISTORY_TABLE) -> str:
+    return f"{lake_root(spark)}/{table}"
 
 
 def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None = None,
-                  replace_all: bool = False) -> str:
+                  replace_all: bool = False, table: str = HISTORY_TABLE) -> str:
     """Write loaded rows into their (year, month) partitions, replacing only those (or, with
     ``replace_all``, replacing the whole table, as a backfill does).
 
@@ -54,11 +53,11 @@ def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None
     keys = ("year", "month", ts_key)
     ranged = loaded.repartitionByRange(partitions, *keys) if partitions else loaded.repartitionByRange(*keys)
     ordered = ranged.sortWithinPartitions("year", "month", ts_key)
-    path = history_location(spark)
+    path = history_location(spark, table)
     mode = "static" if replace_all else "dynamic"
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .option("compression", "snappy").partitionBy("year", "month").parquet(path))
-    point_table_at(spark, HISTORY_TABLE, path)
+    point_table_at(spark, table, path)
     return path
 
 
@@ -80,6 +79,31 @@ def load_month(spark: SparkSession, history: DataFrame, year: int, month: int) -
     return report.asDict()
 
 
+def load_month_zips(spark: SparkSession, files: DataFrame, table: str = PUBLISHED_TABLE) -> DataFrame:
+    """Load landed ``MM-YYYY.zip`` files into ``table``, replacing only their months.
+
+    ZIPs that can't be read or hold no CSV are reported and give no rows. Returns ``year``,
+    ``month``, ``filas``, ``ts_min`` and ``ts_max`` of each month loaded.
+    """
+    members = explode_zips(files.where(F.col("path").rlike(r"(^|/)(0[1-9]|1[0-2])-[0-9]{4}\.zip$")), first_only=True)
+    for bad in members.where(F.col("error").isNotNull()).select("path", "error").toLocalIterator():
+        log.warning("%s: %s; no rows loaded", bad["path"], bad["error"])
+    loaded = with_load_columns(read_month_zips(members))
+    write_history(spark, loaded, table=table)
+    months = loaded.select("year", "month").distinct()
+    report = spark.table(table).join(months, ["year", "month"], "left_semi").groupBy("year", "month").agg(
+        F.count("*").alias("filas"), F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max"))
+    for month in report.toLocalIterator():
+        log.info("%s", month.asDict())
+    return report
+
+
+def history_zip_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The history table after loading every published monthly ZIP."""
+    load_month_zips(spark, read_table(spark, folder, "monthly_files"))
+    return spark.table(PUBLISHED_TABLE)
+
+
 def latest_month(history: DataFrame) -> tuple[int, int]:
     """(year, month) of the most recent monthly file present."""
     loaded = with_load_columns(history.select(*history.columns))

@@ -6,8 +6,8 @@ Jobs that write tables return the stored table after the run.
 
 from __future__ import annotations
 
-import hashlib
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import quality, realtime, sensors
 from sensorlake.operators.conform import conform
-from sensorlake.plans.derived import derived_table
 from sensorlake.plans.history import loaded_history
 from sensorlake.plans.merge import merge_table
 from sensorlake.plans.tables import ordered_by, replace_table
@@ -41,13 +40,8 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed snapshot parsed once per version of ``snapshot_docs``: typed readings plus
-    one placeholder row (NULL ``pm_pos``) per malformed or empty file."""
-    source = f"{folder.rstrip('/')}/snapshot_docs.parquet"
-    return derived_table(spark, "snapshot_parse", [source],
-                         lambda files: type_readings(parse_snapshot_files(spark.read.parquet(*files)),
-                                                     placeholders=True),
-                         time_col="fecha_hora")
+    """Typed readings of every landed snapshot, plus one placeholder row (NULL ``pm_pos``) per malformed or empty file."""
+    return type_readings(parse_snapshot_files(_docs(spark, folder)), placeholders=True)
 
 
 def _readings(spark: SparkSession, folder: str, with_landing_time: bool = False) -> DataFrame:
@@ -207,15 +201,14 @@ def demo_realtime_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     return realtime.enriched_preview(spark.table(ENRICHED_VIEW))
 
 
-def feed_table(name: str, folder: str) -> str:
-    """Name of a stateful table for the feed landed in ``folder``: repeated runs over the same
-    landing folder merge into it; another feed gets a table of its own."""
-    return f"{name}_{hashlib.sha1(folder.rstrip('/').encode('utf-8')).hexdigest()[:10]}"
+def run_table(name: str) -> str:
+    """A table name that no other run uses, for results that must hold this run's input alone."""
+    return f"{name}_{uuid.uuid4().hex[:10]}"
 
 
-def sensor_latest_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every landed snapshot into the per-sensor current-state table."""
-    table = feed_table(LATEST_STATE_TABLE, folder)
+def sensor_latest_state_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge every landed snapshot into the per-sensor current-state table ``table``, by default a new one."""
+    table = table or run_table(LATEST_STATE_TABLE)
     incoming = sensors.sensor_latest_state(_readings(spark, folder, with_landing_time=True))
     merge_table(spark, table, incoming,
                 lambda rows: sensors.pick_winners(rows, ["idelem"], ["fecha_hora"], sensors.LATEST_STATE_COLUMNS))
@@ -227,11 +220,11 @@ def _archive_reduce(rows: DataFrame) -> DataFrame:
     return winners.withColumn("day", F.to_date("fecha_hora"))
 
 
-def readings_archive_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge readings into the archive keyed by (sensor, time), partitioned by day."""
+def readings_archive_upsert_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge readings into archive ``table``, by default a new one, keyed by (sensor, time) and partitioned by day."""
     readings = _readings(spark, folder, with_landing_time=True)
     incoming = sensors.readings_archive(readings).withColumn("day", F.to_date("fecha_hora"))
-    table = feed_table(ARCHIVE_TABLE, folder)
+    table = table or run_table(ARCHIVE_TABLE)
     merge_table(spark, table, incoming, _archive_reduce, partition_col="day")
     return spark.table(table).select(*sensors.ARCHIVE_COLUMNS)
 
@@ -274,3 +267,9 @@ def readings_conform_job(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_snapshot_presence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, the share of snapshots it appears in, and when it was first and last seen."""
     return sensors.snapshot_presence(_readings(spark, folder))
+
+
+def district_congestion_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How congested each district was in each hour of the snapshots."""
+    archive = _archive_reduce(sensors.readings_archive(_readings(spark, folder, with_landing_time=True)))
+    return sensors.district_congestion_share(archive, _points(spark, folder))

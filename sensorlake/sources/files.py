@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 import zipfile
 
 import pyarrow as pa
@@ -103,21 +105,22 @@ def csv_sources(files: DataFrame, members: DataFrame | None = None) -> DataFrame
 
 # --- encoding and dialect ----------------------------------------------------------------
 
-def _valid_utf8_allowing_cut(sample: bytes) -> bool:
+def _valid_utf8(sample: bytes, was_cut: bool) -> bool:
     try:
         sample.decode("utf-8")
         return True
     except UnicodeDecodeError as exc:
         # One incomplete character at the very end (the sample may cut it) is tolerated.
-        return exc.reason == "unexpected end of data" and exc.end == len(sample)
+        return was_cut and exc.reason == "unexpected end of data" and exc.end == len(sample)
 
 
-def detect_encoding(sample: bytes) -> str:
+def detect_encoding(sample: bytes, was_cut: bool = True) -> str:
+    """Encoding of a CSV from its first bytes; ``was_cut`` says that more follow, which may complete a last character."""
     if sample.startswith(b"\xef\xbb\xbf"):
         return "utf-8-sig"
     if sample.startswith(b"\xff\xfe") or sample.startswith(b"\xfe\xff"):
         return "utf-16"
-    if _valid_utf8_allowing_cut(sample):
+    if _valid_utf8(sample, was_cut):
         return "utf-8"
     return "latin-1"
 
@@ -126,20 +129,14 @@ def _decode(data: bytes, encoding: str, strict: bool = False) -> str:
     return data.decode(encoding, errors="strict" if strict else "replace")
 
 
-def _count_outside_quotes(line: str, ch: str) -> int:
-    n, quoted = 0, False
-    for c in line:
-        if c == QUOTE:
-            quoted = not quoted
-        elif c == ch and not quoted:
-            n += 1
-    return n
+# A quoted field: quotes at its start, after a line break or a possible delimiter; quotes inside are doubled.
+_QUOTED_FIELD = re.compile(r'(?:^|(?<=[,;\t|\n]))"(?:[^"]|"")*"')
 
 
 def detect_delimiter(sample_text: str, was_cut: bool) -> str:
-    """The candidate whose per-line count most often equals the header's."""
-    lines = sample_text.splitlines()
-    if was_cut and lines:
+    """The candidate whose count outside quoted fields most often equals the header's, line by line."""
+    lines = _QUOTED_FIELD.sub("", sample_text).split("\n")
+    if was_cut:
         lines = lines[:-1]
     lines = [ln for ln in lines if ln.strip()]
     if not lines:
@@ -147,10 +144,10 @@ def detect_delimiter(sample_text: str, was_cut: bool) -> str:
     header, rest = lines[0], lines[1:]
     best, best_score = None, -1.0
     for cand in DELIMITERS:
-        h = _count_outside_quotes(header, cand)
+        h = header.count(cand)
         if h < 1:
             continue
-        score = (sum(1 for ln in rest if _count_outside_quotes(ln, cand) == h) / len(rest)) if rest else 0.0
+        score = (sum(1 for ln in rest if ln.count(cand) == h) / len(rest)) if rest else 0.0
         if score > best_score:
             best, best_score = cand, score
     return best or DEFAULT_DELIMITER
@@ -160,17 +157,19 @@ def profile_bytes(content: bytes) -> tuple[str, str]:
     """(encoding, delimiter) of a CSV from its first 512,000 bytes."""
     content = content or b""
     sample = content[:SAMPLE_BYTES]
-    encoding = detect_encoding(sample)
+    encoding = detect_encoding(sample, len(content) > SAMPLE_BYTES)
     text = sample.decode(encoding, errors="ignore")
     return encoding, detect_delimiter(text, len(content) > SAMPLE_BYTES)
 
 
 def _is_blank(record: list[str]) -> bool:
-    return not record or (len(record) == 1 and not record[0].strip())
+    """True for a line without characters or of white space alone; a line of two quotes holds an empty field."""
+    return not record or (len(record) == 1 and record[0].isspace())
 
 
 def split_records(text: str, sep: str):
     """CSV records of decoded text: CRLF or LF line ends, quoted fields may span lines."""
+    csv.field_size_limit(sys.maxsize)
     return csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar=QUOTE, doublequote=True, strict=False)
 
 
@@ -279,6 +278,35 @@ def scan_sources(sources: DataFrame) -> DataFrame:
     return sources.select("path", "member", "content").mapInArrow(run, ROWS_SCHEMA)
 
 
+def scan_columns(sources: DataFrame, names: tuple[str, ...], encoding: str | None = None, sep: str | None = None) -> DataFrame:
+    """``path``, ``member`` and the text of the columns called ``names``, in any order in the file, of every data record.
+
+    Missing columns and empty fields are NULL; rows are kept and padded as :func:`scan_sources`
+    does. Encoding and delimiter are detected unless given.
+    """
+    schema = _arrow([(n, pa.string()) for n in ("path", "member", *names)])
+
+    def run(batches):
+        out = _Batches(schema)
+        for batch in batches:
+            for path, member, content in zip(*(batch.column(n).to_pylist() for n in ("path", "member", "content"))):
+                found = profile_bytes(content or b"")
+                header, records = iter_table_text(content, encoding or found[0], sep or found[1])
+                places = [header.index(n) if n in header else None for n in names] if header else []
+                for record in records:
+                    if len(record) > len(header):
+                        continue
+                    cells = [record[i] or None if i is not None and i < len(record) else None for i in places]
+                    full = out.add(path, member, *cells)
+                    if full is not None:
+                        yield full
+        last = out.flush()
+        if last is not None:
+            yield last
+
+    return sources.select("path", "member", "content").mapInArrow(run, ", ".join(f"{n} string" for n in schema.names))
+
+
 def fallback_attempts(detected_encoding: str, detected_sep: str):
     """Up to 20 (encoding, separator) pairs in trial order, detected values first."""
     encodings = [detected_encoding] + list(FALLBACK_ENCODINGS)

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.text import to_key, to_number
 from sensorlake.functions.times import HISTORY_TIME_FORMATS, parse_history_time
+from sensorlake.sources.files import scan_columns
 
 HISTORY_COLUMNS = ("id", "fecha", "tipo_elem", "intensidad", "ocupacion", "carga", "vmed", "error",
                    "periodo_integracion", "zip_name")
@@ -29,5 +31,15 @@ def with_load_columns(history: DataFrame, formats: tuple[str, ...] = HISTORY_TIM
     return history.select(*HISTORY_COLUMNS, parse_history_time("fecha", formats).alias("ts"), year, month)
 
 
+def read_month_zips(members: DataFrame) -> DataFrame:
+    """Typed history rows of the CSV members of monthly ZIP files, as ``explode_zips`` lists them."""
+    sources = members.where(F.col("error").isNull())
+    names = HISTORY_COLUMNS[:-1]
+    rows = scan_columns(sources, names, encoding="utf-8", sep=";")
+    kinds = {"id": to_key("id"), "periodo_integracion": to_key("periodo_integracion").try_cast("int"),
+             **{n: to_number(n) for n in ("intensidad", "ocupacion", "carga", "vmed")}}
+    return rows.select(*[kinds.get(n, F.col(n)).alias(n) for n in names], F.element_at(F.split("path", "/"), -1).alias("zip_name"))
+
+
 def month_file_name(year: int, month: int) -> str:
     return f"{month:02d}-{year:04d}.zip"

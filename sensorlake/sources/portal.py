@@ -41,6 +41,8 @@ class _AnchorCollector(HTMLParser):
         if hrefs:
             self.anchors.append([hrefs[0] or "", []])
             self.open.append(len(self.anchors) - 1)
+        elif tag == "a":
+            self.open.append(None)
 
     def handle_startendtag(self, tag, attrs):
         if tag == "a":
@@ -54,7 +56,8 @@ class _AnchorCollector(HTMLParser):
 
     def handle_data(self, data):
         for i in self.open:
-            self.anchors[i][1].append(data)
+            if i is not None:
+                self.anchors[i][1].append(data)
 
 
 def extract_links(src: str, html: str) -> list[tuple[int, str, str, bool]]:
@@ -68,7 +71,11 @@ def extract_links(src: str, html: str) -> list[tuple[int, str, str, bool]]:
     out = []
     for pos, (href, parts) in enumerate(parser.anchors, 1):
         href = href.strip()
-        out.append((pos, urljoin(src, href) if href else src, "".join(parts).strip(), href == ""))
+        try:
+            url = urljoin(src, href) if href else src
+        except ValueError:  # no address, such as http://[x; the page's other links stay
+            continue
+        out.append((pos, url, "".join(parts).strip(), href == ""))
     return out
 
 

@@ -87,7 +87,7 @@ def test_column_types(spark):
     data = b"i;d;b;s;e;big\n1;1.5;true;x;;1\n-2;2e3;FALSE;NA;NA;99999999999999999999\n;3;True;1,5;;2\n"
     df = listing(spark, {"landing/h/t.csv": data})
     types = {r["column_name"]: (r["type"], r["n_null"]) for r in
-             C.column_types(C.tolerant_cells(S.scan_sources(S.csv_sources(df)), S.profile_sources(S.csv_sources(df))))
+             C.column_types(C.tolerant_cells(S.scan_sources(S.csv_sources(df)), S.profile_sources(S.csv_sources(df))), S.profile_sources(S.csv_sources(df)))
              .collect()}
     assert types == {"i": ("bigint", 1), "d": ("double", 0), "b": ("boolean", 0), "s": ("string", 1),
                      "e": ("string", 3), "big": ("double", 0)}
