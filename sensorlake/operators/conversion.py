@@ -16,6 +16,8 @@ shuffle or the driver:
 from __future__ import annotations
 
 import logging
+import re
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -117,6 +119,12 @@ def typed_array(values: list, kind: str) -> pa.Array:
     return pa.array(cells, pa.string())
 
 
+def arrow_uri(path: str) -> str:
+    """A Hadoop path as Arrow expects it: with a scheme, percent-encoded, ``s3a`` as ``s3``."""
+    uri = path if "://" in path else "file://" + path.removeprefix("file:")
+    return quote(re.sub("^s3a://", "s3://", uri), safe=":/")
+
+
 ROW_GROUP_ROWS = 200_000
 
 
@@ -137,7 +145,7 @@ def write_dataset(content: bytes, kinds: list[str], target: str) -> tuple[int, i
     kinds = list(kinds or []) + ["string"] * (width - len(kinds or []))
     names = unique_names(header)
     schema = pa.schema([(n, typed_array([], k).type) for n, k in zip(names, kinds)])
-    fs, base = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+    fs, base = pafs.FileSystem.from_uri(arrow_uri(target))
     fs.create_dir(base, recursive=True)
     data_path = f"{base}/{DATA_FILE}"
     n_rows = 0

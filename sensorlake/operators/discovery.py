@@ -12,6 +12,8 @@ is numbered in queue order. Each level's visited set is checkpointed to cut line
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from sensorlake.operators.joins import dimension_join
 from sensorlake.session import checkpoint_root
 
 # An http(s) URL in free text: up to white space, a quote or an angle bracket.
-CATALOG_URL_PATTERN = r"""(?i)https?://[^\s"'<>]+"""
+CATALOG_URL_PATTERN = r"""(?i)https?://[^\s\p{Z}\x85"'<>]+"""
 # Characters stripped from both ends of a URL found in catalogue text.
 URL_EDGE_PUNCTUATION = r"""^[",;]+|[",;]+$"""
 DEFAULT_ALLOWED_HOST_SUFFIX = ".portal.example"
@@ -47,6 +49,33 @@ def catalog_urls(lines: DataFrame) -> DataFrame:
                         F.col("s.line_no").alias("line_no"), F.col("s.pos").alias("pos"))
 
 
+def _comparable(url: str):
+    """The URL with scheme and host in lower case."""
+    head = r"^([^:]*://[^/?#]*)"
+    return F.concat(F.lower(F.regexp_extract(url, head, 1)), F.regexp_replace(url, head, ""))
+
+
+def audit_catalog_links(lines: DataFrame, pages: DataFrame, probes: DataFrame, delimiter: str = ";") -> DataFrame:
+    """Every address in the catalogue with its number of lines and its latest known HTTP status.
+
+    ``delimiter`` ends an address, as fields follow it. A stored page's status counts before a probe's.
+    """
+    def latest(fetches: DataFrame, time: str, name: str) -> DataFrame:
+        newest = F.max(F.struct(time, "http_status"))["http_status"]
+        return fetches.groupBy(_comparable("url").alias("url")).agg(newest.alias(name))
+
+    pattern = CATALOG_URL_PATTERN.replace("<>", "<>" + re.escape(delimiter))
+    found = (lines.select("line_no", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("raw"))
+             .withColumn("url", F.regexp_replace("raw", URL_EDGE_PUNCTUATION, ""))
+             .select("line_no", _comparable("url").alias("url")).distinct())
+    status = F.coalesce("page_status", "probe_status")
+    return (found.groupBy("url").agg(F.count("*").alias("n_lines"))
+            .join(latest(pages, "fetched_at", "page_status"), "url", "left")
+            .join(latest(probes, "checked_at", "probe_status"), "url", "left")
+            .select("url", "n_lines", status.alias("http_status"),
+                    F.when(status.isNull(), "unchecked").when(status.between(1, 399), "ok").otherwise("broken").alias("outcome")))
+
+
 def allowed_host(url_col: str = "url", suffix: str = DEFAULT_ALLOWED_HOST_SUFFIX):
     return F.lower(url_host(url_col)).endswith(suffix.lower())
 

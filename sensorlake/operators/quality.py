@@ -90,6 +90,21 @@ def quarantine_checks() -> list[tuple[str, Column]]:
     ]
 
 
+def snapshot_verdicts(parsed: DataFrame) -> DataFrame:
+    """Per landed file, its readings, the rules it fails and whether it may be published.
+
+    ``parsed`` keeps placeholder rows (NULL ``pm_pos``) for malformed or empty files.
+    """
+    is_row = F.col("pm_pos").isNotNull()
+    checks = quarantine_checks()
+    counts = parsed.groupBy("snapshot_path").agg(
+        F.count_if(is_row).alias("n_readings"), *[F.count_if(is_row & broken).alias(name) for name, broken in checks])
+    failed = failed_rule_names([(name, F.col(name) > 0) for name, _ in checks]
+                               + [("row_count", ~F.col("n_readings").between(SNAPSHOT_MIN_ROWS, SNAPSHOT_MAX_ROWS))])
+    return counts.select("snapshot_path", "n_readings", failed.alias("failed_rules"),
+                         (F.size(failed) == 0).alias("published"))
+
+
 def split_quarantine(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): quarantined rows carry ``failed_rules``; together they equal the input."""
     flagged = readings.withColumn("failed_rules", failed_rule_names(quarantine_checks()))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import history as H
-from sensorlake.plans.tables import check_written, new_version_path, point_table_at
-from sensorlake.session import lake_root
+from sensorlake.plans.sinks import export_csv, export_parquet
+from sensorlake.plans.tables import new_version_path, point_table_at, table_location
 from sensorlake.sources.files import explode_zips
 from sensorlake.sources.history import month_file_name, read_month_zips, with_load_columns
 from sensorlake.sources.tables import read_table
@@ -36,26 +36,24 @@ def loaded_history(spark: SparkSession, folder: str) -> DataFrame:
     return with_load_columns(_history(spark, folder))
 
 
-def history_location(spark: SparkSession, table: str = HISTORY_TABLE) -> str:
-    return f"{lake_root(spark)}/{table}"
-
-
 def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None = None,
                   replace_all: bool = False, table: str = HISTORY_TABLE) -> str:
-    """Write loaded rows into their (year, month) partitions, replacing only those (or, with
-    ``replace_all``, replacing the whole table, as a backfill does).
+    """Write loaded rows into their (year, month) partitions of ``table``, replacing only those.
+
+    With ``replace_all``, as in a backfill, they become a new version of the whole table in a
+    folder of its own, so that a failed write leaves the old one readable. Returns the folder.
 
     Range partitioning on (year, month, ts) gives every task a contiguous time range, so
     a month larger than one task is split across several and the files of a partition do
-    not overlap in time. Without an explicit count, adaptive execution sizes the ranges.
+    not overlap in time; rows without a time are spread by their hash. Without an explicit
+    count, adaptive execution sizes the ranges.
     """
     ts_key = F.asc_nulls_last("ts")
-    keys = ("year", "month", ts_key)
+    keys = ("year", "month", ts_key, F.xxhash64(*loaded.columns))
     ranged = loaded.repartitionByRange(partitions, *keys) if partitions else loaded.repartitionByRange(*keys)
     ordered = ranged.sortWithinPartitions("year", "month", ts_key)
-    path = history_location(spark, table)
-    mode = "static" if replace_all else "dynamic"
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    path = (None if replace_all else table_location(spark, table)) or new_version_path(spark, table)
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("year", "month").parquet(path))
     point_table_at(spark, table, path)
     return path
@@ -63,8 +61,7 @@ def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None
 
 def history_load_all_job(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: every monthly file into its own partition; the table holds nothing else."""
-    write_history(spark, loaded_history(spark, folder), replace_all=True)
-    return spark.table(HISTORY_TABLE)
+    return spark.read.parquet(write_history(spark, loaded_history(spark, folder), replace_all=True))
 
 
 def load_month(spark: SparkSession, history: DataFrame, year: int, month: int) -> dict:
@@ -79,13 +76,23 @@ def load_month(spark: SparkSession, history: DataFrame, year: int, month: int) -
     return report.asDict()
 
 
+def _month_members(files: DataFrame) -> DataFrame:
+    """The CSV file inside each landed ``MM-YYYY.zip``."""
+    return explode_zips(files.where(F.col("path").rlike(r"(^|/)(0[1-9]|1[0-2])-[0-9]{4}\.zip$")), first_only=True)
+
+
+def published_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every published monthly ZIP with parsed time and file month."""
+    return with_load_columns(read_month_zips(_month_members(read_table(spark, folder, "monthly_files"))))
+
+
 def load_month_zips(spark: SparkSession, files: DataFrame, table: str = PUBLISHED_TABLE) -> DataFrame:
     """Load landed ``MM-YYYY.zip`` files into ``table``, replacing only their months.
 
     ZIPs that can't be read or hold no CSV are reported and give no rows. Returns ``year``,
     ``month``, ``filas``, ``ts_min`` and ``ts_max`` of each month loaded.
     """
-    members = explode_zips(files.where(F.col("path").rlike(r"(^|/)(0[1-9]|1[0-2])-[0-9]{4}\.zip$")), first_only=True)
+    members = _month_members(files)
     for bad in members.where(F.col("error").isNotNull()).select("path", "error").toLocalIterator():
         log.warning("%s: %s; no rows loaded", bad["path"], bad["error"])
     loaded = with_load_columns(read_month_zips(members))
@@ -129,13 +136,9 @@ def export_history_summary(spark: SparkSession, history: DataFrame, out_dir: str
     summary = H.export_summary(history)
     base = out_dir or new_version_path(spark, EXPORT_NAME)
     parquet_path, csv_path = f"{base}/{EXPORT_NAME}.parquet", f"{base}/{EXPORT_NAME}.csv"
-    summary.write.mode("errorifexists").parquet(parquet_path)
-    check_written(spark, parquet_path)
-    (spark.read.parquet(parquet_path).orderBy(F.desc_nulls_last("fecha"), F.asc_nulls_last("id"))
-     .coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("nullValue", "NA").option("escape", '"').csv(csv_path))
-    if spark.read.option("header", True).csv(csv_path).isEmpty():
-        raise RuntimeError(f"output {csv_path} is empty")
+    export_parquet(spark, summary, parquet_path)
+    written = spark.read.parquet(parquet_path).orderBy(F.desc_nulls_last("fecha"), F.asc_nulls_last("id"))
+    export_csv(spark, written, csv_path, null_value="NA")
     return {"parquet": parquet_path, "csv": csv_path}
 
 

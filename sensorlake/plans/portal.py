@@ -56,6 +56,11 @@ def catalog_urls_job(spark: SparkSession, folder: str) -> DataFrame:
     return _catalog(spark, folder)
 
 
+def catalog_link_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which catalogue addresses are dead or were never checked."""
+    return D.audit_catalog_links(read_table(spark, folder, "catalog_lines"), _pages(spark, folder), _probes(spark, folder))
+
+
 def page_links_job(spark: SparkSession, folder: str) -> DataFrame:
     return _links(spark, folder)
 

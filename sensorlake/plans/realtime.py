@@ -10,15 +10,17 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import quality, realtime, sensors
+from sensorlake.operators import comparison, quality, realtime, sensors
 from sensorlake.operators.conform import conform
-from sensorlake.plans.history import loaded_history
+from sensorlake.plans.history import loaded_history, published_history
 from sensorlake.plans.merge import merge_table
-from sensorlake.plans.tables import ordered_by, replace_table
-from sensorlake.sources.snapshots import parse_snapshot_files, snapshot_readings, type_readings
+from sensorlake.plans.tables import new_version_path, ordered_by, replace_table
+from sensorlake.session import checkpoint_root
+from sensorlake.sources.points import newest_points, point_versions, read_point_lists
+from sensorlake.sources.snapshots import parse_snapshot_files, readings_with_document_time, snapshot_readings, type_readings
 from sensorlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,10 +31,10 @@ ENRICHED_VIEW = "v_trafico_enriquecido"
 SUMMARY_VIEW = "v_trafico_resumen"
 CLEAN_TABLE = "trafico_lecturas_validas"
 QUARANTINE_TABLE = "trafico_cuarentena"
+PUBLISHED_TABLE = "trafico_validado"
+STATE_EXPORT = "estado_sensores_geojson"
 LATEST_STATE_TABLE = "sensor_estado_actual"
 ARCHIVE_TABLE = "trafico_archivo"
-# Snapshots whose acceptance is checked together when looking for the newest good one.
-INGEST_CANDIDATES_PER_PASS = 16
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +52,10 @@ def _readings(spark: SparkSession, folder: str, with_landing_time: bool = False)
     return readings if with_landing_time else readings.drop("modificationTime")
 
 
+def _monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "monthly_files")
+
+
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "measuring_points")
 
@@ -131,36 +137,19 @@ class IngestReport:
 
 
 def choose_snapshot(files: DataFrame, lo: int = quality.SNAPSHOT_MIN_ROWS,
-                    hi: int = quality.SNAPSHOT_MAX_ROWS) -> str | None:
-    """Path of the newest landed snapshot that parses and holds lo..hi records.
-
-    Candidates are examined newest first, a few at a time, so a normal run parses only
-    the latest files rather than the whole landing history.
-    """
-    order = [F.desc("modificationTime"), F.desc("path")]
-    listing = files.select("path", "modificationTime")
-    seen = 0
-    while True:
-        batch = listing.orderBy(*order).offset(seen).limit(INGEST_CANDIDATES_PER_PASS)
-        paths = [r["path"] for r in batch.collect()]
-        if not paths:
-            return None
-        raw = parse_snapshot_files(files.where(F.col("path").isin(paths)))
-        stats = (raw.groupBy("snapshot_path", "modificationTime")
-                 .agg(F.bool_and("parsed").alias("parsed"), F.max("n_pm").alias("n_pm"))
-                 .where(F.col("parsed") & F.col("n_pm").between(lo, hi))
-                 .orderBy(F.desc("modificationTime"), F.desc("snapshot_path")).limit(1).collect())
-        if stats:
-            return stats[0]["snapshot_path"]
-        seen += len(paths)
+                    hi: int = quality.SNAPSHOT_MAX_ROWS) -> Row | None:
+    """``modificationTime`` and ``path`` of the newest landed snapshot that parses and holds lo..hi records."""
+    accepted = parse_snapshot_files(files).where(F.col("parsed") & F.col("n_pm").between(lo, hi))
+    return accepted.agg(F.max(F.struct("modificationTime", F.col("snapshot_path").alias("path")))).first()[0]
 
 
 def ingest_latest_snapshot(spark: SparkSession, files: DataFrame, table: str = REALTIME_TABLE) -> IngestReport:
     """Replace ``table`` with the newest accepted snapshot; a rejected one writes nothing."""
-    path = choose_snapshot(files)
-    if path is None:
+    chosen = choose_snapshot(files)
+    if chosen is None:
         log.warning("no landed snapshot holds 1 to %d records; %s left unchanged", quality.SNAPSHOT_MAX_ROWS, table)
         return IngestReport(None, 0, None)
+    path = chosen["path"]
     readings = snapshot_readings(files.where(F.col("path") == path)).drop("snapshot_path")
     replace_table(spark, ordered_by(readings, "fecha_hora", 1), table)
     summary = spark.table(table).agg(F.count("*").alias("filas"), F.max("fecha_hora").alias("ts_max")).first()
@@ -181,8 +170,17 @@ def load_points(spark: SparkSession, points: DataFrame, table: str = POINTS_TABL
 
 
 def points_table_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    load_points(spark, _points(spark, folder))
-    return spark.table(POINTS_TABLE)
+    return spark.read.parquet(load_points(spark, _points(spark, folder)))
+
+
+def points_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the points table with the newest monthly list of each feed."""
+    return spark.read.parquet(load_points(spark, newest_points(read_point_lists(_monthly_files(spark, folder)))))
+
+
+def point_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when, and until when, each sensor had its attributes."""
+    return point_versions(read_point_lists(_monthly_files(spark, folder)))
 
 
 def register_views(spark: SparkSession, readings_table: str = REALTIME_TABLE,
@@ -273,3 +271,60 @@ def district_congestion_share_job(spark: SparkSession, folder: str) -> DataFrame
     """How congested each district was in each hour of the snapshots."""
     archive = _archive_reduce(sensors.readings_archive(_readings(spark, folder, with_landing_time=True)))
     return sensors.district_congestion_share(archive, _points(spark, folder))
+
+
+def snapshot_document_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of a feed that may write the time only once per document."""
+    return readings_with_document_time(_docs(spark, folder))
+
+
+def publish_valid_snapshots(spark: SparkSession, files: DataFrame, table: str = PUBLISHED_TABLE,
+                            stop_on_failure: bool = False) -> DataFrame:
+    """Replace ``table`` with the readings of the snapshots that pass all quality rules; return each one's verdict.
+
+    With ``stop_on_failure``, a failing snapshot raises an error and the table stays as it was.
+    """
+    checkpoint_root(spark)
+    parsed = type_readings(parse_snapshot_files(files), keep=(), placeholders=True)
+    verdicts = quality.snapshot_verdicts(parsed).checkpoint()
+    if stop_on_failure:
+        failed = [f"{r['snapshot_path']} ({', '.join(r['failed_rules'])})" for r in verdicts.where("NOT published").collect()]
+        if failed:
+            raise ValueError(f"snapshots fail the quality rules: {'; '.join(failed)}")
+    readings = parsed.drop("parsed", "n_pm").join(verdicts.where("published"), "snapshot_path", "left_semi")
+    replace_table(spark, readings, table)
+    return verdicts
+
+
+def validated_snapshot_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_valid_snapshots(spark, _docs(spark, folder))
+
+
+def sensor_flow_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Live flows far outside what the sensor usually shows at that hour."""
+    return comparison.flow_anomalies(_readings(spark, folder), loaded_history(spark, folder))
+
+
+def snapshot_history_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors compared between the live feed and the published history."""
+    return comparison.reconcile_flows(_readings(spark, folder), published_history(spark, folder))
+
+
+def write_geojson(located: DataFrame, path: str) -> None:
+    """Write one GeoJSON point feature a line, placed at ``longitud`` and ``latitud``; other columns are its properties."""
+    properties = F.struct(*[c for c in located.columns if c not in ("longitud", "latitud")])
+    geometry = F.struct(F.lit("Point").alias("type"), F.array("longitud", "latitud").alias("coordinates"))
+    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties"))
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    located.select(F.to_json(feature, options)).write.text(path)
+
+
+def sensor_state_geojson_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write every located sensor's latest reading as GeoJSON to ``path``, by default a new folder."""
+    state = sensors.sensor_latest_state(_readings(spark, folder, with_landing_time=True)).drop("descripcion")
+    points = _points(spark, folder).dropna(subset=["longitud", "latitud"])
+    located = state.join(points.withColumnRenamed("id", "idelem"), "idelem").select(
+        "idelem", "longitud", "latitud", F.col("descripcion").alias("desc_punto"), "distrito", "barrio", "fecha_hora",
+        "intensidad", "ocupacion", "nivelServicio")
+    write_geojson(located, path or new_version_path(spark, STATE_EXPORT))
+    return located

@@ -33,20 +33,34 @@ def check_written(spark: SparkSession, path: str) -> int:
 
 
 def point_table_at(spark: SparkSession, name: str, path: str) -> None:
-    """Make catalog table ``name`` an external Parquet table over ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+    """Make catalog table ``name`` an external Parquet table over ``path``.
+
+    A table that keeps its columns and has no partitions moves in one step, so readers always
+    find it. Others are dropped and created again; their files stay.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+    if table_location(spark, name).removeprefix("file:") != path.removeprefix("file:"):
+        if partitioned or spark.table(name).schema != spark.read.parquet(path).schema:
+            spark.sql(f"DROP TABLE {name}")
+            spark.catalog.createTable(name, path=path, source="parquet")
+            partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+        else:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    if partitioned:
         spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
 
 
 def ordered_by(df: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``time_col``, NULLs last, for data skipping.
 
-    Without an explicit count, adaptive execution sizes the ranges from the data.
+    Rows of one time, or without any, are spread over several ranges by their hash if they are
+    many. Without an explicit count, adaptive execution sizes the ranges from the data.
     """
     key: Column = F.asc_nulls_last(time_col)
-    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    keys = (key, F.xxhash64(*df.columns))
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(key)
 
 

@@ -21,9 +21,6 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Rows handed to Python in one Arrow batch; landed files can be large, so keep it small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-    # Streaming aggregation state on local disk (RocksDB) rather than on the executor heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

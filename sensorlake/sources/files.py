@@ -279,12 +279,12 @@ def scan_sources(sources: DataFrame) -> DataFrame:
 
 
 def scan_columns(sources: DataFrame, names: tuple[str, ...], encoding: str | None = None, sep: str | None = None) -> DataFrame:
-    """``path``, ``member`` and the text of the columns called ``names``, in any order in the file, of every data record.
+    """``path``, ``member``, ``row_no`` and the text of the columns called ``names``, in any order in the file, of every data record.
 
     Missing columns and empty fields are NULL; rows are kept and padded as :func:`scan_sources`
     does. Encoding and delimiter are detected unless given.
     """
-    schema = _arrow([(n, pa.string()) for n in ("path", "member", *names)])
+    schema = _arrow([("path", pa.string()), ("member", pa.string()), ("row_no", pa.int64()), *((n, pa.string()) for n in names)])
 
     def run(batches):
         out = _Batches(schema)
@@ -293,18 +293,21 @@ def scan_columns(sources: DataFrame, names: tuple[str, ...], encoding: str | Non
                 found = profile_bytes(content or b"")
                 header, records = iter_table_text(content, encoding or found[0], sep or found[1])
                 places = [header.index(n) if n in header else None for n in names] if header else []
+                row_no = 0
                 for record in records:
                     if len(record) > len(header):
                         continue
+                    row_no += 1
                     cells = [record[i] or None if i is not None and i < len(record) else None for i in places]
-                    full = out.add(path, member, *cells)
+                    full = out.add(path, member, row_no, *cells)
                     if full is not None:
                         yield full
         last = out.flush()
         if last is not None:
             yield last
 
-    return sources.select("path", "member", "content").mapInArrow(run, ", ".join(f"{n} string" for n in schema.names))
+    return sources.select("path", "member", "content").mapInArrow(
+        run, "path string, member string, row_no bigint, " + ", ".join(f"{n} string" for n in names))
 
 
 def fallback_attempts(detected_encoding: str, detected_sep: str):

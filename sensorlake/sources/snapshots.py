@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.functions.text import clean_text, decimal_comma, to_key, to_number
-from sensorlake.functions.times import to_utc_timestamp
+from sensorlake.functions.text import clean_text, decimal_comma, strip_ws, to_key, to_number
+from sensorlake.functions.times import parse_history_time, to_utc_timestamp
 
 # Children of <pm>, in the feed's order.
 PM_FIELDS = (
@@ -47,6 +47,7 @@ RAW_SCHEMA = T.StructType(
      T.StructField("modificationTime", T.TimestampType()),
      T.StructField("parsed", T.BooleanType()),
      T.StructField("n_pm", T.IntegerType()),
+     T.StructField("document_time", T.StringType()),
      T.StructField("pm_pos", T.IntegerType())]
     + [T.StructField(f"raw_{name}", T.StringType()) for name in PM_FIELDS]
 )
@@ -62,7 +63,7 @@ def _extract_batches(batches):
     names = [f.name for f in RAW_SCHEMA.fields]
     arrow_schema = pa.schema([
         ("snapshot_path", pa.string()), ("modificationTime", pa.timestamp("us", tz="UTC")),
-        ("parsed", pa.bool_()), ("n_pm", pa.int32()), ("pm_pos", pa.int32()),
+        ("parsed", pa.bool_()), ("n_pm", pa.int32()), ("document_time", pa.string()), ("pm_pos", pa.int32()),
     ] + [(f"raw_{n}", pa.string()) for n in PM_FIELDS])
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -70,11 +71,12 @@ def _extract_batches(batches):
         contents = batch.column("content").to_pylist()
         out = {n: [] for n in names}
 
-        def emit(path, mtime, parsed, n_pm, pos, values):
+        def emit(path, mtime, parsed, n_pm, pos, values, document_time=None):
             out["snapshot_path"].append(path)
             out["modificationTime"].append(mtime)
             out["parsed"].append(parsed)
             out["n_pm"].append(n_pm)
+            out["document_time"].append(document_time)
             out["pm_pos"].append(pos)
             for field, value in zip(PM_FIELDS, values):
                 out[f"raw_{field}"].append(value)
@@ -92,12 +94,13 @@ def _extract_batches(batches):
             if not records:
                 emit(path, mtime, True, 0, None, empty)
                 continue
+            document_time = root.findtext("fecha_hora")
             for pos, pm in enumerate(records, 1):
                 values = []
                 for field in PM_FIELDS:
                     child = pm.find(field)
                     values.append(None if child is None else (child.text or ""))
-                emit(path, mtime, True, len(records), pos, values)
+                emit(path, mtime, True, len(records), pos, values, document_time)
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
 
@@ -131,6 +134,20 @@ def type_readings(raw: DataFrame, keep: tuple[str, ...] = ("modificationTime",),
     return raw.where(F.col("pm_pos").isNotNull()).select(*cols, *extra)
 
 
+def readings_with_document_time(files: DataFrame, utc_offset: int = 2) -> DataFrame:
+    """Readings whose missing or unreadable time is that at the head of their document.
+
+    A document time written ``d/m/Y H:M:S`` is local, ``utc_offset`` hours ahead of UTC.
+    ``time_source`` tells where a reading's time comes from: ``reading``, ``document`` or NULL for none.
+    """
+    local = parse_history_time(strip_ws("document_time"), ("d/M/yyyy H:m:s",)).cast("timestamp")
+    head = F.coalesce(to_utc_timestamp("document_time"), local - F.make_dt_interval(hours=F.lit(utc_offset)))
+    source = F.when(F.col("fecha_hora").isNotNull(), "reading").when(head.isNotNull(), "document")
+    readings = type_readings(parse_snapshot_files(files), keep=("document_time",))
+    return (readings.withColumn("time_source", source).withColumn("fecha_hora", F.coalesce("fecha_hora", head))
+            .select(*READING_COLUMNS, "time_source"))
+
+
 def snapshot_readings(files: DataFrame, with_landing_time: bool = False) -> DataFrame:
     """Every landed snapshot parsed into one typed row per sensor record.
 

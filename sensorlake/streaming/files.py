@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators.conversion import convert_sources
-from sensorlake.plans.tables import point_table_at
 from sensorlake.session import lake_root
 from sensorlake.sources.files import csv_sources
 from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA
-from sensorlake.streaming.snapshots import _start, batch_partition_write
+from sensorlake.streaming.snapshots import _start, append_batch
 
 CONVERSION_TABLE = "conversiones_csv"
 
@@ -27,7 +26,7 @@ def conversion_stream(spark: SparkSession, files: DataFrame, checkpoint: str, ou
     def handle(batch: DataFrame, batch_id: int) -> None:
         wanted = batch.where(F.lower("path").endswith(".csv") | F.lower("path").endswith(".zip"))
         outcomes = convert_sources(spark, csv_sources(wanted), f"{out_dir}/batch={batch_id}").drop("dataset_path")
-        point_table_at(spark, table, batch_partition_write(spark, outcomes, table, batch_id))
+        append_batch(spark, outcomes, table, batch_id)
 
     return _start(files, handle, checkpoint, "file_conversion")
 

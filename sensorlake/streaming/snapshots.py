@@ -3,18 +3,19 @@
 Each job reads landed files as a stream (``spark.readStream.format("binaryFile")``, files in
 modification-time order, progress kept in the checkpoint so that a restarted query never
 handles a file twice or skips one) and writes through ``foreachBatch``. Every sink is
-idempotent for a replayed micro-batch: tables are replaced by winners of a total order,
-per-batch outputs overwrite their own ``batch_id`` partition, and streaming aggregates
-are upserted by key with totals from the state store.
+idempotent for a replayed micro-batch: tables are replaced by winners of a total order, and
+per-batch outputs overwrite their own ``batch_id`` partition.
 
-No watermark drops data: readings count however late their file lands. Aggregation state
-is bounded by the number of keys (minutes, windows and sensors), not by the readings.
+Running summaries store each batch's sums and counts and add them up on read. So they keep no
+state, never rewrite earlier batches and count readings however late their file lands.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators import sensors
 from sensorlake.plans import realtime as rt
 from sensorlake.plans.merge import merge_table
-from sensorlake.plans.tables import ordered_by, point_table_at, replace_table
+from sensorlake.plans.tables import ordered_by, replace_table
 from sensorlake.session import lake_root
-from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA, parse_snapshot_files, snapshot_readings, type_readings
+from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA, snapshot_readings
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,11 @@ CONGESTED_TABLE = "lecturas_congestion"
 
 def landed_file_stream(spark: SparkSession, folder: str, glob: str = "*.xml",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing under ``folder`` as a stream in the binary-file-listing shape."""
+    """Files landing under ``folder`` as a stream in the binary-file-listing shape.
+
+    Spark's file sources pass over files of zero bytes. Where those must be reported too, let the
+    landing job store listings and stream them with :func:`listing_stream`.
+    """
     reader = (spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA).option("pathGlobFilter", glob)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
@@ -44,6 +49,14 @@ def landed_file_stream(spark: SparkSession, folder: str, glob: str = "*.xml",
     return reader.load(folder)
 
 
+def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed files as a stream, taken from the Parquet listings (path, time, length, content) that land in ``folder``."""
+    reader = spark.readStream.schema(FILE_LISTING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything present, then return it."""
     query.awaitTermination()
@@ -52,8 +65,8 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, output_mode: str = "append") -> StreamingQuery:
-    return run_available(stream.writeStream.queryName(name).outputMode(output_mode)
+def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
+    return run_available(stream.writeStream.queryName(name)
                          .option("checkpointLocation", checkpoint).foreachBatch(handler)
                          .trigger(availableNow=True).start())
 
@@ -71,48 +84,43 @@ def refresh_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
 
     def current():
         try:
-            row = spark.read.parquet(marker_path).orderBy(F.desc("modificationTime"), F.desc("snapshot_path")).first()
-        except Exception:  # no snapshot accepted yet
-            return None
-        return None if row is None else (row["modificationTime"], row["snapshot_path"])
+            return spark.read.parquet(marker_path).agg(F.max(F.struct("modificationTime", "path"))).first()[0]
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no snapshot accepted yet
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = parse_snapshot_files(batch)
-        best = (raw.groupBy("snapshot_path", "modificationTime")
-                .agg(F.bool_and("parsed").alias("parsed"), F.max("n_pm").alias("n_pm"))
-                .where(F.col("parsed") & F.col("n_pm").between(1, 50_000))
-                .orderBy(F.desc("modificationTime"), F.desc("snapshot_path")).limit(1).collect())
-        if not best:
-            return
-        cand = (best[0]["modificationTime"], best[0]["snapshot_path"])
-        held = current()
-        if held is not None and held >= cand:
+        newest, held = rt.choose_snapshot(batch), current()
+        if newest is None or (held is not None and held >= newest):
             return
-        readings = snapshot_readings(batch.where(F.col("path") == cand[1])).drop("snapshot_path")
+        readings = snapshot_readings(batch.where(F.col("path") == newest["path"])).drop("snapshot_path")
         replace_table(spark, ordered_by(readings, "fecha_hora", 1), table)
-        (spark.createDataFrame([cand], "modificationTime timestamp, snapshot_path string")
+        (spark.createDataFrame([newest], "modificationTime timestamp, path string")
          .write.mode("append").parquet(marker_path))
-        log.info("batch %d: %s now holds %s", batch_id, table, cand[1])
+        log.info("batch %d: %s now holds %s", batch_id, table, newest["path"])
 
     return _start(files, handle, checkpoint, "snapshot_refresh")
 
 
 # --- validation --------------------------------------------------------------------------
 
-def batch_partition_write(spark: SparkSession, df: DataFrame, name: str, batch_id: int) -> str:
-    """Write one micro-batch's rows into partition ``batch_id`` of a table, replacing it."""
-    path = f"{lake_root(spark)}/{name}"
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+def append_batch(spark: SparkSession, rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store one micro-batch's rows as partition ``batch_id`` of ``table``; a replayed batch replaces its own."""
+    path = f"{lake_root(spark)}/{table}"
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return path
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, batch_id BIGINT) USING parquet "
+              f"PARTITIONED BY (batch_id) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(table)
 
 
 def validation_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
                       table: str = VALIDATION_TABLE) -> StreamingQuery:
     """Append the four rule rows of every landing snapshot to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = batch_partition_write(spark, rt.snapshot_validation_report(batch), table, batch_id)
-        point_table_at(spark, table, path)
+        append_batch(spark, rt.snapshot_validation_report(batch), table, batch_id)
 
     return _start(files, handle, checkpoint, "snapshot_validation")
 
@@ -130,83 +138,73 @@ def latest_state_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
     return _start(files, handle, checkpoint, "sensor_latest_upsert")
 
 
-# --- stateful aggregations ---------------------------------------------------------------
-
-def _stream_readings(files: DataFrame) -> DataFrame:
-    return type_readings(parse_snapshot_files(files))
-
+# --- running summaries -------------------------------------------------------------------
 
-def _upsert_totals(spark: SparkSession, table: str, keys: list[str], partition_col: str):
-    """foreachBatch sink for update-mode aggregates: the newest totals per key win."""
+def _summary_stream(spark: SparkSession, files: DataFrame, checkpoint: str, table: str, name: str,
+                    summarise: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Append a summary of each micro-batch's readings to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        cols = [c for c in rows.columns if c not in keys]
+        append_batch(spark, summarise(snapshot_readings(batch)), table, batch_id)
 
-        def reduce(all_rows: DataFrame) -> DataFrame:
-            best = all_rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("w"))
-            return best.select(*keys, "w.*")
-
-        merge_table(spark, table, rows, reduce, partition_col=partition_col)
-    return handle
+    return _start(files, handle, checkpoint, name)
 
 
 def minute_summary_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
                           table: str = MINUTE_SUMMARY_TABLE) -> StreamingQuery:
-    """Per (minute, subarea, service level) totals, kept in the state store, upserted by key."""
-    readings = _stream_readings(files).where(F.col("fecha_hora").isNotNull())
-    totals = (readings.groupBy(F.window("fecha_hora", "1 minute").start.alias("minuto"), "subarea", "nivelServicio")
-              .agg(F.sum("intensidad").alias("s_i"), F.count("intensidad").alias("n_i"),
-                   F.sum("ocupacion").alias("s_o"), F.count("ocupacion").alias("n_o"))
-              .withColumn("day", F.to_date("minuto")))
-    handler = _upsert_totals(spark, table, ["minuto", "subarea", "nivelServicio"], "day")
-    return _start(totals, handler, checkpoint, "minute_summary", output_mode="update")
+    """Per batch, the sums and counts of each (minute, subarea, service level)."""
+    def sums(readings: DataFrame) -> DataFrame:
+        return (readings.where(F.col("fecha_hora").isNotNull())
+                .groupBy(F.date_trunc("minute", "fecha_hora").alias("minuto"), "subarea", "nivelServicio")
+                .agg(F.sum("intensidad").alias("s_i"), F.count("intensidad").alias("n_i"),
+                     F.sum("ocupacion").alias("s_o"), F.count("ocupacion").alias("n_o")))
+
+    return _summary_stream(spark, files, checkpoint, table, "minute_summary", sums)
 
 
 def minute_summary_table(spark: SparkSession, table: str = MINUTE_SUMMARY_TABLE) -> DataFrame:
-    t = spark.table(table)
-    return t.select("minuto", "subarea", "nivelServicio",
-                    F.when(F.col("n_i") > 0, F.col("s_i") / F.col("n_i")).alias("intensidad_media"),
-                    F.when(F.col("n_o") > 0, F.col("s_o") / F.col("n_o")).alias("ocupacion_media"))
+    """Means per (minute, subarea, service level) over all batches so far."""
+    return spark.table(table).groupBy("minuto", "subarea", "nivelServicio").agg(
+        F.try_divide(F.sum("s_i"), F.sum("n_i")).alias("intensidad_media"),
+        F.try_divide(F.sum("s_o"), F.sum("n_o")).alias("ocupacion_media"))
 
 
 def sliding_sensor_stream(spark: SparkSession, files: DataFrame, checkpoint: str, table: str = SLIDING_TABLE,
-                          window: str = "60 minutes", slide: str = "5 minutes") -> StreamingQuery:
-    """Per (sliding window, sensor) flow totals, kept in the state store, upserted by key."""
-    readings = _stream_readings(files).where(F.col("fecha_hora").isNotNull() & F.col("idelem").isNotNull())
-    totals = (readings.groupBy(F.window("fecha_hora", window, slide).alias("w"), "idelem")
-              .agg(F.sum("intensidad").alias("s_i"), F.count("intensidad").alias("n_i"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "idelem", "s_i",
-                      "n_i")
-              .withColumn("day", F.to_date("window_start")))
-    handler = _upsert_totals(spark, table, ["window_start", "idelem"], "day")
-    return _start(totals, handler, checkpoint, "sliding_top_sensors", output_mode="update")
-
-
-def sliding_top_sensors(spark: SparkSession, table: str = SLIDING_TABLE, n: int = 15) -> DataFrame:
-    """Top n sensors by mean flow in every stored window."""
-    t = spark.table(table).withColumn("imedia", F.when(F.col("n_i") > 0, F.col("s_i") / F.col("n_i")))
-    w = Window.partitionBy("window_start").orderBy(F.desc_nulls_last("imedia"), F.asc("idelem"))
-    ranked = t.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "idelem", "imedia")
+                          slide_minutes: int = 5) -> StreamingQuery:
+    """Per batch, each sensor's flow sum and count in every slot of ``slide_minutes``."""
+    def sums(readings: DataFrame) -> DataFrame:
+        slot = F.window("fecha_hora", f"{slide_minutes} minutes").start
+        return (readings.where(F.col("fecha_hora").isNotNull() & F.col("idelem").isNotNull())
+                .groupBy(slot.alias("slot"), "idelem")
+                .agg(F.sum("intensidad").alias("s_i"), F.count("intensidad").alias("n_i")))
+
+    return _summary_stream(spark, files, checkpoint, table, "sliding_top_sensors", sums)
+
+
+def sliding_top_sensors(spark: SparkSession, table: str = SLIDING_TABLE, n: int = 15, window_minutes: int = 60,
+                        slide_minutes: int = 5) -> DataFrame:
+    """Top n sensors by mean flow in every window that holds a reading.
+
+    ``slide_minutes`` is that of the stream, and ``window_minutes`` a multiple of it.
+    """
+    minutes = lambda count: F.make_dt_interval(mins=F.lit(count))
+    slots = spark.table(table).groupBy("slot", "idelem").agg(F.sum("s_i").alias("s_i"), F.sum("n_i").alias("n_i"))
+    starts = F.sequence(F.col("slot") - minutes(window_minutes - slide_minutes), F.col("slot"), minutes(slide_minutes))
+    means = (slots.withColumn("window_start", F.explode(starts)).groupBy("window_start", "idelem")
+             .agg(F.try_divide(F.sum("s_i"), F.sum("n_i")).alias("imedia")))
+    best = Window.partitionBy("window_start").orderBy(F.desc_nulls_last("imedia"), F.asc("idelem"))
+    return (means.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("window_start", (F.col("window_start") + minutes(window_minutes)).alias("window_end"),
+                    F.col("rank").cast("int"), "idelem", "imedia"))
 
 
 def congestion_stream(spark: SparkSession, files: DataFrame, checkpoint: str, table: str = CONGESTED_TABLE,
                       min_level: float = 2) -> StreamingQuery:
-    """Store congested readings as they land (keyed by file and position, so replays are no-ops)."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        readings = snapshot_readings(batch)
-        congested = (readings.where(F.col("idelem").isNotNull() & F.col("fecha_hora").isNotNull()
-                                    & (F.col("nivelServicio") >= min_level))
-                     .select("snapshot_path", "pm_pos", "idelem", "fecha_hora", "ocupacion")
-                     .withColumn("day", F.to_date("fecha_hora")))
-        merge_table(spark, table, congested, lambda rows: rows.dropDuplicates(["snapshot_path", "pm_pos"]),
-                    partition_col="day")
-
-    return _start(files, handle, checkpoint, "congestion_episodes")
+    """Per batch, its congested readings counted per sensor and instant."""
+    return _summary_stream(spark, files, checkpoint, table, "congestion_episodes",
+                           lambda readings: sensors.congested_points(readings, min_level))
 
 
 def congestion_episodes_table(spark: SparkSession, table: str = CONGESTED_TABLE, gap_minutes: int = 10) -> DataFrame:
     """Episodes over every congested reading stored so far."""
-    points = (spark.table(table).groupBy("idelem", "fecha_hora")
-              .agg(F.count("*").alias("n"), F.max("ocupacion").alias("mx")))
+    points = spark.table(table).groupBy("idelem", "fecha_hora").agg(F.sum("n").alias("n"), F.max("mx").alias("mx"))
     return sensors.episodes_from_points(points, gap_minutes)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans import history as hi
+from sensorlake.plans.tables import table_location
 from sensorlake.plans import expected_sql
 from tests import oracle
 
@@ -40,7 +41,7 @@ def test_export_is_ordered_and_written(spark, data_root, tmp_path):
 def test_month_load_replaces_only_its_partition(spark, data_root):
     folder = f"{data_root}/sf0.01"
     hi.history_load_all_job(spark, folder)
-    location = hi.history_location(spark)
+    location = table_location(spark, hi.HISTORY_TABLE)
     before = {r["path"]: r["modificationTime"] for r in
               spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
               .select("path", "modificationTime").collect() if "month=7" not in r["path"]}
