@@ -1,13 +1,10 @@
 """CSV sources to typed Parquet datasets, and the per-source outcome table.
 
-Conversion is three distributed passes, none of which moves file contents through a
-shuffle or the driver:
-
-1. The tolerant scan splits every source into rows (one task per landed file).
-2. Column types are inferred from every cell with one Spark aggregation, and collected per
-   source into a small plan table (types, header, target folder), whose size is checked
-   before it is broadcast back to the sources.
-3. One ``mapInArrow`` pass re-reads each source on the executor that holds it, builds the
+Conversion reads every source twice:
+
+1. The tolerant scan splits it into cells, from which one Spark aggregation infers the column
+   types. They go into a small plan table with the dataset's folder.
+2. One ``mapInArrow`` pass re-reads each source on the executor that holds it, builds the
    typed columns with Arrow and writes the source's own Snappy Parquet dataset. Each task
    reports one outcome row per source; a failing source becomes an ``error`` row and never
    stops the others. A retried task rewrites the same target file, so retries are safe.
@@ -22,7 +19,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +27,7 @@ from sensorlake.functions.text import NUMBER_PATTERN
 from sensorlake.functions.urls import base_name_to_file_name, parquet_name_for
 from sensorlake.operators.joins import dimension_join
 from sensorlake.session import checkpoint_root
-from sensorlake.sources.files import iter_table_text, profile_bytes, profile_sources, scan_sources
+from sensorlake.sources.files import iter_table_text, profile_bytes, scan_sources
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +42,7 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()), T.StructField("n_columns", T.IntegerType()),
     T.StructField("error", T.StringType()),
 ])
+WORK_COLUMNS = ("path", "member", "content", "kinds", "target", "parquet_name", "file", "with_origin")
 WRITE_SCHEMA = T.StructType(OUTCOME_SCHEMA.fields + [T.StructField("dataset_path", T.StringType())])
 
 
@@ -60,29 +58,39 @@ def tolerant_cells(rows: DataFrame, profiles: DataFrame) -> DataFrame:
                                                F.col("cells").alias("value"))))
 
 
-def column_types(cells: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Type of each source column from all its cells: bigint, double, boolean or string.
+def source_cells(sources: DataFrame) -> DataFrame:
+    """Every cell of every source by position, the header's names in row 0."""
+    return scan_sources(sources, with_header=True).select(
+        "path", "member", "row_no", F.posexplode("cells").alias("column_no", "value")).withColumn(
+        "column_no", F.col("column_no") + 1)
 
-    Columns of a source that has a header but no rows are strings.
-    """
-    v = F.when(~F.col("value").isin(*NULL_TOKENS), F.col("value"))
+
+def header_name():
+    """Aggregate: the column's name in the header."""
+    return F.max(F.when(F.col("row_no") == 0, F.col("value"))).alias("column_name")
+
+
+def column_counts(sources: DataFrame) -> DataFrame:
+    """Per source and header column: its rows, its missing values and the values that fit each type."""
+    v = F.when((F.col("row_no") > 0) & ~F.col("value").isin(*NULL_TOKENS), F.col("value"))
     is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
-    is_num = v.rlike(NUMBER_PATTERN)
-    is_bool = F.lower(v).isin("true", "false")
-    agg = cells.groupBy("path", "member", "column_no").agg(
-        F.count(v).alias("n_values"),
-        F.count_if(v.isNull()).alias("n_null"),
-        F.count_if(is_int).alias("n_int"), F.count_if(is_num).alias("n_num"), F.count_if(is_bool).alias("n_bool"))
+    return source_cells(sources).groupBy("path", "member", "column_no").agg(
+        header_name(), F.count_if(F.col("row_no") > 0).alias("n_rows"), F.count(v).alias("n_values"),
+        F.count_if(is_int).alias("n_int"), F.count_if(v.rlike(NUMBER_PATTERN)).alias("n_num"),
+        F.count_if(F.lower(v).isin("true", "false")).alias("n_bool"))
+
+
+def fitting_type():
+    """The type that all counted values of a column fit: bigint, double, boolean or string, which also stands for none."""
     n = F.col("n_values")
-    kind = (F.when(n == 0, F.lit("string")).when(F.col("n_int") == n, F.lit("bigint"))
-            .when(F.col("n_num") == n, F.lit("double")).when(F.col("n_bool") == n, F.lit("boolean"))
-            .otherwise(F.lit("string")))
-    typed = agg.select("path", "member", "column_no", kind.alias("type"), "n_null")
-    columns = profiles.select("path", "member", F.posexplode("columns").alias("column_no", "column_name")).withColumn(
-        "column_no", F.col("column_no") + 1)
-    return columns.join(typed, ["path", "member", "column_no"], "left").select(
-        "path", "member", "column_no", "column_name", F.coalesce("type", F.lit("string")).alias("type"),
-        F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"))
+    return (F.when(n == 0, "string").when(F.col("n_int") == n, "bigint").when(F.col("n_num") == n, "double")
+            .when(F.col("n_bool") == n, "boolean").otherwise("string"))
+
+
+def column_types(sources: DataFrame) -> DataFrame:
+    """Type of each source column from all its cells."""
+    return column_counts(sources).select("path", "member", "column_no", "column_name", fitting_type().alias("type"),
+                                         (F.col("n_rows") - F.col("n_values")).alias("n_null"))
 
 
 def source_parquet_name(path_col: str = "path", member_col: str = "member"):
@@ -128,8 +136,11 @@ def arrow_uri(path: str) -> str:
 ROW_GROUP_ROWS = 200_000
 
 
-def write_dataset(content: bytes, kinds: list[str], target: str) -> tuple[int, int]:
-    """Parse one source and write it as ``target/part-00000.snappy.parquet``; (rows, columns).
+def write_dataset(content: bytes, kinds: list[str], target: str, file: str = DATA_FILE,
+                  origin: dict[str, str] | None = None) -> tuple[int, int]:
+    """Parse one source and write it as ``target/file``; (rows, columns).
+
+    ``origin`` holds columns, the same in every row, that come before the source's own.
 
     Rows are typed and written in row groups of at most 200,000, so memory stays bounded
     however long the file is.
@@ -143,19 +154,21 @@ def write_dataset(content: bytes, kinds: list[str], target: str) -> tuple[int, i
         raise ValueError("no header columns")
     width = len(header)
     kinds = list(kinds or []) + ["string"] * (width - len(kinds or []))
-    names = unique_names(header)
-    schema = pa.schema([(n, typed_array([], k).type) for n, k in zip(names, kinds)])
+    origin = origin or {}
+    names = unique_names([*origin, *header])
+    schema = pa.schema([(n, typed_array([], k).type) for n, k in zip(names, ["string"] * len(origin) + kinds)])
     fs, base = pafs.FileSystem.from_uri(arrow_uri(target))
     fs.create_dir(base, recursive=True)
-    data_path = f"{base}/{DATA_FILE}"
+    data_path = f"{base}/{file}"
     n_rows = 0
     with pq.ParquetWriter(data_path, schema, filesystem=fs, compression="snappy") as writer:
         chunk: list[list] = []
 
         def flush():
             columns = list(zip(*chunk)) if chunk else [() for _ in range(width)]
-            writer.write_table(pa.Table.from_arrays([typed_array(list(c), k) for c, k in zip(columns, kinds)],
-                                                    schema=schema))
+            arrays = [pa.array([value] * len(chunk), pa.string()) for value in origin.values()]
+            arrays += [typed_array(list(c), k) for c, k in zip(columns, kinds)]
+            writer.write_table(pa.Table.from_arrays(arrays, schema=schema))
 
         for record in records:
             if len(record) > width:
@@ -180,10 +193,11 @@ def _write_batches(batches):
                         for n in names])
     for batch in batches:
         out = {n: [] for n in names}
-        cols = [batch.column(n).to_pylist() for n in ("path", "member", "content", "kinds", "target", "parquet_name")]
-        for path, member, content, kinds, target, pname in zip(*cols):
+        cols = [batch.column(n).to_pylist() for n in WORK_COLUMNS]
+        for path, member, content, kinds, target, pname, file, with_origin in zip(*cols):
             try:
-                n_rows, n_cols = write_dataset(content, kinds, target)
+                origin = {"path": path, "member": member} if with_origin else None
+                n_rows, n_cols = write_dataset(content, kinds, target, file, origin)
                 row = (path, member, pname, "converted", n_rows, n_cols, None, target)
             except Exception as exc:
                 row = (path, member, pname, "error", 0, 0, f"{type(exc).__name__}: {exc}", None)
@@ -192,19 +206,21 @@ def _write_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
+def _in_order(column: str, of: str = "column_no"):
+    """The group's values of ``column`` as an array sorted by ``of``."""
+    return F.transform(F.array_sort(F.collect_list(F.struct(of, column))), lambda pair: pair[column])
+
+
 def conversion_plan(sources: DataFrame, out_dir: str) -> DataFrame:
-    """Per source: parquet name, inferred column types and the folder its dataset goes to."""
-    profiles = profile_sources(sources).withColumn("parquet_name", source_parquet_name())
-    types = column_types(tolerant_cells(scan_sources(sources), profiles), profiles)
-    per_source = types.groupBy("path", "member").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("column_no", "type"))), lambda s: s["type"]).alias("kinds"))
-    plan = profiles.select("path", "member", "parquet_name").join(per_source, ["path", "member"], "left")
-    # Sources sharing a parquet name keep the plain folder for the first, a hashed subfolder for the rest.
-    w = Window.partitionBy("parquet_name").orderBy("path", "member")
-    suffix = F.lower(F.hex(F.xxhash64("path", "member"))).substr(1, 8)
-    target = (F.when(F.row_number().over(w) == 1, F.concat(F.lit(out_dir + "/"), F.col("parquet_name")))
-              .otherwise(F.concat(F.lit(out_dir + "/"), suffix, F.lit("/"), F.col("parquet_name"))))
-    return plan.withColumn("target", target)
+    """Per source with a header: its inferred column types and the folder its dataset goes to."""
+    plan = (column_types(sources).groupBy("path", "member").agg(_in_order("type").alias("kinds"))
+            .withColumn("name", source_parquet_name()))
+    # Sources sharing a name keep the plain folder for the first, a hashed subfolder for the rest.
+    first = plan.groupBy("name").agg(F.min(F.struct("path", "member")).alias("first"))
+    suffix = F.when(F.struct("path", "member") == F.col("first"), "").otherwise(
+        F.concat(F.lower(F.hex(F.xxhash64("path", "member"))).substr(1, 8), F.lit("/")))
+    return plan.join(first, "name").select("path", "member", "kinds",
+                                           F.concat(F.lit(out_dir + "/"), suffix, "name").alias("target"))
 
 
 def convert_sources(spark: SparkSession, sources: DataFrame, out_dir: str) -> DataFrame:
@@ -214,11 +230,31 @@ def convert_sources(spark: SparkSession, sources: DataFrame, out_dir: str) -> Da
     checkpointed so that the datasets are written exactly once.
     """
     checkpoint_root(spark)
-    out_dir = out_dir.rstrip("/")
-    plan = conversion_plan(sources, out_dir).select(
-        F.col("path").alias("__p"), F.col("member").alias("__m"), "parquet_name", "kinds", "target")
-    work = dimension_join(sources.select("path", "member", "content"), plan,
-                          (F.col("path") == F.col("__p")) & (F.col("member") == F.col("__m")), "inner")
-    written = (work.select("path", "member", "content", "kinds", "target", "parquet_name")
-               .mapInArrow(_write_batches, WRITE_SCHEMA))
-    return written.checkpoint()
+    plan = conversion_plan(sources, out_dir.rstrip("/"))
+    work = (sources.join(plan, ["path", "member"], "left").withColumn("parquet_name", source_parquet_name())
+            .withColumn("file", F.lit(DATA_FILE)).withColumn("with_origin", F.lit(False)))
+    return work.select(*WORK_COLUMNS).mapInArrow(_write_batches, WRITE_SCHEMA).checkpoint()
+
+
+def unite_by_header(spark: SparkSession, sources: DataFrame, out_dir: str) -> DataFrame:
+    """Combine sources with the same header into one typed dataset, each row with its ``path`` and ``member``.
+
+    Types fit the cells of all these sources. Each source becomes a file in its header's folder;
+    one that fails is left out. Returns ``columns``, ``types``, ``n_sources`` and ``n_rows`` per header.
+    """
+    checkpoint_root(spark)
+    sums = ("n_values", "n_int", "n_num", "n_bool")
+    counts = column_counts(sources)
+    headers = counts.groupBy("path", "member").agg(
+        _in_order("column_name").alias("columns"), F.array_sort(F.collect_list(F.struct("column_no", *sums))).alias("counts"))
+    types = (headers.select("columns", F.inline("counts")).groupBy("columns", "column_no")
+             .agg(*[F.sum(c).alias(c) for c in sums]).withColumn("type", fitting_type())
+             .groupBy("columns").agg(_in_order("type").alias("kinds")))
+    target = F.concat(F.lit(out_dir.rstrip("/") + "/"), F.sha2(F.to_json("columns"), 256))
+    plan = headers.select("path", "member", "columns").join(types, "columns").withColumn("target", target).checkpoint()
+    work = (sources.join(plan, ["path", "member"]).withColumn("parquet_name", source_parquet_name())
+            .withColumn("file", F.concat(F.sha2(F.to_json(F.struct("path", "member")), 256), F.lit(".snappy.parquet")))
+            .withColumn("with_origin", F.lit(True)))
+    written = work.select(*WORK_COLUMNS).mapInArrow(_write_batches, WRITE_SCHEMA).checkpoint()
+    return (written.where("status = 'converted'").join(plan, ["path", "member"]).groupBy("columns", F.col("kinds").alias("types"))
+            .agg(F.count("*").alias("n_sources"), F.sum("n_rows").alias("n_rows")))

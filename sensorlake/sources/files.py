@@ -9,6 +9,7 @@ cells as an array) so that typing, counting and writing stay in Spark.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
@@ -125,8 +126,13 @@ def detect_encoding(sample: bytes, was_cut: bool = True) -> str:
     return "latin-1"
 
 
+# Bytes that don't fit a file's encoding are read as Latin-1, so none is lost. This also reads a
+# Latin-1 file right whose first letter with an accent comes after the sample.
+codecs.register_error("as-latin-1", lambda error: (error.object[error.start:error.end].decode("latin-1"), error.end))
+
+
 def _decode(data: bytes, encoding: str, strict: bool = False) -> str:
-    return data.decode(encoding, errors="strict" if strict else "replace")
+    return data.decode(encoding, errors="strict" if strict else "as-latin-1")
 
 
 # A quoted field: quotes at its start, after a line break or a possible delimiter; quotes inside are doubled.
@@ -248,8 +254,11 @@ def profile_sources(sources: DataFrame) -> DataFrame:
     return sources.select("path", "member", "content").mapInArrow(run, PROFILE_SCHEMA)
 
 
-def scan_sources(sources: DataFrame) -> DataFrame:
-    """Data records of every CSV source: too-long rows dropped, short rows padded with NULL."""
+def scan_sources(sources: DataFrame, with_header: bool = False) -> DataFrame:
+    """Data records of every CSV source: too-long rows dropped, short rows padded with NULL.
+
+    ``with_header`` adds the header as row 0.
+    """
     schema = _arrow([("path", pa.string()), ("member", pa.string()), ("row_no", pa.int64()),
                      ("cells", pa.list_(pa.string()))])
 
@@ -263,6 +272,9 @@ def scan_sources(sources: DataFrame) -> DataFrame:
                 if not header:
                     continue
                 width, row_no = len(header), 0
+                full = out.add(path, member, 0, header) if with_header else None
+                if full is not None:
+                    yield full
                 for record in records:
                     if len(record) > width:
                         continue

@@ -36,14 +36,19 @@ def test_latin_1_file_that_ends_in_an_accent():
     assert S.profile_bytes("a;b\n1;café".encode("latin-1"))[0] == "latin-1"
 
 
+def test_accents_after_the_sample_are_kept():
+    data = ("a;b\n" + "x;1\n" * 130_000 + "café;2\n").encode("latin-1")
+    encoding, sep = S.profile_bytes(data)
+    assert encoding == "utf-8" and S.read_table_text(data, encoding, sep)[1][-1] == ["café", "2"]
+
+
 def test_quoted_empty_field_is_a_row():
     assert S.read_table_text(b'a\n\n""\n \nx\n', "utf-8", ";") == (["a"], [[""], ["x"]])
 
 
 def test_header_only_source_has_column_types(spark):
     sources = S.csv_sources(listing(spark, {"landing/h/head.csv": b"a;b\n"}))
-    profiles = S.profile_sources(sources)
-    types = C.column_types(C.tolerant_cells(S.scan_sources(sources), profiles), profiles).orderBy("column_no").collect()
+    types = C.column_types(sources).orderBy("column_no").collect()
     assert [(r["column_no"], r["column_name"], r["type"], r["n_null"]) for r in types] == [(1, "a", "string", 0), (2, "b", "string", 0)]
 
 

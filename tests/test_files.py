@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import conversion as C
 from sensorlake.operators import discovery as D
+from sensorlake.operators.formats import open_format_report
 from sensorlake.plans import files as fl
 from sensorlake.sources import files as S
 from sensorlake.sources.portal import page_links
@@ -87,8 +88,7 @@ def test_column_types(spark):
     data = b"i;d;b;s;e;big\n1;1.5;true;x;;1\n-2;2e3;FALSE;NA;NA;99999999999999999999\n;3;True;1,5;;2\n"
     df = listing(spark, {"landing/h/t.csv": data})
     types = {r["column_name"]: (r["type"], r["n_null"]) for r in
-             C.column_types(C.tolerant_cells(S.scan_sources(S.csv_sources(df)), S.profile_sources(S.csv_sources(df))), S.profile_sources(S.csv_sources(df)))
-             .collect()}
+             C.column_types(S.csv_sources(df)).collect()}
     assert types == {"i": ("bigint", 1), "d": ("double", 0), "b": ("boolean", 0), "s": ("string", 1),
                      "e": ("string", 3), "big": ("double", 0)}
 
@@ -108,6 +108,26 @@ def test_conversion_continues_after_a_bad_source(spark, tmp_path):
                                                                        (3, "Úbeda", 7.0)]
 
 
+def test_files_with_one_header_become_one_dataset(spark, tmp_path):
+    files = {"landing/h/a.csv": b"n;t\n1;x\n2;\n", "landing/h/b ñ.csv": "n,t\n1.5,é\n".encode("latin-1"),
+             "landing/h/c.csv": b"t;n\n", "landing/h/empty.csv": b""}
+    got = {tuple(r["columns"]): (r["types"], r["n_sources"], r["n_rows"])
+           for r in C.unite_by_header(spark, S.csv_sources(listing(spark, files)), str(tmp_path / "out")).collect()}
+    assert got == {("n", "t"): (["double", "string"], 2, 3), ("t", "n"): (["string", "string"], 1, 0)}
+    rows = [tuple(r) for folder in (tmp_path / "out").iterdir()
+            for r in spark.read.parquet(str(folder)).select("path", "member", "n", "t").collect()]
+    assert sorted(rows, key=str) == [("landing/h/a.csv", "", 1.0, "x"), ("landing/h/a.csv", "", 2.0, None),
+                                     ("landing/h/b ñ.csv", "", 1.5, "é")]
+
+
+def test_open_format_findings(spark):
+    files = {"good.csv": b"day,n\n2025-01-31,1\n2025-02-01,NA\n", "one.csv": b"name\nx\n",
+             "bad.csv": 'día;n;m;no\n31/1/2025 10:00;1;"1,5";31/2/2025\n; x ;-2;\n'.encode("latin-1"), "none.csv": b""}
+    got = {r["path"]: tuple(r)[2:] for r in open_format_report(S.csv_sources(listing(spark, files))).collect()}
+    assert got == {"good.csv": (True, True, [], [], True), "one.csv": (True, True, [], [], True),
+                   "bad.csv": (False, False, ["n"], ["día"], False)}
+
+
 def test_fallback_reports_sources_whose_first_read_fails(spark):
     df = listing(spark, {"landing/h/ok.csv": b"a;b\n1;2\n", "landing/h/blank.csv": b"\n\n"})
     rows = {r["path"]: r for r in S.choose_read_options(S.csv_sources(df)).collect()}
