@@ -58,24 +58,28 @@ ROWS_SCHEMA = T.StructType([
 
 # --- ZIP archives ------------------------------------------------------------------------
 
-def zip_members(path: str, content: bytes, first_only: bool = False):
-    """(member, pos, bytes, error) rows of one archive's CSV members."""
+def zip_members(content: bytes, first_only: bool = False):
+    """(member, pos, bytes, error) of each of an archive's CSV members, or one error without a member."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         infos = archive.infolist()
     except Exception:
-        return [(None, None, None, "unreadable")]
-    rows = []
+        yield None, None, None, "unreadable"
+        return
+    found = False
     for pos, info in enumerate(infos, 1):
         if info.is_dir() or not info.filename.lower().endswith(".csv"):
             continue
+        found = True
         try:
-            rows.append((info.filename, pos, archive.read(info), None))
+            data, error = archive.read(info), None
         except Exception:
-            rows.append((info.filename, pos, None, "unreadable"))
+            data, error = None, "unreadable"
+        yield info.filename, pos, data, error
         if first_only:
             break
-    return rows or [(None, None, None, "no_csv")]
+    if not found:
+        yield None, None, None, "no_csv"
 
 
 def explode_zips(files: DataFrame, first_only: bool = False) -> DataFrame:
@@ -86,12 +90,11 @@ def explode_zips(files: DataFrame, first_only: bool = False) -> DataFrame:
         schema = pa.schema([("path", pa.string()), ("member", pa.string()), ("pos", pa.int32()),
                             ("content", pa.binary()), ("error", pa.string())])
         for batch in batches:
-            out = {n: [] for n in schema.names}
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                for member, pos, data, error in zip_members(path, content, first_only):
-                    for k, v in zip(schema.names, (path, member, pos, data, error)):
-                        out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                # One member at a time, as an archive may hold far more than its own size.
+                for member, pos, data, error in zip_members(content.as_py(), first_only):
+                    row = (path.as_py(), member, pos, data, error)
+                    yield pa.RecordBatch.from_pydict({k: [v] for k, v in zip(schema.names, row)}, schema=schema)
 
     return zips.mapInArrow(run, ZIP_MEMBER_SCHEMA)
 
