@@ -69,8 +69,7 @@ def load_month(spark: SparkSession, history: DataFrame, year: int, month: int) -
     rows = with_load_columns(history.where(F.col("zip_name") == month_file_name(year, month)))
     if rows.isEmpty():
         raise ValueError(f"no rows for {month_file_name(year, month)}")
-    write_history(spark, rows)
-    part = spark.table(HISTORY_TABLE).where((F.col("year") == year) & (F.col("month") == month))
+    part = spark.read.parquet(write_history(spark, rows)).where((F.col("year") == year) & (F.col("month") == month))
     report = part.agg(F.count("*").alias("filas"), F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max")).first()
     log.info("%s: %s", month_file_name(year, month), report.asDict())
     return report.asDict()
@@ -124,7 +123,8 @@ def history_month_load_job(spark: SparkSession, folder: str, year: int | None =
     if year is None or month is None:
         year, month = latest_month(history)
     load_month(spark, history, year, month)
-    return spark.table(HISTORY_TABLE).where((F.col("year") == year) & (F.col("month") == month))
+    loaded = spark.read.parquet(table_location(spark, HISTORY_TABLE))
+    return loaded.where((F.col("year") == year) & (F.col("month") == month))
 
 
 def history_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:

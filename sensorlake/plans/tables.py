@@ -7,6 +7,7 @@ readable and queries already running keep reading the version they started on.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 from sensorlake.session import lake_root
 
 
+# Jobs that threads of one session start together switch tables one after another.
+_SWITCHING = threading.RLock()
+
+
 def new_version_path(spark: SparkSession, name: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{lake_root(spark)}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
@@ -38,18 +43,19 @@ def point_table_at(spark: SparkSession, name: str, path: str) -> None:
     A table that keeps its columns and has no partitions moves in one step, so readers always
     find it. Others are dropped and created again; their files stay.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-    if table_location(spark, name).removeprefix("file:") != path.removeprefix("file:"):
-        if partitioned or spark.table(name).schema != spark.read.parquet(path).schema:
-            spark.sql(f"DROP TABLE {name}")
-            spark.catalog.createTable(name, path=path, source="parquet")
-            partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-        else:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    with _SWITCHING:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+        if table_location(spark, name).removeprefix("file:") != path.removeprefix("file:"):
+            if partitioned or spark.table(name).schema != spark.read.parquet(path).schema:
+                spark.sql(f"DROP TABLE {name}")
+                spark.catalog.createTable(name, path=path, source="parquet")
+                partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+            else:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        if partitioned:
+            spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
 
 
 def ordered_by(df: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
@@ -80,7 +86,8 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
 
 def table_location(spark: SparkSession, name: str) -> str | None:
     """Folder behind catalog table ``name``, or None when the table does not exist."""
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    with _SWITCHING:
+        if not spark.catalog.tableExists(name):
+            return None
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -41,3 +42,13 @@ def test_landed_xml_folder(spark, tmp_path):
     (tmp_path / "d" / "notes.txt").write_text("not a snapshot")
     rows = snapshot_readings(read_landed_xml(spark, str(tmp_path / "d"))).orderBy("pm_pos").collect()
     assert [(r["pm_pos"], r["idelem"], r["intensidad"]) for r in rows] == [(1, 1, 5.0), (2, 2, None)]
+
+
+def test_tables_replaced_from_several_threads(spark):
+    def replace(n: int) -> int:
+        rows = spark.range(n).withColumn("part", F.lit(n))
+        return spark.read.parquet(replace_table(spark, rows, "tabla_compartida", ["part"])).count()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(replace, [1, 2, 3, 4])) == [1, 2, 3, 4]
+    assert spark.table("tabla_compartida").count() in {1, 2, 3, 4}
