@@ -1,8 +1,8 @@
 """History jobs over ``traffic_history`` (and ``measuring_points`` for district views).
 
-The loaded history lives in one Parquet table partitioned by ``year`` and ``month``. Each
-month is written with dynamic partition overwrite, so reloading a month rewrites that
-partition only, and rows are range-partitioned and sorted by ``ts`` (NULLs last) so that
+The loaded history lives in one Parquet table partitioned by ``year`` and ``month``. A load
+writes its months to a new folder and then moves only their partitions there, so queries
+that read the old files go on undisturbed. Rows are range-partitioned and sorted by ``ts`` (NULLs last) so that
 time-range reads skip row groups through Parquet statistics.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import history as H
 from sensorlake.plans.sinks import export_csv, export_parquet
-from sensorlake.plans.tables import new_version_path, point_table_at, table_location
+from sensorlake.plans.tables import new_version_path, point_partitions_at, point_table_at
 from sensorlake.sources.files import explode_zips
 from sensorlake.sources.history import month_file_name, read_month_zips, with_load_columns
 from sensorlake.sources.tables import read_table
@@ -38,10 +38,10 @@ def loaded_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None = None,
                   replace_all: bool = False, table: str = HISTORY_TABLE) -> str:
-    """Write loaded rows into their (year, month) partitions of ``table``, replacing only those.
+    """Write loaded rows to a new folder and make them their (year, month) partitions of ``table``, replacing only those.
 
-    With ``replace_all``, as in a backfill, they become a new version of the whole table in a
-    folder of its own, so that a failed write leaves the old one readable. Returns the folder.
+    With ``replace_all``, as in a backfill, they become the whole table. A failed write leaves
+    the old table readable. Returns the folder, which holds the loaded rows alone.
 
     Range partitioning on (year, month, ts) gives every task a contiguous time range, so
     a month larger than one task is split across several and the files of a partition do
@@ -52,27 +52,33 @@ def write_history(spark: SparkSession, loaded: DataFrame, partitions: int | None
     keys = ("year", "month", ts_key, F.xxhash64(*loaded.columns))
     ranged = loaded.repartitionByRange(partitions, *keys) if partitions else loaded.repartitionByRange(*keys)
     ordered = ranged.sortWithinPartitions("year", "month", ts_key)
-    path = (None if replace_all else table_location(spark, table)) or new_version_path(spark, table)
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy("year", "month").parquet(path))
-    point_table_at(spark, table, path)
+    path = new_version_path(spark, table)
+    ordered.write.option("compression", "snappy").partitionBy("year", "month").parquet(path)
+    if replace_all:
+        point_table_at(spark, table, path)
+    else:
+        point_partitions_at(spark, table, written_history(spark, loaded, path), path, ["year", "month"])
     return path
 
 
+def written_history(spark: SparkSession, loaded: DataFrame, path: str) -> DataFrame:
+    """What ``write_history`` wrote of ``loaded`` to ``path``, which may be nothing."""
+    return spark.read.schema(loaded.schema).parquet(path)
+
+
 def history_load_all_job(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: every monthly file into its own partition; the table holds nothing else."""
     return spark.read.parquet(write_history(spark, loaded_history(spark, folder), replace_all=True))
 
 
-def load_month(spark: SparkSession, history: DataFrame, year: int, month: int) -> dict:
-    """Load one monthly file into its partition and report filas, ts_min and ts_max."""
+def load_month(spark: SparkSession, history: DataFrame, year: int, month: int) -> DataFrame:
+    """Load one monthly file into its partition, report filas, ts_min and ts_max, and return the partition."""
     rows = with_load_columns(history.where(F.col("zip_name") == month_file_name(year, month)))
     if rows.isEmpty():
         raise ValueError(f"no rows for {month_file_name(year, month)}")
-    part = spark.read.parquet(write_history(spark, rows)).where((F.col("year") == year) & (F.col("month") == month))
-    report = part.agg(F.count("*").alias("filas"), F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max")).first()
-    log.info("%s: %s", month_file_name(year, month), report.asDict())
-    return report.asDict()
+    part = spark.read.parquet(write_history(spark, rows))
+    report_months(part)
+    return part
 
 
 def _month_members(files: DataFrame) -> DataFrame:
@@ -85,29 +91,37 @@ def published_history(spark: SparkSession, folder: str) -> DataFrame:
     return with_load_columns(read_month_zips(_month_members(read_table(spark, folder, "monthly_files"))))
 
 
-def load_month_zips(spark: SparkSession, files: DataFrame, table: str = PUBLISHED_TABLE) -> DataFrame:
-    """Load landed ``MM-YYYY.zip`` files into ``table``, replacing only their months.
+def write_month_zips(spark: SparkSession, files: DataFrame, table: str = PUBLISHED_TABLE) -> DataFrame:
+    """Load landed ``MM-YYYY.zip`` files into ``table``, replacing only their months, and return the rows loaded.
 
-    ZIPs that can't be read or hold no CSV are reported and give no rows. Returns ``year``,
-    ``month``, ``filas``, ``ts_min`` and ``ts_max`` of each month loaded.
+    ZIPs that can't be read or hold no CSV are reported and give no rows.
     """
     members = _month_members(files)
     for bad in members.where(F.col("error").isNotNull()).select("path", "error").toLocalIterator():
         log.warning("%s: %s; no rows loaded", bad["path"], bad["error"])
     loaded = with_load_columns(read_month_zips(members))
-    write_history(spark, loaded, table=table)
-    months = loaded.select("year", "month").distinct()
-    report = spark.table(table).join(months, ["year", "month"], "left_semi").groupBy("year", "month").agg(
+    return written_history(spark, loaded, write_history(spark, loaded, table=table))
+
+
+def report_months(loaded: DataFrame) -> DataFrame:
+    """Report ``year``, ``month``, ``filas``, ``ts_min`` and ``ts_max`` of each month in ``loaded``."""
+    report = loaded.groupBy("year", "month").agg(
         F.count("*").alias("filas"), F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max"))
     for month in report.toLocalIterator():
         log.info("%s", month.asDict())
     return report
 
 
+def load_month_zips(spark: SparkSession, files: DataFrame, table: str = PUBLISHED_TABLE) -> DataFrame:
+    """``write_month_zips``, returning what ``report_months`` says of the months loaded."""
+    return report_months(write_month_zips(spark, files, table))
+
+
 def history_zip_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The history table after loading every published monthly ZIP."""
-    load_month_zips(spark, read_table(spark, folder, "monthly_files"))
-    return spark.table(PUBLISHED_TABLE)
+    """Load every published monthly ZIP into its partition of the table of published history."""
+    loaded = write_month_zips(spark, read_table(spark, folder, "monthly_files"))
+    report_months(loaded)
+    return loaded
 
 
 def latest_month(history: DataFrame) -> tuple[int, int]:
@@ -122,9 +136,7 @@ def history_month_load_job(spark: SparkSession, folder: str, year: int | None =
     history = _history(spark, folder)
     if year is None or month is None:
         year, month = latest_month(history)
-    load_month(spark, history, year, month)
-    loaded = spark.read.parquet(table_location(spark, HISTORY_TABLE))
-    return loaded.where((F.col("year") == year) & (F.col("month") == month))
+    return load_month(spark, history, year, month)
 
 
 def history_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:

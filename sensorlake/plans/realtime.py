@@ -125,15 +125,17 @@ def readings_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined readings to separate tables; return the quarantine."""
     clean, bad = quality.split_quarantine(_readings(spark, folder))
     replace_table(spark, clean, CLEAN_TABLE)
-    replace_table(spark, bad, QUARANTINE_TABLE)
-    return spark.table(QUARANTINE_TABLE)
+    return spark.read.parquet(replace_table(spark, bad, QUARANTINE_TABLE))
 
 
 @dataclass(frozen=True)
 class IngestReport:
+    """The snapshot taken, its rows and latest time, and the folder that holds them; no path if none was accepted."""
+
     path: str | None
     rows: int
     latest: object
+    version: str | None
 
 
 def choose_snapshot(files: DataFrame, lo: int = quality.SNAPSHOT_MIN_ROWS,
@@ -148,18 +150,22 @@ def ingest_latest_snapshot(spark: SparkSession, files: DataFrame, table: str = R
     chosen = choose_snapshot(files)
     if chosen is None:
         log.warning("no landed snapshot holds 1 to %d records; %s left unchanged", quality.SNAPSHOT_MAX_ROWS, table)
-        return IngestReport(None, 0, None)
+        return IngestReport(None, 0, None, None)
     path = chosen["path"]
     readings = snapshot_readings(files.where(F.col("path") == path)).drop("snapshot_path")
-    replace_table(spark, ordered_by(readings, "fecha_hora", 1), table)
-    summary = spark.table(table).agg(F.count("*").alias("filas"), F.max("fecha_hora").alias("ts_max")).first()
+    version = replace_table(spark, ordered_by(readings, "fecha_hora", 1), table)
+    summary = spark.read.parquet(version).agg(F.count("*").alias("filas"), F.max("fecha_hora").alias("ts_max")).first()
     log.info("%s: %d rows from %s, latest %s", table, summary["filas"], path, summary["ts_max"])
-    return IngestReport(path, summary["filas"], summary["ts_max"])
+    return IngestReport(path, summary["filas"], summary["ts_max"], version)
+
+
+def ingested(spark: SparkSession, report: IngestReport) -> DataFrame:
+    """The rows of an ingest, whatever other jobs do to the table meanwhile; those it left unchanged if it took no snapshot."""
+    return spark.read.parquet(report.version) if report.version else spark.table(REALTIME_TABLE)
 
 
 def realtime_snapshot_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    ingest_latest_snapshot(spark, _docs(spark, folder))
-    return spark.table(REALTIME_TABLE)
+    return ingested(spark, ingest_latest_snapshot(spark, _docs(spark, folder)))
 
 
 def load_points(spark: SparkSession, points: DataFrame, table: str = POINTS_TABLE) -> str:
@@ -183,20 +189,19 @@ def point_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     return point_versions(read_point_lists(_monthly_files(spark, folder)))
 
 
-def register_views(spark: SparkSession, readings_table: str = REALTIME_TABLE,
-                   points_table: str = POINTS_TABLE) -> None:
-    """Publish the enriched and per-minute summary views over the stored tables."""
-    enriched = realtime.enrich(spark.table(readings_table), spark.table(points_table))
+def register_views(readings: DataFrame, points: DataFrame) -> DataFrame:
+    """Publish the enriched and per-minute summary views over stored readings and points; return the enriched rows."""
+    enriched = realtime.enrich(readings, points)
     enriched.createOrReplaceTempView(ENRICHED_VIEW)
-    realtime.minute_summary(spark.table(readings_table)).createOrReplaceTempView(SUMMARY_VIEW)
+    realtime.minute_summary(readings).createOrReplaceTempView(SUMMARY_VIEW)
+    return enriched
 
 
 def demo_realtime_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the newest snapshot, load points, publish the views, show 20 enriched rows."""
-    ingest_latest_snapshot(spark, _docs(spark, folder))
-    load_points(spark, _points(spark, folder))
-    register_views(spark)
-    return realtime.enriched_preview(spark.table(ENRICHED_VIEW))
+    readings = ingested(spark, ingest_latest_snapshot(spark, _docs(spark, folder)))
+    points = spark.read.parquet(load_points(spark, _points(spark, folder)))
+    return realtime.enriched_preview(register_views(readings, points))
 
 
 def run_table(name: str) -> str:

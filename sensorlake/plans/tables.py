@@ -58,6 +58,25 @@ def point_table_at(spark: SparkSession, name: str, path: str) -> None:
         spark.catalog.refreshTable(name)
 
 
+def point_partitions_at(spark: SparkSession, name: str, written: DataFrame, path: str, columns: list[str]) -> None:
+    """Make the partitions that ``written``, the rows stored under ``path``, holds those of table ``name``; others stay.
+
+    The files that these partitions had before stay too, for queries that still read them.
+    """
+    found = written.select(*columns).distinct().collect()
+    if not found:
+        return
+    with _SWITCHING:
+        if table_location(spark, name) is None:
+            point_table_at(spark, name, path)
+        for row in found:
+            spec = ", ".join(f"{c} = {row[c]!r}" for c in columns)
+            folder = "/".join(f"{c}={row[c]}" for c in columns)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
+            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{path}/{folder}'")
+        spark.catalog.refreshTable(name)
+
+
 def ordered_by(df: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``time_col``, NULLs last, for data skipping.
 

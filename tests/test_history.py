@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,22 @@ def test_backfill_leaves_no_other_months(spark, data_root, tmp_path):
     loaded = hi.history_load_all_job(spark, folder)
     assert loaded.where("month = 8").count() == 0
     assert loaded.count() == spark.read.parquet(f"{folder}/traffic_history.parquet").count()
+
+
+def test_loads_started_together_return_their_own_rows(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = spark.read.parquet(f"{folder}/traffic_history.parquet")
+    july = rows.where("zip_name = '07-2025.zip'").count()
+    jobs = [hi.history_load_all_job, lambda s, f: hi.history_month_load_job(s, f, 2025, 7)] * 3
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(lambda job: job(spark, folder).count(), jobs)) == [rows.count(), july] * 3
+    assert spark.table(hi.HISTORY_TABLE).count() == rows.count()
+
+
+def test_readers_of_a_month_are_not_disturbed(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    hi.history_load_all_job(spark, folder)
+    before = spark.table(hi.HISTORY_TABLE).where("month = 7")
+    n = before.count()
+    hi.history_month_load_job(spark, folder, 2025, 7)
+    assert before.count() == n == spark.table(hi.HISTORY_TABLE).where("month = 7").count()
