@@ -15,8 +15,7 @@ from sensorlake.llm.queries import MAX_BITS, SHINGLE, tokenizer_file
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    scored = quality.score_quality(docs, quality.fit_quality(docs, read(spark, folder, "labels")))
-    return scored.where("keep").select(docs.columns)
+    return quality.keep_good(docs, quality.fit_quality(docs, read(spark, folder, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

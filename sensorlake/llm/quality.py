@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import texts, words_of
@@ -177,14 +177,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CoT
     return co_train([v[known_rows][order] for v in views], target[order], [v[~known_rows] for v in views])
 
 
-def score_quality(docs: DataFrame, model: CoTrained | None, least: float = 0.5) -> DataFrame:
-    """``docs`` with ``quality_score``, the probability of good quality, and ``keep``, set from ``least`` on.
-
-    Every row is scored; null texts, languages and sources count as empty. Columns of those names in ``docs`` are replaced.
-    Without a model nothing speaks against a document, so all score 1.
-    """
-    if model is None:
-        return docs.withColumn("quality_score", F.lit(1.0)).withColumn("keep", F.lit(True))
+def good_quality(docs: DataFrame, model: CoTrained) -> Column:
+    """Probability of good quality of each row of ``docs``; null texts, languages and sources count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -198,5 +192,19 @@ def score_quality(docs: DataFrame, model: CoTrained | None, least: float = 0.5)
             out.append(shared.value.score(_views(rows)))
         return pd.Series(np.concatenate(out) if out else np.array([], float))
 
-    return (docs.withColumn("quality_score", score(F.col("text"), F.col("lang"), F.col("source")))
-            .withColumn("keep", F.col("quality_score") >= least))
+    return score(F.col("text"), F.col("lang"), F.col("source"))
+
+
+def score_quality(docs: DataFrame, model: CoTrained | None, least: float = 0.5) -> DataFrame:
+    """``docs`` with ``quality_score``, the probability of good quality, and ``keep``, set from ``least`` on.
+
+    Every row is scored. Columns of those names in ``docs`` are replaced.
+    Without a model nothing speaks against a document, so all score 1.
+    """
+    score = F.lit(1.0) if model is None else good_quality(docs, model)
+    return docs.withColumn("quality_score", score).withColumn("keep", F.col("quality_score") >= least)
+
+
+def keep_good(docs: DataFrame, model: CoTrained | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns as they are, that score at least ``least``; all without a model."""
+    return docs if model is None else docs.where(good_quality(docs, model) >= least)

@@ -154,7 +154,7 @@ def keep_first(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     groups = near_duplicates(docs, shingle, max_bits)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     named = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    return named.union(docs.where(F.col("doc_id").isNull()))
 
 
 def to_hex(fingerprint: str) -> "F.Column":
