@@ -83,6 +83,27 @@ def shard_quotas(drawn: DataFrame, levels: int, seed: int) -> DataFrame:
     return each.select(F.col("sources").alias("source"), "shard", upto.alias("upto"), "quotas")
 
 
+def drawn_blocks(blocks: Column, need: Column) -> Column:
+    """Numbers of those of ``blocks`` (structs with mix_block and words) that together give about ``need`` words.
+
+    In the order given, each block is drawn that fits what is still needed. The smallest of the
+    others follows if it brings the sum nearer, so a source of few or uneven documents comes close too.
+    """
+    begin = F.struct(need.cast("double").alias("need"), F.array().cast("array<bigint>").alias("drawn"))
+
+    def add(state: Column, block: Column) -> Column:
+        fits = (state["need"] > 0) & (block["words"] <= state["need"])
+        return F.struct((state["need"] - F.when(fits, block["words"]).otherwise(0)).alias("need"),
+                        F.when(fits, F.concat(state["drawn"], F.array(block["mix_block"]))).otherwise(state["drawn"]).alias("drawn"))
+
+    def complete(state: Column) -> Column:
+        others = F.filter(blocks, lambda b: ~F.array_contains(state["drawn"], b["mix_block"]))
+        least = F.array_min(F.transform(others, lambda b: F.struct(b["words"].alias("words"), b["mix_block"].alias("mix_block"))))
+        return F.when(least["words"] / 2 < state["need"], F.concat(state["drawn"], F.array(least["mix_block"]))).otherwise(state["drawn"])
+
+    return F.aggregate(blocks, begin, add, complete)
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
              shard_levels: int = 4, seed: int = 7) -> DataFrame:
     """``docs`` with how often the mix takes each row: columns mix_size, mix_source_size, mix_target,
@@ -99,19 +120,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     sized = docs.select(*[F.col(f"`{c}`") for c in own], F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("mix_size"),
                         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).alias("mix_block"))
     blocks = stored(sized.groupBy("source", "mix_block").agg(F.sum("mix_size").alias("words")), "blocks")
-    targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
-
-    permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "mix_block"), "mix_block")
-    times = F.try_divide("target", F.col("source_size").cast("double"))
-    ranked = (blocks.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
-              .select("b.source", "mix_block", "words", "source_size", "target",
-                      F.coalesce(F.floor(times), F.lit(0)).cast("long").alias("whole"))
-              .withColumn("rank", F.row_number().over(permuted))
-              .withColumn("reached", F.sum("words").over(permuted))
-              .withColumn("need", F.col("target") - F.col("whole") * F.col("source_size"))
-              # Half of the block may lie beyond what is needed: stopping before it would be further off.
-              .withColumn("taken", F.col("reached") - F.col("words") / 2 < F.col("need")))
-    drawn = ranked.groupBy("source").agg(F.count_if("taken").alias("drawn"))
+    place = F.xxhash64(F.lit(seed), "source", "mix_block").alias("place")
+    listed = blocks.groupBy("source").agg(F.sum("words").alias("source_size"), F.sort_array(F.collect_list(F.struct(place, "mix_block", "words"))).alias("blocks"))
+    targets = source_targets(listed.select("source", "source_size"), weights, share, most)
+
+    whole = F.coalesce(F.floor(F.try_divide("target", F.col("t.source_size").cast("double"))), F.lit(0)).cast("long")
+    chosen = (listed.alias("l").join(targets.alias("t"), F.col("l.source").eqNullSafe(F.col("t.source")))
+              .select("l.source", "blocks", "t.source_size", "target", whole.alias("whole"))
+              .withColumn("order", drawn_blocks(F.col("blocks"), F.col("target") - F.col("whole") * F.col("source_size"))))
+    drawn = chosen.select("source", F.size("order").cast("long").alias("drawn"))
+    # A rank of 0 says that the block isn't drawn.
+    ranked = chosen.select("source", "source_size", "target", "whole", F.inline(F.transform("blocks", lambda b: F.struct(
+        b["mix_block"].alias("mix_block"), F.array_position("order", b["mix_block"]).alias("rank"))))).withColumn("taken", F.col("rank") > 0)
     quotas = shard_quotas(drawn, shard_levels, seed)
     stretch = quotas.groupBy("source").agg(F.sort_array(F.collect_list("upto")).alias("uptos"))
     shards = 1 << shard_levels
@@ -127,7 +147,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
 
 
 def mix(docs: DataFrame, seed: int = 7, **settings) -> DataFrame:
-    """The mixed documents: each row of ``docs`` as often as ``plan_mix`` takes it, shards apart and shuffled within."""
-    planned = plan_mix(docs, seed=seed, **settings).where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")))
-    return (planned.repartition("mix_shard", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
-            .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "mix_copy")).select(docs.columns))
+    """The mixed documents: each row of ``docs``, with all its columns, as often as ``plan_mix`` takes it, shards apart and shuffled within."""
+    # Rows travel as one value, so that no column of theirs meets one of the plan's.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", "text")
+    planned = plan_mix(rows, seed=seed, **settings).where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")))
+    return (planned.select("row", "doc_id", "mix_shard", "mix_copy").repartition("mix_shard", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
+            .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "mix_copy")).select("row.*"))
