@@ -1,7 +1,7 @@
 """Near-duplicate embedding vectors, compared within cells of similar direction.
 
 Spherical k-means, fitted on a sample, gives cells. Each vector lives in the cell of its nearest
-centre and also visits those cells where a near duplicate of it may live. Large cells are cut
+centre and also visits every cell where a near duplicate of it can live. Large cells are cut
 into blocks, and blocks are compared in pairs, so a cell full of copies spreads over many tasks.
 """
 
@@ -22,8 +22,6 @@ from sensorlake.llm.vectors import matrix, unit, usable
 SAMPLE = 20_000
 #: Vectors of one label that a cell should hold, and that a block holds.
 CELL, BLOCK = 8192, 2048
-#: Standard deviations by which near duplicates may differ along the line between two centres.
-SURE = 6.0
 
 
 def spherical_kmeans(rows: np.ndarray, k: int, rounds: int = 12, seed: int = 5) -> np.ndarray:
@@ -39,11 +37,15 @@ def spherical_kmeans(rows: np.ndarray, k: int, rounds: int = 12, seed: int = 5)
 
 
 def cells_of(rows: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, cell, whether it lives there). Visits go to smaller cell numbers only, so that each pair meets once."""
+    """(row, cell, whether it lives there). Visits go to smaller cell numbers only, so that each pair meets once.
+
+    If x lives nearer to centre a and y nearer to centre b, x (a - b) is at most (x - y) (a - b), thus at most
+    the greatest distance of near duplicates times that of the centres. No link across cells is missed.
+    """
     near = rows @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
-    reach = SURE * np.sqrt(2 - 2 * least) / np.sqrt(rows.shape[1]) * apart
+    reach = np.sqrt(2 - 2 * least) * apart + 1e-9
     at = np.arange(len(rows))
     visits = (near[at, home][:, None] - near <= reach) & (np.arange(len(centres)) < home[:, None])
     row, cell = np.nonzero(visits)
@@ -110,9 +112,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     placed = stored(kinds.select("label", "id", "copies", "vector", dims.alias("dims")).mapInArrow(
         place, f"label {label_type}, id long, copies long, vector array<double>, dims int, cell int, home boolean"), "cells")
     keys = ["label", "dims", "cell"]
-    blocks = placed.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (placed.join(blocks, keys).withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Visitors have blocks of their own, after those of a cell's residents, as two visitors aren't compared.
+    blocks = placed.groupBy(*keys).agg(*(F.ceil(F.count_if(who) / BLOCK).cast("int").alias(name) for who, name in ((F.col("home"), "lived"), (~F.col("home"), "visited"))))
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("home"), F.col("lived")).otherwise(F.col("visited"))) + F.when(F.col("home"), 0).otherwise(F.col("lived"))
+    others = F.col("lived") + F.when(F.col("home"), F.col("visited")).otherwise(0)
+    dealt = (placed.join(blocks, keys).where("lived > 0").withColumn("block", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
              .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
 
     def compare(rows):

@@ -40,11 +40,19 @@ def cosines(vectors):
     return out
 
 
-@pytest.mark.parametrize("cell, block", [(8192, 2048), (100, 64)])
-def test_near_duplicate_vectors(spark, monkeypatch, cell, block):
+def arc_vectors(n=500, dims=256, seed=2):
+    """Made-up vectors along an arc, so that near duplicates differ along the line between two cells' centres."""
+    rng = np.random.default_rng(seed)
+    plane = np.linalg.qr(rng.standard_normal((dims, 2)))[0].T
+    angle = rng.uniform(0, np.pi, n)
+    return [(i, [float(x) for x in r], i % 2, "x") for i, r in enumerate((np.c_[np.cos(angle), np.sin(angle)] @ plane).astype(np.float32))]
+
+
+@pytest.mark.parametrize("made, cell, block", [(made_vectors, 8192, 2048), (made_vectors, 100, 64), (arc_vectors, 50, 32)])
+def test_near_duplicate_vectors(spark, monkeypatch, made, cell, block):
     monkeypatch.setattr(vector_groups, "CELL", cell)
     monkeypatch.setattr(vector_groups, "BLOCK", block)
-    rows = made_vectors()
+    rows = made()
     close = cosines([r[1] for r in rows]) >= 0.93
     label = np.array([-1 - i if r[2] is None else r[2] for i, r in enumerate(rows)])
     close &= label[:, None] == label
