@@ -3,8 +3,9 @@
 A repeated passage of at least a given number of words shows as windows of that length that
 start in several documents: nodes at that depth of the suffix tree of all texts. The
 suffixes are split into groups by a word run that each window chooses by its content alone, so
-equal windows meet. A group holds fingerprints in document order and is read as a stream: the
-first document to show a window owns it.
+equal windows meet. A short notice that many documents hold draws the windows around it to one
+group; such large groups are divided by the windows' own fingerprints. A group holds fingerprints
+in document order and is read as a stream: the first document to show a window owns it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from sensorlake.llm.common import texts, words_of
 
 #: Words of the run by which a window chooses its group.
 RUN = 8
+#: Windows that a group should hold.
+GROUP = 1 << 18
 #: Words that are fingerprinted and compared at once.
 CHUNK = 1 << 20
 #: Bytes of a fingerprint that are sent on; the group adds eight more.
@@ -114,8 +118,16 @@ def _batch(key, doc, start, count, prints) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.asarray(key).view(np.int64)), *arrays, prints], ["key", "doc_id", "start", "count", "prints"])
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, start, count): runs of windows that also start in a document with a smaller doc_id."""
+def divided(groups: np.ndarray, prints: np.ndarray, large: np.ndarray) -> np.ndarray:
+    """``groups``, with each one in ``large`` (sorted rows of group and number of parts) divided by fingerprint."""
+    if not len(large):
+        return groups
+    at = np.minimum(np.searchsorted(large[:, 0], groups), len(large) - 1)
+    return np.where(large[at, 0] == groups, mixed(groups ^ mixed(prints % large[at, 1])), groups)
+
+
+def window_parts(docs: DataFrame, window: int, large: Broadcast | None) -> DataFrame:
+    """Runs of windows by group, with the groups in ``large`` divided. Without ``large``, the runs to compare come undivided and without fingerprints."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows of each chunk by group. What a smaller document of the chunk owns is decided here and sent without fingerprints."""
@@ -124,14 +136,16 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             prints, groups, piece, start = windows(pieces, window)
             doc, start = np.array(ids)[piece], np.array(offsets)[piece] + start
             later = owned_before(groups, prints, doc)
-            if later.any():
+            if large is not None and later.any():
                 first, size = stretches(doc[later], start=start[later])
                 owner = doc[later][first]
                 yield _batch(mixed(owner.astype(np.uint64)), owner, start[later][first], size, pa.nulls(len(first), pa.binary()))
             prints, groups, doc, start = (x[~later] for x in (prints, groups, doc, start))
+            if large is not None:
+                groups = divided(groups, prints, large.value)
             first, size = stretches(groups, doc, start=start)
             if len(first):
-                yield _batch(groups[first], doc[first], start[first], size, _packed(prints, first, size))
+                yield _batch(groups[first], doc[first], start[first], size, pa.nulls(len(first), pa.binary()) if large is None else _packed(prints, first, size))
 
         ids, offsets, pieces, n = [], [], [], 0
         for batch in batches:
@@ -152,6 +166,19 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         if pieces:
             yield from chunk(ids, offsets, pieces)
 
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(split, PARTS)
+
+
+def bounded_parts(docs: DataFrame, window: int) -> DataFrame:
+    """Runs of windows by group, after groups of more than GROUP windows are counted and divided."""
+    sizes = window_parts(docs, window, None).groupBy("key").agg(F.sum("count").alias("n")).where(F.col("n") > GROUP).collect()
+    large = np.array(sorted((r.key % 2 ** 64, -(-r.n // GROUP)) for r in sizes), np.uint64).reshape(-1, 2)
+    return window_parts(docs, window, docs.sparkSession.sparkContext.broadcast(large))
+
+
+def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+    """(doc_id, start, count): runs of windows that also start in a document with a smaller doc_id."""
+
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by group and document, so the windows of a group seen so far are those that later ones are held against."""
         seen = [np.array([], np.uint64), np.array([], np.uint64), np.array([], np.int64)]
@@ -178,8 +205,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 seen = [c[last] for c in columns]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["doc_id", "start", "count"])
 
-    parts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(split, PARTS)
-    return parts.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(judge, "doc_id long, start long, count long")
+    return bounded_parts(docs, window).repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(judge, "doc_id long, start long, count long")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
