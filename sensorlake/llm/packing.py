@@ -1,10 +1,11 @@
 """Packing tokenized documents into training sequences of bounded length.
 
-Best fit in a tree: each partition packs its own pieces, longest first, into the fullest
-sequence that still has room. Sequences that come out nearly full are final. Underfull ones go
-on as items of their own to a partition that gathers those of several others, where they are
-packed again, and so on until one partition is left. Each partition sends on a few at most, so
-no task ever sees more than its share.
+Best fit in a tree: pieces are spread, so that every partition has long and short ones. Each
+partition packs its own pieces, longest first, into the fullest sequence that still has room.
+Sequences that come out nearly full are final. Underfull ones go on as items of their own to a
+partition that gathers those of several others, where they are packed again, and so on until
+one partition is left. Each partition sends on a few at most, so no task ever sees more than its
+share.
 """
 
 from __future__ import annotations
@@ -150,7 +151,9 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int
     empty table gives an empty result. Other columns are ignored.
     """
     items = stored(tokenized_pieces(docs, tokenizer_file, capacity, end_id), "pieces")
-    packed = places = stored(pack_partitions(items, capacity, 0), "packed")
+    # Tables are often sorted by source or length, and pieces of one length leave room that only others can fill.
+    mixed = items.withColumn("row", F.monotonically_increasing_id()).repartition("row").drop("row")
+    packed = places = stored(pack_partitions(mixed, capacity, 0), "packed")
     places = places.withColumnRenamed("bin", "sequence_id").drop("filled", "onward")
     partition = F.shiftright("bin", 32).bitwiseAND(0xFFFFFF)
     groups = (packed.agg(F.max(partition)).first()[0] or 0) + 1
