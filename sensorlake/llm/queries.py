@@ -5,12 +5,13 @@ Every function takes (spark, folder), where ``folder`` holds the tables as ``<na
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import mixing, neighbours, packing, passages, quality, secrets, simhash, url_rules, vector_groups
+from sensorlake.llm import mixing, neighbours, packing, passages, quality, secrets, simhash, url_rules, vector_codes, vector_groups
 from sensorlake.llm.common import read
 
 #: Words in a shingle, and bits in which near duplicates may differ.
@@ -91,3 +92,10 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return neighbours.nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as a code of four bytes, what it loses, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read(spark, folder, "embeddings"))
+    numbers = ",".join(str(x) for book in books for x in book.flatten().tolist())
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
