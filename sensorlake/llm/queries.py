@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import mixing, neighbours, packing, passages, quality, secrets, simhash, url_rules, vector_codes, vector_groups
+from sensorlake.llm import divergence, mixing, neighbours, packing, passages, quality, secrets, simhash, url_rules, vector_codes, vector_groups
 from sensorlake.llm.common import read
 
 #: Words in a shingle, and bits in which near duplicates may differ.
@@ -25,6 +26,9 @@ RULES = (
     url_rules.Rule("block", "net", "/fr/"),
 )
 
+#: What `audited_sources` returns, as DuckDB SQL over the documents table.
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("sql").joinpath("source_divergence.sql").read_text(encoding="utf-8")
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest document of its near-duplicate group."""
@@ -99,3 +103,8 @@ def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     coded, books = vector_codes.compress_vectors(read(spark, folder, "embeddings"))
     numbers = ",".join(str(x) for book in books for x in book.flatten().tolist())
     return coded.select("vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def audited_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source lie from its language's other sources, and which terms set it apart."""
+    return divergence.audit_sources(read(spark, folder, "documents"))
