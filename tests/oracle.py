@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("measuring_points", "traffic_history", "snapshot_docs", "portal_pages", "catalog_lines",
-          "landed_files", "resource_probes")
+          "landed_files", "resource_probes", "documents")
 
 
 def data_dir(sf: str) -> str:
