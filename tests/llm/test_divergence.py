@@ -35,10 +35,9 @@ def made_documents(n=600):
     return rows + odd
 
 
-@pytest.mark.parametrize("piece, held", [(2 ** 20, 400_000), (50, 20)])
-def test_made_documents(spark, monkeypatch, piece, held):
-    monkeypatch.setattr(divergence, "PIECE", piece)
-    monkeypatch.setattr(divergence, "HELD", held)
+@pytest.mark.parametrize("block", [2 ** 25, 300])
+def test_made_documents(spark, monkeypatch, block):
+    monkeypatch.setattr(divergence, "BLOCK", block)
     rows = made_documents()
     found = divergence.audit_sources(spark.createDataFrame(rows, DOCS).repartition(6))
     assert found.columns == COLUMNS
