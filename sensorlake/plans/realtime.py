@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,10 +18,11 @@ from sensorlake.operators import comparison, quality, realtime, sensors
 from sensorlake.operators.conform import conform
 from sensorlake.plans.history import loaded_history, published_history
 from sensorlake.plans.merge import merge_table
+from sensorlake.plans.snapshot_index import known_snapshots, recent_readings
 from sensorlake.plans.tables import new_version_path, ordered_by, replace_table
 from sensorlake.session import checkpoint_root
 from sensorlake.sources.points import newest_points, point_versions, read_point_lists
-from sensorlake.sources.snapshots import parse_snapshot_files, readings_with_document_time, snapshot_readings, type_readings
+from sensorlake.sources.snapshots import parse_snapshot_files, readings_with_document_time, snapshot_facts, snapshot_readings, type_readings
 from sensorlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -73,36 +75,42 @@ def minute_area_level_summary_job(spark: SparkSession, folder: str) -> DataFrame
     return realtime.minute_summary(_readings(spark, folder))
 
 
+def _over_window(spark: SparkSession, folder: str, summary: Callable[..., DataFrame], minutes: int, *tables: DataFrame) -> DataFrame:
+    """``summary`` of the last ``minutes`` before the latest reading; older snapshots aren't parsed for it."""
+    readings, as_of = recent_readings(spark, _docs(spark, folder), folder, minutes)
+    return summary(readings, *tables, lookback_minutes=minutes, as_of=as_of)
+
+
 def recent_area_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.area_summary(_readings(spark, folder))
+    return _over_window(spark, folder, realtime.area_summary, 120)
 
 
 def minute_series_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.minute_series(_readings(spark, folder))
+    return _over_window(spark, folder, realtime.minute_series, 120)
 
 
 def latest_readings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.latest_readings(_readings(spark, folder))
+    return _over_window(spark, folder, realtime.latest_readings, 30)
 
 
 def top_sensor_instants_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.top_sensor_instants(_readings(spark, folder))
+    return _over_window(spark, folder, realtime.top_sensor_instants, 60)
 
 
 def top_sensors_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.top_sensors(_readings(spark, folder))
+    return _over_window(spark, folder, realtime.top_sensors, 60)
 
 
 def recent_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.recent_enriched(_readings(spark, folder), _points(spark, folder))
+    return _over_window(spark, folder, realtime.recent_enriched, 90, _points(spark, folder))
 
 
 def map_markers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.map_markers(_readings(spark, folder))
+    return _over_window(spark, folder, realtime.map_markers, 30)
 
 
 def busiest_sensors_located_job(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.busiest_sensors_located(_readings(spark, folder), _points(spark, folder))
+    return _over_window(spark, folder, realtime.busiest_sensors_located, 60, _points(spark, folder))
 
 
 def validation_report_from(parsed: DataFrame) -> DataFrame:
@@ -138,16 +146,18 @@ class IngestReport:
     version: str | None
 
 
-def choose_snapshot(files: DataFrame, lo: int = quality.SNAPSHOT_MIN_ROWS,
+def choose_snapshot(snapshots: DataFrame, lo: int = quality.SNAPSHOT_MIN_ROWS,
                     hi: int = quality.SNAPSHOT_MAX_ROWS) -> Row | None:
-    """``modificationTime`` and ``path`` of the newest landed snapshot that parses and holds lo..hi records."""
-    accepted = parse_snapshot_files(files).where(F.col("parsed") & F.col("n_pm").between(lo, hi))
-    return accepted.agg(F.max(F.struct("modificationTime", F.col("snapshot_path").alias("path")))).first()[0]
+    """``modificationTime`` and ``path`` of the newest snapshot that holds lo..hi records; ``snapshots`` says what is known of each."""
+    return snapshots.where(F.col("records").between(lo, hi)).agg(F.max(F.struct("modificationTime", "path"))).first()[0]
 
 
-def ingest_latest_snapshot(spark: SparkSession, files: DataFrame, table: str = REALTIME_TABLE) -> IngestReport:
-    """Replace ``table`` with the newest accepted snapshot; a rejected one writes nothing."""
-    chosen = choose_snapshot(files)
+def ingest_latest_snapshot(spark: SparkSession, files: DataFrame, table: str = REALTIME_TABLE, origin: str | None = None) -> IngestReport:
+    """Replace ``table`` with the newest accepted snapshot; a rejected one writes nothing.
+
+    With ``origin``, the place that ``files`` are listed from, snapshots are looked up in the index and new ones added to it.
+    """
+    chosen = choose_snapshot(known_snapshots(spark, files, origin, keep=True) if origin else snapshot_facts(files))
     if chosen is None:
         log.warning("no landed snapshot holds 1 to %d records; %s left unchanged", quality.SNAPSHOT_MAX_ROWS, table)
         return IngestReport(None, 0, None, None)
@@ -165,7 +175,7 @@ def ingested(spark: SparkSession, report: IngestReport) -> DataFrame:
 
 
 def realtime_snapshot_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingested(spark, ingest_latest_snapshot(spark, _docs(spark, folder)))
+    return ingested(spark, ingest_latest_snapshot(spark, _docs(spark, folder), origin=folder))
 
 
 def load_points(spark: SparkSession, points: DataFrame, table: str = POINTS_TABLE) -> str:
@@ -199,7 +209,7 @@ def register_views(readings: DataFrame, points: DataFrame) -> DataFrame:
 
 def demo_realtime_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the newest snapshot, load points, publish the views, show 20 enriched rows."""
-    readings = ingested(spark, ingest_latest_snapshot(spark, _docs(spark, folder)))
+    readings = ingested(spark, ingest_latest_snapshot(spark, _docs(spark, folder), origin=folder))
     points = spark.read.parquet(load_points(spark, _points(spark, folder)))
     return realtime.enriched_preview(register_views(readings, points))
 

@@ -14,6 +14,7 @@ the parse is a narrow, shuffle-free stage that scales with the number of input s
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -58,6 +59,25 @@ READING_COLUMNS = (
 )
 
 
+# The encoding that a document declares for itself.
+_DECLARED = re.compile(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']""")
+#: Records handed on at a time.
+OUTPUT_ROWS = 50_000
+
+
+def parse_document(content: bytes | None) -> ET.Element | None:
+    """The document's root, or None if it isn't well-formed or nothing here can read its encoding."""
+    try:
+        return ET.fromstring(content or b"")
+    except (ET.ParseError, ValueError, LookupError):
+        # The XML parser knows few encodings of several bytes a character; Python may know this one.
+        declared = _DECLARED.match(content or b"")
+    try:
+        return ET.fromstring(content.decode(declared[1].decode("ascii"))) if declared else None
+    except (ET.ParseError, ValueError, LookupError):
+        return None
+
+
 def _extract_batches(batches):
     """Per document: parse it, emit the raw child texts of every <pm> in document order."""
     names = [f.name for f in RAW_SCHEMA.fields]
@@ -83,10 +103,10 @@ def _extract_batches(batches):
 
         empty = (None,) * len(PM_FIELDS)
         for path, mtime, content in zip(paths, mtimes, contents):
-            try:
-                root = ET.fromstring(content) if content else None
-            except ET.ParseError:
-                root = None
+            if len(out["snapshot_path"]) >= OUTPUT_ROWS:
+                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                out = {n: [] for n in names}
+            root = parse_document(content)
             if root is None:
                 emit(path, mtime, False, 0, None, empty)
                 continue
@@ -160,6 +180,14 @@ def snapshot_readings(files: DataFrame, with_landing_time: bool = False) -> Data
     return readings
 
 
+def snapshot_facts(files: DataFrame) -> DataFrame:
+    """Per file of the listing: its number of records, NULL if it can't be read, and its first and last reading time."""
+    time = to_utc_timestamp("raw_fecha_hora")
+    facts = parse_snapshot_files(files).groupBy(F.col("snapshot_path").alias("path")).agg(
+        F.max(F.when(F.col("parsed"), F.col("n_pm"))).alias("records"), F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+    return files.select("path", F.col("modificationTime").cast("timestamp"), "length").join(facts, "path")
+
+
 def read_snapshot_docs(spark: SparkSession, path: str) -> DataFrame:
     """Landed snapshots stored as a table in the binary-file-listing shape."""
     return spark.read.parquet(path)

@@ -25,7 +25,7 @@ from sensorlake.plans import realtime as rt
 from sensorlake.plans.merge import merge_table
 from sensorlake.plans.tables import ordered_by, replace_table
 from sensorlake.session import lake_root
-from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA, snapshot_readings
+from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA, snapshot_facts, snapshot_readings
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ def refresh_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
             return None  # no snapshot accepted yet
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest, held = rt.choose_snapshot(batch), current()
+        newest, held = rt.choose_snapshot(snapshot_facts(batch)), current()
         if newest is None or (held is not None and held >= newest):
             return
         readings = snapshot_readings(batch.where(F.col("path") == newest["path"])).drop("snapshot_path")

@@ -90,3 +90,14 @@ def test_current_state_holds_only_the_snapshots_given(spark, tmp_path, data_root
         part.write.mode("overwrite").parquet(str(tmp_path / "snapshot_docs.parquet"))
         state, readings = rt.sensor_latest_state_job(spark, str(tmp_path)), rt.snapshot_readings_job(spark, str(tmp_path))
         assert state.count() > 0 and state.select("idelem", "fecha_hora").exceptAll(readings.select("idelem", "fecha_hora").distinct()).count() == 0
+
+
+def test_snapshots_in_other_encodings(spark):
+    def document(encoding, name):
+        return f'<?xml version="1.0" encoding="{encoding}"?><pms><pm><idelem>7</idelem><descripcion>{name}</descripcion></pm></pms>'
+
+    files = {"good.xml": document("utf-8", "año").encode(), "gb.xml": document("gb2312", "中文").encode("gb2312"), "jis.xml": document("Shift_JIS", "日本").encode("shift_jis"),
+             "none.xml": document("x-unknown", "a").encode(), "wrong.xml": document("gb2312", "a").encode() + b"\xff", "cut.xml": b"<pms><pm>", "empty.xml": b""}
+    parsed = rt.type_readings(rt.parse_snapshot_files(listing(spark, files)), placeholders=True).collect()
+    assert {r["snapshot_path"]: (r["parsed"], r["descripcion"]) for r in parsed} == {
+        "good.xml": (True, "año"), "gb.xml": (True, "中文"), "jis.xml": (True, "日本"), **dict.fromkeys(["none.xml", "wrong.xml", "cut.xml", "empty.xml"], (False, ""))}
