@@ -86,10 +86,10 @@ def page_resources(spark: SparkSession, catalog: DataFrame, links: DataFrame,
     """CSV/ZIP links on catalogue pages of allowed hosts: first sighting wins, at most
     ``max_per_page`` new URLs per page, pages taken in catalogue order.
 
-    ``links`` is the page-link table with its ``href_empty`` flag. The cap is applied
-    exactly: a URL cut from one page can still be taken from a later one. Each round
-    settles every page up to the first one that overflows; rounds are needed only when a
-    page exceeds the cap.
+    ``links`` is the page-link table with its ``href_empty`` flag. The cap is exact: a URL cut from
+    one page can still be taken from a later one. In each round every URL goes to the first page
+    that has not turned it away, and every page keeps its first ones. What a page turns away it
+    would never take later, so all pages are settled side by side.
     """
     pages = (catalog.where(allowed_host("url", host_suffix))
              .select(F.col("url").alias("src"), F.struct("line_no", "pos").alias("page_order")))
@@ -106,14 +106,10 @@ def page_resources(spark: SparkSession, catalog: DataFrame, links: DataFrame,
                  .select("url", "t.*"))
         w = Window.partitionBy("page_order").orderBy("pos")
         numbered = taken.withColumn("n_new", F.row_number().over(w))
-        first_over = (numbered.where(F.col("n_new") > max_per_page)
-                      .agg(F.min("page_order").alias("__p")).where(F.col("__p").isNotNull()))
-        if first_over.isEmpty():
+        cut = numbered.where(F.col("n_new") > max_per_page).select("page_order", "url").checkpoint()
+        if cut.isEmpty():
             break
-        cut = (numbered.join(first_over, F.col("page_order") == F.col("__p"))
-               .where(F.col("n_new") > max_per_page).select("page_order", "url"))
         excluded = cut if excluded is None else excluded.unionByName(cut)
-        excluded = excluded.checkpoint()
     return taken.select("url", resource_format("url").alias("format"), "title",
                         F.lit("catalog_page").alias("source"), "src", "pos")
 
@@ -149,7 +145,8 @@ def crawl_reachable(spark: SparkSession, pages: DataFrame, links: DataFrame, sta
 
     A level's URLs are visited in queue order: by the visit number of the page that first
     queued them, then link position. Failed or unstored URLs use a visit but add no links.
-    Each level is checkpointed once; the visited set is the union of the levels so far.
+    Each level is checkpointed once, and levels are put together now and then. From each
+    partition at most ``max_pages`` URLs of a start go to the task that numbers them.
     """
     checkpoint_root(spark)
     starts = starts if starts is not None else home_pages(pages)
@@ -167,18 +164,28 @@ def crawl_reachable(spark: SparkSession, pages: DataFrame, links: DataFrame, sta
                .where(F.col("dst_host") == F.col("start_host"))
                .join(visited, ["start_url", "url"], "left_anti")
                .groupBy("start_url", "start_host", "url").agg(F.min(F.struct("pv", "pos")).alias("q")))
-        w = Window.partitionBy("start_url").orderBy("q")
-        nxt = (nxt.join(used, "start_url")
-               .withColumn("visit_no", (F.col("used") + F.row_number().over(w)).cast("int"))
+        nxt = (first_queued(nxt, max_pages).join(used, "start_url")
+               .withColumn("visit_no", (F.col("used") + F.col("n")).cast("int"))
                .where(F.col("visit_no") <= max_pages)
                .select("start_url", "start_host", "url", F.lit(depth).alias("depth"), "visit_no")).checkpoint()
         if nxt.isEmpty():
             break
-        levels.append(nxt)
+        levels = _compacted([*levels, nxt])
         frontier = nxt
     return _union(levels).select("start_url", "url", F.col("depth").cast("int"), F.col("visit_no").cast("int"))
 
 
+def first_queued(found: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` URLs of each start in the order of ``q``, numbered by ``n``."""
+    place = F.row_number().over(Window.partitionBy("start_url").orderBy("q"))
+    return found.withColumn("n", place).where(F.col("n") <= most)
+
+
+def _compacted(levels: list[DataFrame], most: int = 8) -> list[DataFrame]:
+    """The levels, put together into one when there are more than ``most``, so that deep crawls don't read ever more parts."""
+    return levels if len(levels) <= most else [_union(levels).coalesce(levels[0].sparkSession.sparkContext.defaultParallelism).checkpoint()]
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -206,7 +213,7 @@ def link_depth(spark: SparkSession, pages: DataFrame, links: DataFrame,
                .withColumn("depth", F.lit(depth))).checkpoint()
         if nxt.isEmpty():
             break
-        levels.append(nxt)
+        levels = _compacted([*levels, nxt])
         frontier = nxt
     return _union(levels).select("start_url", "url", F.col("depth").cast("int"))
 

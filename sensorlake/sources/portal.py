@@ -2,8 +2,8 @@
 
 A page is fetched one or more times; only its latest fetch counts. Links are pulled out of
 qualifying pages (status below 400, an HTML content type, a body) on the executors with
-the standard library's ``html.parser`` inside ``mapInArrow``: one pass per page, no
-shuffle, no driver involvement. Resolution of relative references follows RFC 3986 via
+the standard library's ``html.parser`` inside ``mapInArrow``: one pass per page. Only the
+links are shuffled to find those of latest fetches, never the pages. Resolution of relative references follows RFC 3986 via
 ``urllib.parse.urljoin``; fragments are kept.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 LINK_SCHEMA = T.StructType([
     T.StructField("src", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
     T.StructField("pos", T.IntegerType()),
     T.StructField("url", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -80,13 +81,14 @@ def extract_links(src: str, html: str) -> list[tuple[int, str, str, bool]]:
 
 
 def _links_batches(batches):
-    arrow_schema = pa.schema([("src", pa.string()), ("pos", pa.int32()), ("url", pa.string()),
+    arrow_schema = pa.schema([("src", pa.string()), ("fetched_at", pa.timestamp("us", tz="UTC")), ("pos", pa.int32()), ("url", pa.string()),
                               ("title", pa.string()), ("href_empty", pa.bool_())])
     for batch in batches:
-        out = {"src": [], "pos": [], "url": [], "title": [], "href_empty": []}
-        for src, html in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
+        out = {"src": [], "fetched_at": [], "pos": [], "url": [], "title": [], "href_empty": []}
+        for src, fetched_at, html in zip(*(batch.column(c).to_pylist() for c in ("url", "fetched_at", "html"))):
             for pos, url, title, empty in extract_links(src, html or ""):
                 out["src"].append(src)
+                out["fetched_at"].append(fetched_at)
                 out["pos"].append(pos)
                 out["url"].append(url)
                 out["title"].append(title)
@@ -94,21 +96,11 @@ def _links_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """One row per page url: its latest fetch (copies with equal time count once)."""
-    latest = pages.groupBy("url").agg(
-        F.max_by(F.struct("http_status", "content_type", "html", "fetched_at"), "fetched_at").alias("f"))
-    return latest.select("url", "f.*")
-
-
-def qualifying_pages(pages: DataFrame) -> DataFrame:
-    """Latest fetches that succeeded and hold HTML."""
-    latest = latest_fetches(pages)
-    return latest.where((F.col("http_status") < 400) & F.col("content_type").contains("text/html")
-                        & F.col("html").isNotNull())
-
-
 def page_links(pages: DataFrame, keep_empty_flag: bool = False) -> DataFrame:
-    """Every <a href> of the qualifying pages: ``src, pos, url, title``."""
-    links = qualifying_pages(pages).select("url", "html").mapInArrow(_links_batches, LINK_SCHEMA)
+    """Every <a href> of the pages whose latest fetch succeeded and holds HTML: ``src, pos, url, title``."""
+    fetches = pages.where((F.col("http_status") < 400) & F.col("content_type").contains("text/html") & F.col("html").isNotNull())
+    found = fetches.select("url", F.col("fetched_at").cast("timestamp"), "html").mapInArrow(_links_batches, LINK_SCHEMA)
+    latest = pages.groupBy(F.col("url").alias("src")).agg(F.max("fetched_at").cast("timestamp").alias("fetched_at"))
+    # Fetches of a page at one time are copies, whose links count once.
+    links = found.join(latest, ["src", "fetched_at"], "left_semi").dropDuplicates(["src", "fetched_at", "pos"]).drop("fetched_at")
     return links if keep_empty_flag else links.drop("href_empty")

@@ -8,8 +8,10 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.operators import discovery as D
 from sensorlake.operators import history as H
 from sensorlake.plans import history as hi
+from sensorlake.plans import portal as po
 from sensorlake.plans import realtime as rt
 from sensorlake.sources.history import with_load_columns
 
@@ -62,3 +64,15 @@ ANALYTICS = [rt.minute_area_level_summary_job, rt.recent_area_summary_job, rt.to
 def test_no_row_at_a_time_python(spark, folder, job):
     text = plan_text(job(spark, folder))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_crawl_levels_are_cut_before_the_shuffle(spark):
+    found = spark.range(10_000).selectExpr("id % 3 start_url", "id q")
+    text = plan_text(D.first_queued(found, D.MAX_CRAWL_PAGES))
+    assert text.index("WindowGroupLimit") < text.index("Exchange")
+
+
+def test_pages_are_not_shuffled(spark, folder):
+    text = plan_text(po.page_links_job(spark, folder))
+    before = [part for part in text.split("\n\n") if "Exchange" in part.split("\n")[0]]
+    assert before and not any("html" in part for part in before)

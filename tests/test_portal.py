@@ -4,12 +4,14 @@ random graphs against a FIFO queue walk."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sensorlake.operators import discovery as D
 from sensorlake.plans import portal as po
@@ -100,6 +102,22 @@ def test_page_resources_cap_is_exact(spark):
     assert got == _sequential_page_resources(["http://h/p1", "http://h/p2"], by_page, 2)
 
 
+def test_many_overflowing_pages_are_settled_together(spark, monkeypatch):
+    # Each of 40 pages links to 12 of 200 files, with room for 3.
+    rng = random.Random(2)
+    rows = [_page(f"http://h/p{i:02}", [(f"/f{n}.csv", f"{i}-{n}") for n in rng.sample(range(200), 12)]) for i in range(40)]
+    links = page_links(spark.createDataFrame(rows, PAGE_SCHEMA), keep_empty_flag=True)
+    catalog = spark.createDataFrame([(r[0], "UNKNOWN", "catalog", i, 1) for i, r in enumerate(rows)], "url string, format string, source string, line_no bigint, pos int")
+    rounds, is_empty = [], DataFrame.isEmpty
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda df: rounds.append(1) or is_empty(df))
+    got = {r["url"]: (r["src"], r["pos"], r["title"]) for r in D.page_resources(spark, catalog, links, host_suffix="h", max_per_page=3).collect()}
+    by_page = {}
+    for r in sorted(links.collect(), key=lambda r: r["pos"]):
+        by_page.setdefault(r["src"], []).append((r["src"], r["pos"], r["url"], r["title"]))
+    assert got == _sequential_page_resources([r[0] for r in rows], by_page, 3)
+    assert len(rounds) < 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_page_links_and_crawl_match_plain_walk(spark, data_root, folder):
     path = f"{data_root}/{folder}"
