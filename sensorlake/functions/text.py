@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Leading or trailing spaces, tabs, carriage returns and newlines (``trim`` strips spaces only).
 _EDGE_WS = r"^[\s]+|[\s]+$"
 # A plain signed decimal: digits with an optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer key, optionally written with a zero fraction such as ``3409.0``.
 KEY_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 

@@ -15,6 +15,7 @@ import io
 import re
 import sys
 import zipfile
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,6 +57,12 @@ ROWS_SCHEMA = T.StructType([
 ])
 
 
+def arrow_uri(path: str) -> str:
+    """A Hadoop path as Arrow expects it: with a scheme, percent-encoded, ``s3a`` as ``s3``."""
+    uri = path if "://" in path else "file://" + path.removeprefix("file:")
+    return quote(re.sub("^s3a://", "s3://", uri), safe=":/")
+
+
 # --- ZIP archives ------------------------------------------------------------------------
 
 def zip_members(content: bytes, first_only: bool = False):
@@ -138,6 +145,7 @@ def _decode(data: bytes, encoding: str, strict: bool = False) -> str:
     return data.decode(encoding, errors="strict" if strict else "as-latin-1")
 
 
+_LONE_RETURN = re.compile(r"\r(?!\n)")
 # A quoted field: quotes at its start, after a line break or a possible delimiter; quotes inside are doubled.
 _QUOTED_FIELD = re.compile(r'(?:^|(?<=[,;\t|\n]))"(?:[^"]|"")*"')
 
@@ -177,9 +185,15 @@ def _is_blank(record: list[str]) -> bool:
 
 
 def split_records(text: str, sep: str):
-    """CSV records of decoded text: CRLF or LF line ends, quoted fields may span lines."""
+    """CSV records of decoded text: CRLF or LF line ends, quoted fields may span lines, other carriage returns are text."""
     csv.field_size_limit(sys.maxsize)
-    return csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar=QUOTE, doublequote=True, strict=False)
+    mark = None
+    if _LONE_RETURN.search(text):
+        # The csv module would end the line there, so a character that the text lacks stands in for it.
+        mark = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+        text = _LONE_RETURN.sub(mark, text)
+    records = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar=QUOTE, doublequote=True, strict=False)
+    return records if mark is None else ([v.replace(mark, "\r") for v in record] for record in records)
 
 
 def iter_table_text(content: bytes, encoding: str, sep: str, strict: bool = False):
@@ -386,7 +400,7 @@ def read_csv_inferred(spark, path: str, sep: str | None = None, null_value: str
         if sample is None:
             raise ValueError(f"{path}: no such file")
         head = bytes(sample["s"])
-        encoding = detect_encoding(head)
+        encoding = detect_encoding(head, sample["length"] > SAMPLE_BYTES)
         sep = detect_delimiter(head.decode(encoding, errors="ignore"), sample["length"] > SAMPLE_BYTES)
     charset = {"utf-8-sig": "UTF-8", "utf-16": "UTF-16", "latin-1": "ISO-8859-1"}.get(encoding, "UTF-8")
     return (spark.read.option("header", True).option("inferSchema", True).option("samplingRatio", 1.0)
