@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import history as H
 from sensorlake.plans.sinks import export_csv, export_parquet
 from sensorlake.plans.tables import new_version_path, point_partitions_at, point_table_at
+from sensorlake.session import checkpoint_root
 from sensorlake.sources.files import explode_zips
 from sensorlake.sources.history import month_file_name, read_month_zips, with_load_columns
 from sensorlake.sources.tables import read_table
@@ -143,20 +144,25 @@ def history_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return H.load_summary(loaded_history(spark, folder))
 
 
-def export_history_summary(spark: SparkSession, history: DataFrame, out_dir: str | None = None) -> dict:
-    """Write the per-(fecha, sensor) means as Parquet and headed CSV; fail on empty output."""
-    summary = H.export_summary(history)
+def ordered_summary(spark: SparkSession, history: DataFrame) -> DataFrame:
+    """The per-(fecha, sensor) means, newest first, sorted once for all who write or read them."""
+    checkpoint_root(spark)
+    return H.export_summary(history).checkpoint()
+
+
+def export_history_summary(spark: SparkSession, summary: DataFrame, out_dir: str | None = None) -> dict:
+    """Write ``summary`` in its order as Parquet and headed CSV; fail on empty output."""
     base = out_dir or new_version_path(spark, EXPORT_NAME)
-    parquet_path, csv_path = f"{base}/{EXPORT_NAME}.parquet", f"{base}/{EXPORT_NAME}.csv"
-    export_parquet(spark, summary, parquet_path)
-    written = spark.read.parquet(parquet_path).orderBy(F.desc_nulls_last("fecha"), F.asc_nulls_last("id"))
-    export_csv(spark, written, csv_path, null_value="NA")
-    return {"parquet": parquet_path, "csv": csv_path}
+    paths = {kind: f"{base}/{EXPORT_NAME}.{kind}" for kind in ("parquet", "csv")}
+    export_parquet(spark, summary, paths["parquet"])
+    export_csv(spark, summary, paths["csv"], null_value="NA")
+    return paths
 
 
 def history_export_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    paths = export_history_summary(spark, _history(spark, folder))
-    return spark.read.parquet(paths["parquet"]).orderBy(F.desc_nulls_last("fecha"), F.asc_nulls_last("id"))
+    summary = ordered_summary(spark, _history(spark, folder))
+    export_history_summary(spark, summary)
+    return summary
 
 
 def history_daily_sensor_summary_job(spark: SparkSession, folder: str) -> DataFrame:

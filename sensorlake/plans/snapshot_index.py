@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.conversion import saved
 from sensorlake.session import lake_root
+from sensorlake.sources.files import arrow_uri
 from sensorlake.sources.snapshots import snapshot_facts, snapshot_readings
 
 INDEX_NAME = "indice_snapshots"
@@ -25,12 +26,11 @@ SCHEMA = "origin string, path string, modificationTime timestamp, length long, r
 
 def _stored(spark: SparkSession, origin: str) -> DataFrame | None:
     """Entries kept for the files of ``origin``, once each."""
-    try:
-        kept = spark.read.schema(SCHEMA).parquet(f"{lake_root(spark)}/{INDEX_NAME}/*")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folder = f"{lake_root(spark)}/{INDEX_NAME}"
+    fs, path = pafs.FileSystem.from_uri(arrow_uri(folder))
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
         return None
+    kept = spark.read.schema(SCHEMA).parquet(f"{folder}/*")
     return kept.where(F.col("origin") == origin).drop("origin").distinct()
 
 

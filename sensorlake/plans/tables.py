@@ -1,12 +1,14 @@
 """Named tables kept as Parquet folders under the session's warehouse.
 
-Replacing a table writes a complete new version to a fresh folder first and only then
-points the catalog entry at it, so a failed or rejected write leaves the previous table
-readable and queries already running keep reading the version they started on.
+The name that readers use is a view over the table's current version. Replacing a table writes a
+complete new version to a fresh folder first and then switches the view in one step. So readers
+always find the table, a failed or rejected write leaves the previous version in place, and queries
+already running keep reading the version they started on.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import time
 import uuid
@@ -37,25 +39,38 @@ def check_written(spark: SparkSession, path: str) -> int:
     return n
 
 
-def point_table_at(spark: SparkSession, name: str, path: str) -> None:
-    """Make catalog table ``name`` an external Parquet table over ``path``.
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The catalog table that view ``name`` shows, or None if there is no such view."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "VIEW":
+        return None
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'version'").first()
+    return found["value"] if found else None
 
-    A table that keeps its columns and has no partitions moves in one step, so readers always
-    find it. Others are dropped and created again; their files stay.
-    """
+
+def publish_version(spark: SparkSession, name: str, version: str) -> None:
+    """Let ``name`` show catalog table ``version`` from now on."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # from before tables had versions; its files stay
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('version' = '{version}') AS SELECT * FROM {version}")
+
+
+def new_version_name(name: str) -> str:
+    """A name for the next version of ``name``; later ones sort after earlier ones."""
+    return f"{name}__{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
+
+
+def point_table_at(spark: SparkSession, name: str, path: str) -> None:
+    """Make the Parquet files under ``path`` the current version of table ``name``."""
     with _SWITCHING:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-        partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-        if table_location(spark, name).removeprefix("file:") != path.removeprefix("file:"):
-            if partitioned or spark.table(name).schema != spark.read.parquet(path).schema:
-                spark.sql(f"DROP TABLE {name}")
-                spark.catalog.createTable(name, path=path, source="parquet")
-                partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-            else:
-                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        if partitioned:
-            spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
+        version = new_version_name(name)
+        spark.catalog.createTable(version, path=path, source="parquet")
+        if any(c.isPartition for c in spark.catalog.listColumns(version)):
+            spark.catalog.recoverPartitions(version)
+        publish_version(spark, name, version)
+
+
+def _literal(value) -> str:
+    return f"DATE'{value}'" if isinstance(value, dt.date) else repr(value)
 
 
 def point_partitions_at(spark: SparkSession, name: str, written: DataFrame, path: str, columns: list[str]) -> None:
@@ -67,14 +82,32 @@ def point_partitions_at(spark: SparkSession, name: str, written: DataFrame, path
     if not found:
         return
     with _SWITCHING:
-        if table_location(spark, name) is None:
+        version = current_version(spark, name)
+        if version is None:
             point_table_at(spark, name, path)
+            return
         for row in found:
-            spec = ", ".join(f"{c} = {row[c]!r}" for c in columns)
+            spec = ", ".join(f"{c} = {_literal(row[c])}" for c in columns)
             folder = "/".join(f"{c}={row[c]}" for c in columns)
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
-            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{path}/{folder}'")
-        spark.catalog.refreshTable(name)
+            spark.sql(f"ALTER TABLE {version} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}/{folder}'")
+            spark.sql(f"ALTER TABLE {version} PARTITION ({spec}) SET LOCATION '{path}/{folder}'")
+        spark.catalog.refreshTable(version)
+
+
+def retire_versions(spark: SparkSession, name: str, keep: int = 2) -> list[str]:
+    """Forget all but the ``keep`` newest versions of table ``name`` and return their folders.
+
+    Nothing is deleted. Partitions of a kept version may still lie in an old folder; such folders aren't returned.
+    """
+    with _SWITCHING:
+        versions = sorted(t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}__") and not t.isTemporary)
+        current = current_version(spark, name)
+        old = [v for v in versions[:len(versions) - keep] if v != current]
+        folders = {_location(spark, v) for v in old}
+        used = {f for v in versions if v not in old for f in spark.table(v).inputFiles()}
+        for version in old:
+            spark.sql(f"DROP TABLE {version}")
+    return sorted(f for f in folders if not any(u.removeprefix("file:").lstrip("/").startswith(f.removeprefix("file:").strip("/") + "/") for u in used))
 
 
 def ordered_by(df: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
@@ -103,10 +136,12 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     return path
 
 
+def _location(spark: SparkSession, version: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {version}").where("col_name = 'Location'").first()["data_type"]
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
-    """Folder behind catalog table ``name``, or None when the table does not exist."""
+    """Folder behind the current version of table ``name``, or None when the table does not exist."""
     with _SWITCHING:
-        if not spark.catalog.tableExists(name):
-            return None
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+        version = current_version(spark, name)
+        return _location(spark, version) if version else None

@@ -1,7 +1,7 @@
 """Landed CSV and ZIP files converted to Parquet as they arrive.
 
 Each micro-batch converts its files exactly as the batch converter does and writes the
-outcome rows into its own ``batch_id`` partition of the outcome table, so a replayed batch
+outcome rows as its own part of the outcome table, so a replayed batch
 replaces its rows instead of adding them. Datasets of a batch go to their own folder.
 """
 
@@ -15,7 +15,8 @@ from sensorlake.operators.conversion import convert_sources
 from sensorlake.session import lake_root
 from sensorlake.sources.files import csv_sources
 from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA
-from sensorlake.streaming.snapshots import _start, append_batch
+from sensorlake.streaming.batches import PART, append_batch
+from sensorlake.streaming.snapshots import _start
 
 CONVERSION_TABLE = "conversiones_csv"
 
@@ -26,13 +27,13 @@ def conversion_stream(spark: SparkSession, files: DataFrame, checkpoint: str, ou
     def handle(batch: DataFrame, batch_id: int) -> None:
         wanted = batch.where(F.lower("path").endswith(".csv") | F.lower("path").endswith(".zip"))
         outcomes = convert_sources(spark, csv_sources(wanted), f"{out_dir}/batch={batch_id}").drop("dataset_path")
-        append_batch(spark, outcomes, table, batch_id)
+        append_batch(spark, outcomes, table, batch_id, checkpoint)
 
     return _start(files, handle, checkpoint, "file_conversion")
 
 
 def conversion_outcomes(spark: SparkSession, table: str = CONVERSION_TABLE) -> DataFrame:
-    return spark.table(table).drop("batch_id")
+    return spark.table(table).drop(*PART)
 
 
 def landed_data_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

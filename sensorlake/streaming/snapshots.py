@@ -4,10 +4,10 @@ Each job reads landed files as a stream (``spark.readStream.format("binaryFile")
 modification-time order, progress kept in the checkpoint so that a restarted query never
 handles a file twice or skips one) and writes through ``foreachBatch``. Every sink is
 idempotent for a replayed micro-batch: tables are replaced by winners of a total order, and
-per-batch outputs overwrite their own ``batch_id`` partition.
+per-batch outputs replace their own part of the table.
 
 Running summaries store each batch's sums and counts and add them up on read. So they keep no
-state, never rewrite earlier batches and count readings however late their file lands.
+state and count readings however late their file lands.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from sensorlake.operators import sensors
 from sensorlake.plans import realtime as rt
 from sensorlake.plans.merge import merge_table
 from sensorlake.plans.tables import ordered_by, replace_table
-from sensorlake.session import lake_root
 from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA, snapshot_facts, snapshot_readings
+from sensorlake.streaming.batches import PART, append_batch
 
 log = logging.getLogger(__name__)
 
@@ -105,26 +105,20 @@ def refresh_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
 
 # --- validation --------------------------------------------------------------------------
 
-def append_batch(spark: SparkSession, rows: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's rows as partition ``batch_id`` of ``table``; a replayed batch replaces its own."""
-    path = f"{lake_root(spark)}/{table}"
-    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, batch_id BIGINT) USING parquet "
-              f"PARTITIONED BY (batch_id) LOCATION '{path}'")
-    spark.catalog.recoverPartitions(table)
-
-
 def validation_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
                       table: str = VALIDATION_TABLE) -> StreamingQuery:
     """Append the four rule rows of every landing snapshot to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, rt.snapshot_validation_report(batch), table, batch_id)
+        append_batch(spark, rt.snapshot_validation_report(batch), table, batch_id, checkpoint)
 
     return _start(files, handle, checkpoint, "snapshot_validation")
 
 
+def validation_results(spark: SparkSession, table: str = VALIDATION_TABLE) -> DataFrame:
+    """The rule rows of every snapshot so far."""
+    return spark.table(table).drop(*PART)
+
+
 # --- current state -----------------------------------------------------------------------
 
 def latest_state_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
@@ -141,10 +135,14 @@ def latest_state_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
 # --- running summaries -------------------------------------------------------------------
 
 def _summary_stream(spark: SparkSession, files: DataFrame, checkpoint: str, table: str, name: str,
-                    summarise: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-    """Append a summary of each micro-batch's readings to ``table``."""
+                    summarise: Callable[[DataFrame], DataFrame], keys: list[str]) -> StreamingQuery:
+    """Append a summary of each micro-batch's readings to ``table``, which is added up per ``keys`` when batches merge."""
+    def merge(rows: DataFrame) -> DataFrame:
+        totals = [(F.max if c == "mx" else F.sum)(c).alias(c) for c in rows.columns if c not in keys]
+        return rows.groupBy(*keys).agg(*totals).select(*rows.columns)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, summarise(snapshot_readings(batch)), table, batch_id)
+        append_batch(spark, summarise(snapshot_readings(batch)), table, batch_id, checkpoint, merge)
 
     return _start(files, handle, checkpoint, name)
 
@@ -158,7 +156,7 @@ def minute_summary_stream(spark: SparkSession, files: DataFrame, checkpoint: str
                 .agg(F.sum("intensidad").alias("s_i"), F.count("intensidad").alias("n_i"),
                      F.sum("ocupacion").alias("s_o"), F.count("ocupacion").alias("n_o")))
 
-    return _summary_stream(spark, files, checkpoint, table, "minute_summary", sums)
+    return _summary_stream(spark, files, checkpoint, table, "minute_summary", sums, ["minuto", "subarea", "nivelServicio"])
 
 
 def minute_summary_table(spark: SparkSession, table: str = MINUTE_SUMMARY_TABLE) -> DataFrame:
@@ -177,7 +175,7 @@ def sliding_sensor_stream(spark: SparkSession, files: DataFrame, checkpoint: str
                 .groupBy(slot.alias("slot"), "idelem")
                 .agg(F.sum("intensidad").alias("s_i"), F.count("intensidad").alias("n_i")))
 
-    return _summary_stream(spark, files, checkpoint, table, "sliding_top_sensors", sums)
+    return _summary_stream(spark, files, checkpoint, table, "sliding_top_sensors", sums, ["slot", "idelem"])
 
 
 def sliding_top_sensors(spark: SparkSession, table: str = SLIDING_TABLE, n: int = 15, window_minutes: int = 60,
@@ -201,7 +199,7 @@ def congestion_stream(spark: SparkSession, files: DataFrame, checkpoint: str, ta
                       min_level: float = 2) -> StreamingQuery:
     """Per batch, its congested readings counted per sensor and instant."""
     return _summary_stream(spark, files, checkpoint, table, "congestion_episodes",
-                           lambda readings: sensors.congested_points(readings, min_level))
+                           lambda readings: sensors.congested_points(readings, min_level), ["idelem", "fecha_hora"])
 
 
 def congestion_episodes_table(spark: SparkSession, table: str = CONGESTED_TABLE, gap_minutes: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import history as hi
 from sensorlake.plans.tables import table_location
+from tests.test_plans import plan_text
 from sensorlake.plans import expected_sql
 from tests import oracle
 
@@ -30,7 +31,13 @@ def test_job_matches_sql(spark, data_root, folder, name):
 
 def test_export_is_ordered_and_written(spark, data_root, tmp_path):
     history = spark.read.parquet(f"{data_root}/odd/traffic_history.parquet")
-    paths = hi.export_history_summary(spark, history, str(tmp_path / "out"))
+    summary = hi.ordered_summary(spark, history)
+    assert plan_text(summary).count("Exchange") == 0
+    paths = hi.export_history_summary(spark, summary, str(tmp_path / "out"))
+    in_order = [str(r["id"]) for r in summary.collect()]
+    for kind in ("parquet", "csv"):
+        files = sorted((tmp_path / "out" / f"resumen_diario.{kind}").glob("part-*"))
+        assert [str(r["id"]) for file in files for r in spark.read.option("header", True).format(kind).load(str(file)).collect()] == in_order
     csv = spark.read.option("header", True).csv(paths["csv"])
     assert csv.count() == spark.read.parquet(paths["parquet"]).count() > 0
     assert csv.where(F.col("intensidad_media") == "NA").count() == \
