@@ -167,9 +167,9 @@ def audit_sources(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = stored(count_chunks(docs, least), "chunks")
-    # One shuffle by chunk serves the totals, the list of distinct chunks and their join. A task's share of the list is small.
+    chunks = stored(counts.select("chunk").distinct().select("chunk", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)).alias("terms")), "terms-of-chunks")
+    # Rows are few per chunk, as tasks add up first. So one shuffle by chunk serves the totals and the join, and a task's share of the chunks is small.
     totals = counts.drop("rows").repartition("chunk").groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    chunks = totals.select("chunk").distinct().select("chunk", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)).alias("terms"))
     terms = stored(totals.join(chunks.hint("shuffle_hash"), "chunk").select("lang", "source", "n", "docs", F.explode("terms").alias("term")).groupBy("lang", "source", "term").agg(
         F.sum("n").alias("n"), F.max("docs").alias("docs_least"), F.sum("docs").alias("docs_most")), "terms")
     kept = stored(terms.select("lang", "source", "term", "n").join(frequent_terms(counts, chunks, terms, least), ["lang", "term"]), "kept")
