@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions.urls import (
     file_name_for_url, parquet_name_for, resource_format, url_folder, url_host, url_path,
 )
-from sensorlake.operators.joins import dimension_join
 from sensorlake.session import checkpoint_root
 
 # An http(s) URL in free text: up to white space, a quote or an angle bracket.
@@ -321,8 +320,7 @@ def refresh_plan(resources: DataFrame, latest: DataFrame, files: DataFrame, over
     with_status = named.join(status, F.col("url") == F.col("__u"), "left") \
         .withColumn("http_status", F.coalesce(F.col("__s"), F.lit(0)))
     landed = files.select(F.col("path").alias("__p")).distinct()
-    planned = dimension_join(with_status, landed.withColumn("__e", F.lit(True)),
-                             F.col("local_path") == F.col("__p"))
+    planned = with_status.join(landed.withColumn("__e", F.lit(True)), F.col("local_path") == F.col("__p"), "left")
     exists = F.coalesce(F.col("__e"), F.lit(False))
     http_error = F.col("http_status") >= 400
     if skip_download:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators import quality
-from sensorlake.operators.joins import dimension_join
 
 SLOTS_PER_DAY = 96
 HOUR_MICROS = 3_600_000_000
@@ -124,7 +123,7 @@ def district_hourly_flow(loaded: DataFrame, points: DataFrame) -> DataFrame:
         "id", F.date_trunc("hour", F.col("ts").cast("timestamp")).cast("timestamp_ntz").alias("hour")).agg(
         F.count("*").alias("c"), F.sum("intensidad").alias("s"), F.count("intensidad").alias("k"))
     dim = points.select(F.col("id").alias("__pid"), "distrito")
-    joined = dimension_join(per_hour, dim, F.col("id") == F.col("__pid"))
+    joined = per_hour.join(dim, F.col("id") == F.col("__pid"), "left")
     return (joined.groupBy("distrito", "hour").agg(F.sum("c").alias("n_rows"), F.sum("s").alias("__s"),
                                                    F.sum("k").alias("__k"))
             .select("distrito", "hour", "n_rows", _mean("__s", "__k").alias("intensidad_media")))
@@ -135,7 +134,7 @@ def top_sensors_per_district(history: DataFrame, points: DataFrame, n: int = 3)
     means = (history.groupBy("id").agg(F.avg("intensidad").alias("intensidad_media"))
              .where(F.col("intensidad_media").isNotNull()))
     districts = points.select(F.col("id").alias("__pid"), "distrito").distinct()
-    joined = dimension_join(means, districts, F.col("id") == F.col("__pid"))
+    joined = means.join(districts, F.col("id") == F.col("__pid"), "left")
     w = Window.partitionBy("distrito").orderBy(F.desc("intensidad_media"), F.asc("id"))
     ranked = joined.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select("distrito", "rank", "id", "intensidad_media")
@@ -150,3 +149,26 @@ def error_rate(loaded: DataFrame) -> DataFrame:
     return (loaded.groupBy("id", "year", "month")
             .agg(F.count("*").alias("n_rows"), F.count_if(faulty).alias("n_faulty"))
             .withColumn("faulty_share", F.col("n_faulty") / F.col("n_rows")))
+
+
+def regular_series(loaded: DataFrame, max_gap_hours: int = 2) -> DataFrame:
+    """Each sensor's flow in every quarter-hour from its first to its last measured one.
+
+    A quarter-hour's measured flow is the mean over its rows. Gaps between measured quarter-hours
+    at most ``max_gap_hours`` apart are filled along a straight line; longer ones stay NULL. Rows
+    are brought down to quarter-hours before they are put in order, so a sensor with very many
+    rows has no more to order than others.
+    """
+    step = F.expr("INTERVAL 15 MINUTES")
+    measured = (_timed(loaded).where((F.col("intensidad") >= 0) & ~F.isnan("intensidad"))
+                .groupBy("id", F.window("ts", "15 minutes").start.alias("start")).agg(F.avg("intensidad").alias("flow")))
+    order = Window.partitionBy("id").orderBy("start")
+    gaps = measured.select("id", "start", "flow", F.lead("start").over(order).alias("until"), F.lead("flow").over(order).alias("next_flow"))
+    last = F.coalesce(F.col("until") - step, F.col("start"))
+    slots = gaps.select("*", F.posexplode(F.sequence("start", last, step)).alias("n", "slot"))
+    steps = F.timestamp_diff("MINUTE", F.col("start"), F.col("until")) / 15
+    between = F.col("flow") + (F.col("next_flow") - F.col("flow")) * F.col("n") / steps
+    filled = F.greatest(F.least("flow", "next_flow"), F.least(F.greatest("flow", "next_flow"), between))
+    short = steps <= 4 * max_gap_hours
+    return slots.select("id", "slot", F.when(F.col("n") == 0, F.col("flow")).when(short, filled).alias("intensidad"),
+                        F.when(F.col("n") == 0, "measured").when(short, "filled").otherwise("missing").alias("origin"))

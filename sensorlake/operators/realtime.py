@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import minute_bucket
-from sensorlake.operators.joins import dimension_join
 
 
 def _as_of_column(df: DataFrame, time_col: str, as_of) -> Column:
@@ -55,7 +54,7 @@ def enrich(readings: DataFrame, points: DataFrame, key: str = "idelem") -> DataF
         F.col("id").alias("__pid"),
         F.col("descripcion").alias("desc_punto"), "cod_cent", "distrito", "barrio",
     )
-    return dimension_join(readings, dim, F.col(key) == F.col("__pid")).drop("__pid")
+    return readings.join(dim, F.col(key) == F.col("__pid"), "left").drop("__pid")
 
 
 def minute_summary(readings: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def recent_enriched(readings: DataFrame, points: DataFrame, lookback_minutes: in
     kept = recent(readings, "fecha_hora", lookback_minutes, as_of).select(
         "fecha_hora", "idelem", "intensidad", "ocupacion", "nivelServicio", "snapshot_path", "pm_pos")
     dim = points.select(F.col("id").alias("__pid"), "descripcion", "distrito", "barrio")
-    joined = dimension_join(kept, dim, F.col("idelem") == F.col("__pid"))
+    joined = kept.join(dim, F.col("idelem") == F.col("__pid"), "left")
     return (joined.select("fecha_hora", "idelem", "descripcion", "distrito", "barrio", "intensidad",
                           "ocupacion", "nivelServicio", "snapshot_path", "pm_pos")
             .orderBy(F.desc("fecha_hora"), F.asc_nulls_last("idelem"), F.asc_nulls_last("snapshot_path"),

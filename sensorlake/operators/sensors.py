@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.joins import dimension_join
 
 LATEST_STATE_COLUMNS = ("idelem", "fecha_hora", "snapshot_path", "pm_pos", "intensidad", "ocupacion",
                         "nivelServicio", "subarea", "descripcion")
@@ -94,8 +93,7 @@ def congestion_episodes(readings: DataFrame, min_level: float = 2, gap_minutes:
 def stale_readings(readings: DataFrame, max_lag_minutes: int = 15) -> DataFrame:
     """Readings older than their snapshot's newest reading by more than ``max_lag_minutes``."""
     per_file = readings.groupBy(F.col("snapshot_path").alias("__p")).agg(F.max("fecha_hora").alias("snapshot_max"))
-    joined = dimension_join(readings.where(F.col("fecha_hora").isNotNull()), per_file,
-                            F.col("snapshot_path") == F.col("__p"), "inner")
+    joined = readings.where(F.col("fecha_hora").isNotNull()).join(per_file, F.col("snapshot_path") == F.col("__p"), "inner")
     lag_micros = F.unix_micros("snapshot_max") - F.unix_micros("fecha_hora")
     cutoff = F.col("snapshot_max") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_lag_minutes))
     return (joined.where(F.col("fecha_hora") < cutoff)
@@ -106,7 +104,7 @@ def stale_readings(readings: DataFrame, max_lag_minutes: int = 15) -> DataFrame:
 def snapshot_coverage(raw: DataFrame, readings: DataFrame, points: DataFrame) -> DataFrame:
     """Per landed file: parsed flag, records, sensors, NULL keys, sensors without a point."""
     point_ids = points.select(F.col("id").alias("__pid")).distinct().withColumn("__known", F.lit(True))
-    flagged = dimension_join(readings, point_ids, F.col("idelem") == F.col("__pid"))
+    flagged = readings.join(point_ids, F.col("idelem") == F.col("__pid"), "left")
     per_file = flagged.groupBy("snapshot_path").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("idelem").alias("n_sensors"),
@@ -146,7 +144,7 @@ def unmatched_sensor_keys(readings: DataFrame, history: DataFrame, points: DataF
               .unionByName(hist.select(F.lit("history").alias("source"), "sensor_id",
                                        F.col("count").alias("n_rows"))))
     point_ids = points.select(F.col("id").alias("__pid")).distinct()
-    return dimension_join(counts, point_ids, F.col("sensor_id") == F.col("__pid"), "left_anti")
+    return counts.join(point_ids, F.col("sensor_id") == F.col("__pid"), "left_anti")
 
 
 def duplicate_point_keys(points: DataFrame) -> DataFrame:

@@ -212,3 +212,8 @@ def top_sensors_per_district_job(spark: SparkSession, folder: str) -> DataFrame:
 def history_error_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and month, the share of history rows the feed flagged as faulty."""
     return H.error_rate(loaded_history(spark, folder))
+
+
+def history_regular_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A gapless quarter-hour series for every sensor, short gaps filled."""
+    return H.regular_series(loaded_history(spark, folder))

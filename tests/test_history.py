@@ -16,7 +16,7 @@ from tests import oracle
 EXACT = ["history_load_all", "history_month_load", "history_load_summary", "history_export_summary", "history_daily_sensor_summary",
          "history_quality_report", "history_duplicate_intervals", "history_coverage_gaps",
          "history_rolling_hour_flow", "history_hour_of_day_profile", "history_month_over_month",
-         "district_hourly_flow", "top_sensors_per_district", "history_error_rate"]
+         "district_hourly_flow", "top_sensors_per_district", "history_error_rate", "history_regular_series"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
