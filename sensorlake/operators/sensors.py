@@ -178,10 +178,13 @@ def district_congestion_share(archive: DataFrame, points: DataFrame, min_level:
     """
     minutes = 60_000_000
     start = F.unix_micros("fecha_hora")
-    following = F.lead("start").over(Window.partitionBy("idelem").orderBy("start"))
+    hold, of_day = max_hold_minutes * minutes, lambda time: F.floor(time / (1440 * minutes))
+    # A sensor's days are put in order one by one. A reading soon after midnight also ends the last level of the day before.
+    following = F.lead("start").over(Window.partitionBy("idelem", "day").orderBy("start"))
     held = (archive.where(F.col("nivelServicio").isNotNull() & F.col("fecha_hora").isNotNull())
             .select("idelem", start.alias("start"), (F.col("nivelServicio") >= min_level).alias("congested"))
-            .withColumn("end", F.least(following, F.col("start") + max_hold_minutes * minutes)))
+            .withColumn("day", F.explode(F.sequence(of_day(F.col("start") - hold), of_day(F.col("start")))))
+            .withColumn("end", F.least(following, F.col("start") + hold)).where(F.col("day") == of_day(F.col("start"))))
     hour = 60 * minutes
     parts = (held.withColumn("h", F.explode(F.sequence(F.floor(F.col("start") / hour), F.floor((F.col("end") - 1) / hour))))
              .withColumn("time", (F.least("end", (F.col("h") + 1) * hour) - F.greatest("start", F.col("h") * hour)) / minutes)

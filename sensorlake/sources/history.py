@@ -28,7 +28,9 @@ def month_of_file(zip_name: str = "zip_name") -> tuple:
 def with_load_columns(history: DataFrame, formats: tuple[str, ...] = HISTORY_TIME_FORMATS) -> DataFrame:
     """History rows with ``ts`` (zone-less) and the file's ``year`` and ``month``."""
     year, month = month_of_file()
-    return history.select(*HISTORY_COLUMNS, parse_history_time("fecha", formats).alias("ts"), year, month)
+    loaded = history.select(*HISTORY_COLUMNS, parse_history_time("fecha", formats).alias("ts"), year, month)
+    # Spark would parse each time again for every filter on it. It doesn't copy what an explode gives.
+    return loaded.withColumn("ts", F.explode(F.array("ts")))
 
 
 def read_month_zips(members: DataFrame) -> DataFrame:

@@ -77,6 +77,14 @@ def test_district_congestion_share(spark):
         (0, 9, 10.0, 10.0), (5, 9, 5.0, 5.0), (5, 10, 12.0, 2.0), (6, 9, 5.0, 5.0), (6, 10, 12.0, 2.0)]
 
 
+def test_congestion_over_midnight(spark):
+    archive = spark.createDataFrame([(1, "2025-08-01 23:57:00", 2.0), (1, "2025-08-02 00:02:00", 0.0), (2, "2025-08-01 23:55:00", 2.0), (2, "2025-08-02 00:20:00", 2.0)],
+                                    "idelem long, t string, nivelServicio double").selectExpr("idelem", "to_timestamp(t) fecha_hora", "nivelServicio")
+    got = rt.sensors.district_congestion_share(archive, spark.createDataFrame([(1, 5), (2, 5)], "id long, distrito int")).collect()
+    assert sorted((r["hour"].isoformat(), r["sensor_minutes"], r["congested_minutes"]) for r in got) == [
+        ("2025-08-01T23:00:00", 8.0, 8.0), ("2025-08-02T00:00:00", 27.0, 17.0)]
+
+
 def test_jobs_started_together_agree(spark, data_root):
     folder = f"{data_root}/sf0.001"
     with ThreadPoolExecutor(4) as pool:
