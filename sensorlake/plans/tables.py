@@ -59,14 +59,20 @@ def new_version_name(name: str) -> str:
     return f"{name}__{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
 
 
-def point_table_at(spark: SparkSession, name: str, path: str) -> None:
-    """Make the Parquet files under ``path`` the current version of table ``name``."""
+def point_table_at(spark: SparkSession, name: str, path: str) -> str:
+    """Make the Parquet files under ``path`` the current version of table ``name``, and return the version's name."""
     with _SWITCHING:
         version = new_version_name(name)
         spark.catalog.createTable(version, path=path, source="parquet")
         if any(c.isPartition for c in spark.catalog.listColumns(version)):
             spark.catalog.recoverPartitions(version)
         publish_version(spark, name, version)
+        return version
+
+
+def move_version(spark: SparkSession, version: str, path: str) -> None:
+    """Let a table version read the files under ``path``, which have its columns and no partitions."""
+    spark.sql(f"ALTER TABLE {version} SET LOCATION '{path}'")
 
 
 def _literal(value) -> str:

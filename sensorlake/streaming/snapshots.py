@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.operators import sensors
+from sensorlake.operators import quality, sensors
 from sensorlake.plans import realtime as rt
 from sensorlake.plans.merge import merge_table
-from sensorlake.plans.tables import ordered_by, replace_table
+from sensorlake.plans.tables import move_version, new_version_path, point_table_at
 from sensorlake.sources.snapshots import FILE_LISTING_SCHEMA, snapshot_facts, snapshot_readings
 from sensorlake.streaming.batches import PART, append_batch
 
@@ -75,10 +75,11 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQ
 
 def refresh_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
                    table: str = rt.REALTIME_TABLE) -> StreamingQuery:
-    """Keep ``table`` equal to the newest accepted snapshot (by landing time, then path).
+    """Replace ``table`` with each accepted snapshot as it lands (by landing time, then path).
 
-    The (landing time, path) of the snapshot the table holds is stream state, kept beside
-    the checkpoint, so a late-landing older file never replaces a newer one.
+    The snapshots of a micro-batch are parsed and written together, one folder each; then the
+    table moves through them in order. The (landing time, path) of the one it holds is stream
+    state, kept beside the checkpoint, so a late-landing older file never replaces a newer one.
     """
     marker_path = f"{checkpoint.rstrip('/')}/current_snapshot"
 
@@ -91,14 +92,21 @@ def refresh_stream(spark: SparkSession, files: DataFrame, checkpoint: str,
             return None  # no snapshot accepted yet
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest, held = rt.choose_snapshot(snapshot_facts(batch)), current()
-        if newest is None or (held is not None and held >= newest):
+        good = snapshot_facts(batch).where(F.col("records").between(quality.SNAPSHOT_MIN_ROWS, quality.SNAPSHOT_MAX_ROWS))
+        held, places = current(), ["modificationTime", "path"]
+        newer = [row for row in good.select(*places).orderBy(*places).collect() if held is None or row > held]
+        if not newer:
             return
-        readings = snapshot_readings(batch.where(F.col("path") == newest["path"])).drop("snapshot_path")
-        replace_table(spark, ordered_by(readings, "fecha_hora", 1), table)
-        (spark.createDataFrame([newest], "modificationTime timestamp, path string")
+        turns = spark.createDataFrame([(row["path"], n) for n, row in enumerate(newer)], "snapshot_path string, turn int")
+        readings = snapshot_readings(batch.where(F.col("path").isin([row["path"] for row in newer]))).join(turns, "snapshot_path").drop("snapshot_path")
+        versions = new_version_path(spark, table)
+        readings.repartition("turn").sortWithinPartitions("turn", F.asc_nulls_last("fecha_hora")).write.partitionBy("turn").parquet(versions)
+        version = point_table_at(spark, table, f"{versions}/turn=0")
+        for turn in range(1, len(newer)):
+            move_version(spark, version, f"{versions}/turn={turn}")
+        log.info("batch %d: %s went through %d snapshots and now holds %s", batch_id, table, len(newer), newer[-1]["path"])
+        (spark.createDataFrame(newer[-1:], "modificationTime timestamp, path string")
          .write.mode("append").parquet(marker_path))
-        log.info("batch %d: %s now holds %s", batch_id, table, newest["path"])
 
     return _start(files, handle, checkpoint, "snapshot_refresh")
 
