@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import spots
