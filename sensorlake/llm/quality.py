@@ -1,17 +1,17 @@
 """Scoring document quality with two classifiers that teach each other.
 
-One classifier sees the text's content: how its characters follow each other and how it repeats
-words. The other sees the page's metadata: language, source, length and layout. Both start
-from the labelled documents. In each round, either one labels the unlabelled documents that it
-is most confident of, and the other learns from them too. Held-out labels then calibrate
-both views and weigh them against each other, and every document is scored.
+One classifier sees the text's content: its words, how its characters follow each other and how it
+repeats itself. The other sees the page's metadata: language, source, length and layout. Both
+start from the labelled documents. In each round either one scores all unlabelled documents, and
+the other learns from those that it is surest of. Held-out labels then calibrate both views and
+weigh them against each other, and every document is scored.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +19,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import texts, words_of
+from sensorlake.llm.common import stored, texts, words_of
 
-#: Labelled, and unlabelled, documents that the classifiers are fitted on, at most.
+#: Labelled documents that the classifiers are fitted on, at most.
 SAMPLE = 6000
+#: Documents that one view teaches the other in a round, about; they are drawn by hash from all that it is sure of.
+TAUGHT = 2000
+#: Log odds from which a view may be sure of a document, and the steps in which log odds are counted.
+SURE, STEP = 2.0, 0.1
 #: ASCII characters that are alike in what they say about a text; letters by case, digits and control characters follow.
 ALIKE = ("\n", " ", ".", ",", "!?", ":;-/", "\"'`", "()[]{}<>", "#*$%&@+=", "|~^_\\")
 #: Slots for hashed language and source names in the metadata view.
 SLOTS = 32
+#: Slots for hashed words in the content view.
+WORD_SLOTS = 256
+#: What the two classifiers see.
+VIEWS = ("content", "metadata")
 
 
 def _classes() -> np.ndarray:
@@ -48,16 +56,17 @@ WIDTH = len(ALIKE) + 5
 
 
 def content_features(text: str | None) -> np.ndarray:
-    """How often each class of characters follows each other, and how much the text repeats its words."""
+    """How often each class of characters follows each other, which words the text has, and how much it repeats them."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     kinds = CLASSES[data]
     pairs = np.bincount(kinds[:-1] * WIDTH + kinds[1:], minlength=WIDTH * WIDTH) if len(data) > 1 else np.zeros(WIDTH * WIDTH)
     words = words_of(text)
     n = max(1, len(words))
     counts = Counter(words)
+    named = np.bincount([zlib.crc32(w) % WORD_SLOTS for w in counts], list(counts.values()), WORD_SLOTS)
     again = sum(a == b for a, b in zip(words, words[1:])) / n
     top = max(counts.values(), default=0) / n
-    return np.r_[np.sqrt(pairs / max(1, len(data))), again, top, len(counts) / n ** 0.9, min(20, len(data) / n)].astype(np.float32)
+    return np.r_[np.sqrt(pairs / max(1, len(data))), np.sqrt(named / n), again, top, len(counts) / n ** 0.9, min(20, len(data) / n)].astype(np.float32)
 
 
 def metadata_features(text: str | None, lang: str | None, source: str | None) -> np.ndarray:
@@ -113,27 +122,24 @@ class CoTrained:
         return sigmoid(self.joint.logit(np.stack([np.clip(m.logit(x), -12, 12) for m, x in zip(self.views, views)], axis=1)))
 
 
-def co_train(known: list[np.ndarray], labels: np.ndarray, unknown: list[np.ndarray], rounds: int = 3, share: float = 0.1) -> CoTrained:
-    """Fit both views. ``known`` and ``unknown`` hold each view's features; every fourth known row calibrates.
+#: For either view, features of the documents that the other is sure of, and what it says of them.
+Lessons = list[tuple[np.ndarray, np.ndarray]]
 
-    In each round a view hands the other the ``share`` of unknown rows it is surest are good and
-    those it is surest are bad, in the proportion of the known labels.
+
+def co_train(known: list[np.ndarray], labels: np.ndarray, teach: Callable[[list[Logistic], float, float], Lessons], rounds: int = 3, share: float = 0.1) -> CoTrained:
+    """Fit both views. ``known`` holds each view's features of the labelled rows; every fourth row calibrates.
+
+    ``teach`` takes both classifiers and the shares of all unlabelled documents that either may
+    call bad and good. These shares are in the proportion of the labels and grow by ``share`` in each round.
     """
     held = np.arange(len(labels)) % 4 == 3
     if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
         held[:] = False
     learn = ~held
-    taught: list[tuple[np.ndarray, np.ndarray]] = [(np.array([], int), np.array([]))] * 2
-    for turn in range(rounds + 1):
-        models = [Logistic.fit(np.r_[known[v][learn], unknown[v][rows]], np.r_[labels[learn], given]) for v, (rows, given) in enumerate(taught)]
-        if turn == rounds or not len(unknown[0]):
-            break
-        for v in (0, 1):
-            logits = models[v].logit(unknown[v])
-            order, n = np.argsort(logits, kind="stable"), share * (turn + 1) * len(logits)
-            bad, good = order[:int(n * (1 - labels.mean()))], order[len(order) - int(n * labels.mean()):]
-            bad, good = bad[logits[bad] < -2], good[logits[good] > 2]
-            taught[1 - v] = np.r_[bad, good], np.r_[np.zeros(len(bad)), np.ones(len(good))]
+    models = [Logistic.fit(x[learn], labels[learn]) for x in known]
+    for turn in range(1, rounds + 1):
+        lessons = teach(models, share * turn * (1 - labels.mean()), share * turn * labels.mean())
+        models = [Logistic.fit(np.r_[x[learn], more], np.r_[labels[learn], given]) for x, (more, given) in zip(known, lessons)]
     judge = held if held.any() else learn
     logits = np.stack([np.clip(m.logit(x[judge]), -12, 12) for m, x in zip(models, known)], axis=1)
     return CoTrained(models, Logistic.fit(logits, labels[judge]))
@@ -145,36 +151,97 @@ def _views(rows: Iterable[tuple]) -> list[np.ndarray]:
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """Both views of each row as binary columns, next to its label."""
+    """Both views of each row as 16-bit floats, next to its doc_id and label."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, sources = batch.column("lang").to_pylist(), batch.column("source").to_pylist()
-            rows = [(content_features(t).tobytes(), metadata_features(t, langs[i], sources[i]).tobytes()) for i, t in texts(batch)]
+            rows = [(content_features(t).astype(np.float16).tobytes(), metadata_features(t, langs[i], sources[i]).astype(np.float16).tobytes()) for i, t in texts(batch)]
             if rows:
                 columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([batch.column("quality"), *columns], ["quality", "content", "metadata"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), *columns], ["doc_id", "quality", *VIEWS])
+
+    plain = docs.select(F.col("doc_id").cast("string"), F.col("quality").cast("int"), *[F.col(c).cast("string") for c in ("text", "lang", "source")])
+    return plain.mapInArrow(run, "doc_id string, quality int, content binary, metadata binary")
 
-    return docs.select("text", "lang", "source", F.col("quality").cast("int")).mapInArrow(run, "quality int, content binary, metadata binary")
 
+def _matrix(values: Iterable[bytes]) -> np.ndarray:
+    """Stored features, a row for each document."""
+    values = list(values)
+    return np.frombuffer(b"".join(values), np.float16).reshape(len(values), -1).astype(np.float32)
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CoTrained | None:
-    """Co-train on at most ``sample`` labelled and as many unlabelled documents, picked by a hash of doc_id.
 
-    None if the labels (doc_id, quality) don't name documents of both good (1) and bad (0) quality.
+def _judged(features: DataFrame, models: list[Logistic]) -> DataFrame:
+    """``features`` with ``steps``: the log odds that each view gives, in whole steps away from zero."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                logits = [np.clip(m.logit(_matrix(batch.column(v).to_pylist())), -30, 30) for m, v in zip(models, VIEWS)]
+                steps = np.trunc(np.stack(logits, axis=1) / STEP).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("pick", *VIEWS)), pa.array(steps.tolist(), pa.list_(pa.int32()))], ["pick", *VIEWS, "steps"])
+
+    return features.select("pick", *VIEWS).mapInArrow(run, "pick long, content binary, metadata binary, steps array<int>")
+
+
+def surest(counts: dict[int, int], most: float) -> tuple[int, int]:
+    """The least step, from SURE on, from which at most ``most`` documents lie, and their number; the last step if all have too many."""
+    least, n = max(counts, default=0), 0
+    for step in sorted((s for s in counts if s * STEP >= SURE), reverse=True):
+        if n and n + counts[step] > most:
+            break
+        least, n = step, n + counts[step]
+    return least, n
+
+
+def lessons_from(features: DataFrame, taught: int = TAUGHT) -> Callable[[list[Logistic], float, float], Lessons]:
+    """What views teach each other from all rows of ``features``; rows with equal features count once.
+
+    Log odds are counted in steps over all rows, which shows from where on a view's surest rows
+    lie. About ``taught`` of these, half of them good, are drawn by hash.
+    """
+    total = features.agg(F.approx_count_distinct("pick", 0.02)).first()[0]
+
+    def teach(models: list[Logistic], bad: float, good: float) -> Lessons:
+        judged = _judged(features, models)
+        counted = judged.select("pick", F.posexplode("steps").alias("view", "step")).groupBy("view", "step").agg(F.approx_count_distinct("pick", 0.02).alias("n")).collect()
+        lessons: Lessons = []
+        wanted = []
+        for view in range(len(VIEWS)):
+            for sign, share in ((-1, bad), (1, good)):
+                least, n = surest({sign * r.step: r.n for r in counted if r.view == view and sign * r.step > 0}, share * total)
+                drawn = F.pmod("pick", F.lit(1 << 20)) < int((1 << 20) * min(1.0, taught / 2 / max(1, n)))
+                wanted.append(F.when(drawn & (sign * F.col("steps")[view] >= least) & F.lit(n > 0), F.lit(sign)))
+        said = F.array(*[F.coalesce(wanted[2 * v], wanted[2 * v + 1], F.lit(0)) for v in range(len(VIEWS))])
+        rows = (judged.withColumn("said", said).where(F.exists("said", lambda x: x != 0))
+                .groupBy("pick").agg(F.min(F.struct("content", "metadata", "said")).alias("row")).select("pick", "row.*").toPandas().sort_values("pick"))
+        for view, name in enumerate(VIEWS):
+            # Either view learns from what the other says.
+            given = np.array([s[1 - view] for s in rows["said"]], int)
+            lessons.append((_matrix(rows[name])[given != 0] if len(rows) else np.zeros((0, len(models[view].mean)), np.float32), (given[given != 0] > 0).astype(float)))
+        return lessons
+
+    return teach
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, taught: int = TAUGHT) -> CoTrained | None:
+    """Co-train on at most ``sample`` labelled documents, picked by a hash of doc_id, and on all others.
+
+    Either view scores every unlabelled document in each round and teaches the other about
+    ``taught`` of those that it is surest of. Where rows share a labelled doc_id, the one with the
+    least features counts; where labels do, the lower one. Rows without a doc_id are unlabelled. The
+    result doesn't depend on the order of rows. None if the labels (doc_id, quality) don't name
+    documents of both good (1) and bad (0) quality.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    few = docs.select("doc_id", F.xxhash64("doc_id").alias("pick")).where("doc_id is not null").join(known, "doc_id", "left")
-    picked = few.where("quality is not null").orderBy("pick").limit(sample).union(few.where("quality is null").orderBy("pick").limit(sample))
-    rows = _features(docs.select("doc_id", "text", "lang", "source").join(F.broadcast(picked.select("doc_id", "quality")), "doc_id")).toPandas()
-    views = [np.array([np.frombuffer(b, np.float32) for b in rows[c]]) for c in ("content", "metadata")]
-    known_rows = rows["quality"].notna().to_numpy()
-    target = rows["quality"].to_numpy(float)[known_rows]
+    own = docs.select("doc_id", "text", "lang", "source")
+    features = stored(_features(own.join(known, "doc_id", "left")).withColumn("pick", F.xxhash64(*VIEWS)), "features")
+    rows = (features.where("quality is not null").groupBy("doc_id").agg(F.min(F.struct("content", "metadata", "quality")).alias("row"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("row.*").toPandas())
+    target = rows["quality"].to_numpy(float)
     if len(set(target)) < 2:
         return None
-    # Rows arrive in any order; sorting makes the same documents give the same classifier.
-    order = np.lexsort([*views[0][known_rows].T[:50], views[1][known_rows][:, -3]])
-    return co_train([v[known_rows][order] for v in views], target[order], [v[~known_rows] for v in views])
+    return co_train([_matrix(rows[v]) for v in VIEWS], target, lessons_from(features.where("quality is null"), taught))
 
 
 def good_quality(docs: DataFrame, model: CoTrained) -> Column:

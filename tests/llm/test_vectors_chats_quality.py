@@ -134,6 +134,37 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert good["keep"].mean() > 0.97 and bad["keep"].mean() < 0.15
 
 
+def test_views_teach_what_they_are_surest_of(spark):
+    texts = [" ".join(f"w{i * j % 7}{'!' * (i % 3)}" for j in range(i % 40)) for i in range(900)]
+    docs = spark.createDataFrame([(i, t, f"l{i % 4}", f"s{i % 9}", None) for i, t in enumerate(texts)] * 2, "doc_id long, text string, lang string, source string, quality int")
+    features = quality._features(docs).withColumn("pick", F.xxhash64(*quality.VIEWS))
+    rows = features.drop_duplicates(["pick"]).toPandas()
+    x = [quality._matrix(rows[v]) for v in quality.VIEWS]
+    rng = np.random.default_rng(1)
+    models = [quality.Logistic(m.mean(axis=0), m.std(axis=0) + 1e-3, rng.standard_normal(m.shape[1] + 1)) for m in x]
+    lessons = quality.lessons_from(features, taught=10 ** 6)(models, 0.1, 0.2)
+    for view, (taught, given) in enumerate(lessons):
+        logits = np.trunc(np.clip(models[1 - view].logit(x[1 - view]), -30, 30) / quality.STEP)
+        for good, share, sign in ((0, 0.1, -1), (1, 0.2, 1)):
+            found = {r.tobytes() for r in taught[given == good]}
+            order = np.sort(sign * logits)[::-1]
+            # Counts of distinct rows may be a few hundredths off.
+            low, high = order[int(1.1 * share * len(order)) + 1], order[int(0.7 * share * len(order))]
+            must = {r.tobytes() for r in x[view][sign * logits > max(high, 20)]}
+            may = {r.tobytes() for r in x[view][sign * logits >= max(low, 20)]}
+            assert must <= found <= may and found
+    few = quality.lessons_from(features, taught=40)(models, 0.1, 0.2)
+    assert all(5 <= len(given) <= 80 for _, given in few)
+
+
+def test_quality_does_not_depend_on_the_order_of_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    one, other = ({r.doc_id: r.quality_score for r in quality.score_quality(docs, quality.fit_quality(d, l)).collect()}
+                  for d, l in ((docs, labels), (docs.repartition(13), labels.repartition(3))))
+    assert one == other
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, 3.0), (2, "", "en", "s", 3.0), (2, "x " * 100_000, "en", "s", 3.0)], "doc_id long, text string, lang string, source string, quality_score double")
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
