@@ -1,11 +1,11 @@
 """Mixing sources to target weights, in exact quotas and with the same result on every run.
 
 Every source is cut into blocks of documents by a hash. The target says how many times all
-of a source is taken and how many of its blocks are taken once more. A tree of
-multivariate hypergeometric splits then deals the drawn blocks out among output shards: each
-split halves a node's quotas as drawing blocks without replacement would, so the shards'
-quotas always add up to what was drawn. Each shard takes its own stretch of a source's blocks
-in a permuted order.
+of a source is taken and which of its blocks are taken once more. A tree of multivariate
+hypergeometric splits then deals all copies of all blocks out among output shards: each split
+halves a node's quotas as drawing blocks without replacement would, so the shards' quotas
+always add up to what is taken. Each shard takes its own stretch of a source's copies, which
+stand in a permuted order.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from sensorlake.llm.common import WORD, bound, stored
 
 #: Blocks of each source; a block is about a thousandth of its source, whatever its size.
 BLOCKS = 1024
+#: Sources whose quotas are split together; more sources are split in groups of so many, each in its own task.
+TOGETHER = 256
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -69,16 +71,18 @@ def split_quotas(quotas: Column, node: Column, seed: int) -> Column:
     return F.aggregate(quotas, state, source, lambda s: s["left"])
 
 
-def shard_quotas(drawn: DataFrame, levels: int, seed: int) -> DataFrame:
-    """(source, shard, upto): each of the 2 ** ``levels`` shards' share of (source, drawn), added up over the shards."""
-    nodes = drawn.agg(F.sort_array(F.collect_list(F.struct(F.col("source").isNull().alias("last"), "source", "drawn"))).alias("s")).select(
-        F.col("s.source").alias("sources"), F.col("s.drawn").alias("quotas"), F.lit(0).cast("long").alias("node"))
+def shard_quotas(taken: DataFrame, levels: int, seed: int) -> DataFrame:
+    """(source, shard, upto, quotas): each of the 2 ** ``levels`` shards' share of (source, taken), added up over the shards in ``upto``."""
+    last = F.col("source").isNull()
+    grouped = taken.withColumn("part", F.floor((F.row_number().over(Window.orderBy(last, "source")) - 1) / TOGETHER))
+    nodes = grouped.groupBy("part").agg(F.sort_array(F.collect_list(F.struct(last.alias("last"), "source", "taken"))).alias("s")).select(
+        F.col("s.source").alias("sources"), F.col("s.taken").alias("quotas"), F.col("part").alias("node"))
     for _ in range(levels):
         nodes = nodes.withColumn("left", split_quotas(F.col("quotas"), F.col("node"), seed)).select("sources", F.explode(F.array(
             F.struct((2 * F.col("node")).alias("node"), F.col("left").alias("quotas")),
             F.struct((2 * F.col("node") + 1).alias("node"), F.zip_with("quotas", "left", lambda q, l: q - l).alias("quotas")))).alias("n")
         ).select("sources", "n.node", "n.quotas")
-    each = nodes.select(F.col("node").alias("shard"), F.explode(F.arrays_zip("sources", "quotas")).alias("q")).select("shard", "q.sources", "q.quotas")
+    each = nodes.select(F.pmod("node", F.lit(1 << levels)).alias("shard"), F.explode(F.arrays_zip("sources", "quotas")).alias("q")).select("shard", "q.sources", "q.quotas")
     upto = F.sum("quotas").over(Window.partitionBy("sources").orderBy("shard"))
     return each.select(F.col("sources").alias("source"), "shard", upto.alias("upto"), "quotas")
 
@@ -107,13 +111,12 @@ def drawn_blocks(blocks: Column, need: Column) -> Column:
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
              shard_levels: int = 4, seed: int = 7) -> DataFrame:
     """``docs`` with how often the mix takes each row: columns mix_size, mix_source_size, mix_target,
-    mix_copies and mix_shard are added.
+    mix_copies and mix_shards are added.
 
     ``mix_size`` counts the words of ``text`` (null: 0), ``mix_source_size`` those of the row's
     ``source``, and ``mix_target`` is the words the source should give (see ``source_targets``).
     ``mix_copies`` runs from 0 to ``most`` rounded up; rows of equal doc_id and source share it.
-    ``mix_shard`` is the output shard of the copy drawn by block, else of whole copies. Null
-    sources form one source, and null doc_ids one document. Sources without words are not
+    ``mix_shards`` has the output shard of each copy. Null sources form one source, and null doc_ids one document. Sources without words are not
     taken. An empty table gives an empty result. Columns of ``docs`` that begin with ``mix_`` are left out.
     """
     own = [c for c in docs.columns if not c.startswith("mix_")]
@@ -128,28 +131,30 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     chosen = (listed.alias("l").join(targets.alias("t"), F.col("l.source").eqNullSafe(F.col("t.source")))
               .select("l.source", "blocks", "t.source_size", "target", whole.alias("whole"))
               .withColumn("order", drawn_blocks(F.col("blocks"), F.col("target") - F.col("whole") * F.col("source_size"))))
-    drawn = chosen.select("source", F.size("order").cast("long").alias("drawn"))
-    # A rank of 0 says that the block isn't drawn.
-    ranked = chosen.select("source", "source_size", "target", "whole", F.inline(F.transform("blocks", lambda b: F.struct(
-        b["mix_block"].alias("mix_block"), F.array_position("order", b["mix_block"]).alias("rank"))))).withColumn("taken", F.col("rank") > 0)
-    quotas = shard_quotas(drawn, shard_levels, seed)
+    # All blocks stand in line once for each whole copy; those drawn once more follow.
+    line = F.col("whole") * F.size("blocks")
+    quotas = shard_quotas(chosen.select("source", (line + F.size("order")).alias("taken")), shard_levels, seed)
     stretch = quotas.groupBy("source").agg(F.sort_array(F.collect_list("upto")).alias("uptos"))
-    shards = 1 << shard_levels
+    # A rank of 0 says that the block isn't drawn once more.
+    ranked = chosen.select("source", "source_size", "target", "whole", F.size("blocks").alias("n"), line.alias("line"), F.inline(F.transform("blocks", lambda b, i: F.struct(
+        b["mix_block"].alias("mix_block"), i.alias("at"), F.array_position("order", b["mix_block"]).alias("rank")))))
+    copies = F.when(F.col("whole") > 0, F.transform(F.sequence(F.lit(1).cast("long"), "whole"), lambda c: (c - 1) * F.col("n") + F.col("at") + 1)).otherwise(F.array().cast("array<bigint>"))
+    places = F.concat(copies, F.when(F.col("rank") > 0, F.array(F.col("line") + F.col("rank"))).otherwise(F.array().cast("array<bigint>")))
     planned = (ranked.alias("r").join(stretch.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")))
                .select("r.source", "mix_block", "source_size", "target",
-                       (F.col("whole") + F.col("taken").cast("long")).alias("copies"),
-                       F.when(F.col("taken"), F.size(F.filter("uptos", lambda u: u < F.col("rank"))))
-                       .otherwise(F.pmod("mix_block", F.lit(shards))).cast("int").alias("shard")))
+                       F.transform(places, lambda place: F.size(F.filter("uptos", lambda upto: upto < place))).alias("shards")))
     p = stored(planned, "mix").alias("p")
     return (sized.alias("d").join(p, F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.mix_block") == F.col("p.mix_block")))
             .select(*[F.col(f"d.`{c}`") for c in own], "mix_size", F.col("p.source_size").alias("mix_source_size"),
-                    F.col("p.target").alias("mix_target"), F.col("p.copies").alias("mix_copies"), F.col("p.shard").alias("mix_shard")))
+                    F.col("p.target").alias("mix_target"), F.size("p.shards").cast("long").alias("mix_copies"), F.col("p.shards").alias("mix_shards")))
 
 
 def mix(docs: DataFrame, seed: int = 7, **settings) -> DataFrame:
     """The mixed documents: each row of ``docs``, with all its columns, as often as ``plan_mix`` takes it, shards apart and shuffled within."""
     # Rows travel as one value, so that no column of theirs meets one of the plan's.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", "text")
-    planned = plan_mix(rows, seed=seed, **settings).where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")))
-    return (planned.select("row", "doc_id", "mix_shard", "mix_copy").repartition("mix_shard", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
-            .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "mix_copy")).select("row.*"))
+    copies = plan_mix(rows, seed=seed, **settings).select("row", "doc_id", "text", F.posexplode("mix_shards").alias("copy", "shard"))
+    placed = copies.select("row", "shard", F.xxhash64(F.lit(seed), "doc_id", "text", "copy").alias("place"))
+    # A shard is spread over a few times as many pieces as it could have partitions, so that they fill evenly.
+    pieces = max(64, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) >> settings.get("shard_levels", 4))
+    return placed.repartition("shard", F.pmod("place", F.lit(pieces))).sortWithinPartitions("shard", "place").select("row.*")

@@ -26,8 +26,6 @@ RUN = 8
 GROUP = 1 << 18
 #: Words that are fingerprinted and compared at once.
 CHUNK = 1 << 20
-#: Bytes of a fingerprint that are sent on; the group adds eight more.
-SENT = 6
 
 #: Odd multipliers of the rolling hashes, and their inverses modulo 2 ** 64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
@@ -107,10 +105,9 @@ def stretches(*columns: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _packed(prints: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.Array:
-    """The runs' fingerprints as binary values, SENT bytes each."""
-    data = np.ascontiguousarray(prints.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT])
-    offsets = np.r_[first, first[-1:] + size[-1:]].astype(np.int32) * SENT
-    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())])
+    """The runs' fingerprints as binary values, eight bytes each."""
+    offsets = np.r_[first, first[-1:] + size[-1:]].astype(np.int32) * 8
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(prints.astype("<u8").tobytes())])
 
 
 def _batch(key, doc, start, count, prints) -> pa.RecordBatch:
@@ -189,10 +186,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             out = [(doc[known], start[known], count[known])]
             if not known.all():
                 sizes = np.where(known, 0, count)
-                data = np.frombuffer(b"".join(x for x in batch.column("prints").to_pylist() if x), np.uint8).reshape(-1, SENT)
-                prints = np.zeros((len(data), 8), np.uint8)
-                prints[:, :SENT] = data
-                prints = prints.view("<u8").ravel()
+                prints = np.frombuffer(b"".join(x for x in batch.column("prints").to_pylist() if x), "<u8")
                 groups, docs_of = np.repeat(key, sizes), np.repeat(doc, sizes)
                 starts = np.repeat(start, sizes) + np.arange(len(prints)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 n = len(seen[0])

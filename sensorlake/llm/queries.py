@@ -61,7 +61,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words the mix of sources takes."""
     return mixing.plan_mix(read(spark, folder, "documents")).select(
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
-        (F.col("mix_size") * F.col("mix_copies")).alias("taken"), F.col("mix_shard").alias("shard"))
+        (F.col("mix_size") * F.col("mix_copies")).alias("taken"), F.col("mix_shards").alias("shards"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
