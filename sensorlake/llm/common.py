@@ -20,8 +20,8 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
+def written(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df`` as read back from a new folder under the shared checkpoint folder, and that folder.
 
     Later steps then read one fixed set of rows, and a lost executor costs no recomputation
     of what came before.
@@ -29,7 +29,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as ``written`` reads it back; its folder stays, as results are read from it later."""
+    return written(df, label)[0]
+
+
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``written`` made in this run, once nothing reads it any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import stored, texts, words_of
+from sensorlake.llm.common import remove_written, texts, words_of, written
 
 #: Labelled documents that the classifiers are fitted on, at most.
 SAMPLE = 6000
@@ -235,13 +235,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, taught
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     own = docs.select("doc_id", "text", "lang", "source")
-    features = stored(_features(own.join(known, "doc_id", "left")).withColumn("pick", F.xxhash64(*VIEWS)), "features")
+    features, folder = written(_features(own.join(known, "doc_id", "left")).withColumn("pick", F.xxhash64(*VIEWS)), "features")
     rows = (features.where("quality is not null").groupBy("doc_id").agg(F.min(F.struct("content", "metadata", "quality")).alias("row"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("row.*").toPandas())
     target = rows["quality"].to_numpy(float)
-    if len(set(target)) < 2:
-        return None
-    return co_train([_matrix(rows[v]) for v in VIEWS], target, lessons_from(features.where("quality is null"), taught))
+    model = None
+    if len(set(target)) == 2:
+        model = co_train([_matrix(rows[v]) for v in VIEWS], target, lessons_from(features.where("quality is null"), taught))
+    remove_written(docs.sparkSession, folder)
+    return model
 
 
 def good_quality(docs: DataFrame, model: CoTrained) -> Column:

@@ -7,6 +7,7 @@ example, one that stays with its owner looks live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,38 +38,63 @@ SHARED = 3
 FINDING = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def running(items: Column, begin: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each of ``items``, where ``step`` takes the state before it and the item; states are integers.
+
+    Adding to one long array copies it every time, so short arrays are filled and then joined.
+    """
+
+    def cut(s: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(s["items"])), s["width"]), lambda i: F.slice(s["items"], i, s["width"]))
+
+    def add(state: Column, item: Column) -> Column:
+        return bound(step(state["at"], item), lambda at: F.struct(at.alias("at"), F.concat(state["out"], F.array(at)).alias("out")))
+
+    def join(state: Column, block: Column) -> Column:
+        filled = F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast("array<int>").alias("out")), add)
+        return bound(filled, lambda f: F.struct(f["at"].alias("at"), F.concat(state["out"], F.array(f["out"])).alias("out")))
+
+    blocks = bound(items, lambda x: bound(F.struct(x.alias("items"), F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(x))).cast("int")).alias("width")), cut))
+    return F.aggregate(blocks, F.struct(begin.cast("int").alias("at"), F.array().cast("array<array<int>>").alias("out")), join, lambda s: F.flatten(s["out"]))
+
+
 def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """The spans of ``kind`` in ``text``, in code points with the end exclusive, first to last.
 
     The text between matches and the matches themselves add up to each match's place.
     """
-    parts = F.struct(
+    parts = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("matches"),
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)).alias("values"),
         F.transform(F.split(text, kind.pattern, -1), F.char_length).alias("gaps"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(FINDING).alias("out"))
-
-    def add(state: Column, m: Column) -> Column:
-        start = state["at"] + m["gaps"]
-        end = start + F.char_length(m["matches"])
-        one = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), m["values"].alias("value"))
-        kept = F.when(F.char_length(m["values"]) >= kind.least, F.concat(state["out"], F.array(one))).otherwise(state["out"])
-        return F.struct(end.alias("at"), kept.alias("out"))
 
-    def walk(p: Column) -> Column:
-        # The last gap follows the last match.
-        zipped = F.arrays_zip(F.slice(p["gaps"], 1, F.size(p["matches"])).alias("gaps"), p["matches"].alias("matches"), p["values"].alias("values"))
-        return F.aggregate(zipped, begin, add, lambda s: s["out"])
+    def place(parts: Column) -> Column:
+        ends = running(parts, F.lit(0), lambda at, m: at + m["gaps"] + F.coalesce(F.char_length(m["matches"]), F.lit(0)))
+        return bound(ends, lambda e: F.transform(parts, lambda m, i: F.struct(
+            (F.get(e, i) - F.char_length(m["matches"])).alias("start"), F.lit(rank).alias("rank"), F.get(e, i).alias("end"),
+            F.lit(kind.name).alias("kind"), m["values"].alias("value"))))
 
-    return F.when(text.rlike(kind.pattern), bound(parts, walk)).otherwise(F.array().cast(FINDING))
+    # The last gap follows the last match and so has no value.
+    spans = F.filter(bound(parts, place), lambda x: F.char_length(x["value"]) >= kind.least)
+    return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast(FINDING))
 
 
 def candidates(text: Column) -> Column:
     """All candidates of ``text`` by place, then by kind as listed; a loose one only where no other kind has found anything."""
-    sure = F.concat(*[spans_of(text, kind, rank) for rank, kind in enumerate(KINDS)])
-    both = F.struct(sure.alias("sure"), spans_of(text, LOOSE, len(KINDS)).alias("loose"))
-    return bound(both, lambda b: F.sort_array(F.concat(b["sure"], F.filter(
-        b["loose"], lambda x: ~F.exists(b["sure"], lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))))))
+    kinds = (*KINDS, LOOSE)
+    found = F.sort_array(F.concat(*[spans_of(text, kind, rank) for rank, kind in enumerate(kinds)]))
+
+    def sure(x: Column) -> Column:
+        return x["rank"] < len(KINDS)
+
+    def apart(spans: Column) -> Column:
+        # How far the sure spans up to each one reach, and where the next sure one starts.
+        reach = running(spans, F.lit(0), lambda at, x: F.when(sure(x), F.greatest(at, x["end"])).otherwise(at))
+        following = F.reverse(running(F.reverse(spans), F.lit(2 ** 31 - 1), lambda at, x: F.when(sure(x), x["start"]).otherwise(at)))
+        return bound(F.struct(reach.alias("reach"), following.alias("next")), lambda b: F.filter(
+            spans, lambda x, i: sure(x) | ((F.get(b["reach"], i) <= x["start"]) & (F.get(b["next"], i) >= x["end"]))))
+
+    return bound(found, lambda spans: F.when(F.exists(spans, sure) & F.exists(spans, lambda x: ~sure(x)), apart(spans)).otherwise(spans))
 
 
 def value_owners(found: DataFrame) -> DataFrame:
