@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm import mixing, packing, quality, secrets, simhash
-from sensorlake.llm.common import read, stored
+from sensorlake.llm.common import read, remove_written, written
 from sensorlake.llm.queries import MAX_BITS, SHINGLE, tokenizer_file
 
 
@@ -48,8 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table in ``sf_dir``."""
-    docs = read(spark, sf_dir, "documents")
+    """All stages over the documents table in ``sf_dir``.
+
+    Null texts are empty ones, null sources one source. Repeated rows are near duplicates, so one stays. An
+    empty table gives no sequences. Of the copies between stages only the last stays, as the result reads it.
+    """
+    docs, before = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs, folder = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if before:
+            remove_written(spark, before)
+        before = folder
     return STAGES[-1][1](spark, docs, sf_dir)
