@@ -225,7 +225,7 @@ def lessons_from(features: DataFrame, taught: int = TAUGHT) -> Callable[[list[Lo
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, taught: int = TAUGHT) -> CoTrained | None:
-    """Co-train on at most ``sample`` labelled documents, picked by a hash of doc_id, and on all others.
+    """Co-train on at most ``sample`` labelled documents, picked by a hash of doc_id, and on all others as unlabelled ones.
 
     Either view scores every unlabelled document in each round and teaches the other about
     ``taught`` of those that it is surest of. Where rows share a labelled doc_id, the one with the
@@ -234,10 +234,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, taught
     documents of both good (1) and bad (0) quality.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    own = docs.select("doc_id", "text", "lang", "source")
-    features, folder = written(_features(own.join(known, "doc_id", "left")).withColumn("pick", F.xxhash64(*VIEWS)), "features")
+    picked = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    own = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(picked), "doc_id", "left")
+    features, folder = written(_features(own).withColumn("pick", F.xxhash64(*VIEWS)), "features")
     rows = (features.where("quality is not null").groupBy("doc_id").agg(F.min(F.struct("content", "metadata", "quality")).alias("row"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("row.*").toPandas())
+            .orderBy(F.xxhash64("doc_id"), "doc_id").select("row.*").toPandas())
     target = rows["quality"].to_numpy(float)
     model = None
     if len(set(target)) == 2:
