@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+import uuid
 
 import pytest
 
 from sensorlake.operators import conversion as C
 from sensorlake.plans import files as fl
+from sensorlake.session import lake_root
 from sensorlake.sources import files as S
 from sensorlake.sources.pieces import source_pieces, stored_pieces
 from tests.test_files import _zip, listing
@@ -81,3 +83,15 @@ def test_typed_records(spark, monkeypatch):
         ("a.csv", 1): {"n": 1, "n.1": "x", "d": 1.5, "b": True, "t": ' é"'},
         ("a.csv", 2): {"n": 123456789012345678, "n.1": None, "d": 10 ** 400, "b": False, "t": "12\n"},
         ("a.csv", 3): dict.fromkeys(["n", "n.1", "d", "b", "t"]), ("z.zip", 1): {"n": 12}}
+
+
+def test_each_piece_writes_its_own_lines(spark, monkeypatch):
+    monkeypatch.setattr("sensorlake.sources.pieces.PIECE_BYTES", 20)
+    files = {"a.csv": b"n;t\n" + b"".join(b'%d;"\xc3\xb1\n%d"\n' % (i, i) for i in range(30)), "b/a.csv": b"n\n5\n", "none.csv": b"n;t\n"}
+    out = f"lines_{uuid.uuid4().hex}"
+    records = fl.csv_records(spark, source_pieces(S.csv_sources(listing(spark, files))), out)
+    stored = spark.read.format("binaryFile").load(f"{lake_root(spark)}/{out}/*/source=*").select("path", "content").collect()
+    names = sorted(r["path"].rsplit("/", 1)[1] for r in stored)
+    assert len(names) > 10 and names == sorted(["part-00000.txt", *(f"part-{i:05d}.txt" for i in range(len(names) - 1))])
+    assert len({r["path"].rsplit("/", 1)[0] for r in stored}) == 2
+    assert sorted(line for r in stored for line in r["content"].decode().splitlines()) == sorted(r["record"] for r in records.collect())
