@@ -5,7 +5,10 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +72,26 @@ def test_datasets_become_tables(spark, portal, tmp_path):
     assert {t.name for t in spark.catalog.listTables() if t.name.startswith("datos_")} == kept
 
 
+def test_tables_state_their_columns(spark, tmp_path):
+    def register(**tables):
+        rows = []
+        for name, columns in tables.items():
+            folder = tmp_path / uuid.uuid4().hex / "it's.parquet"
+            folder.mkdir(parents=True)
+            pq.write_table(pa.table(columns), folder / "part-00000.snappy.parquet")
+            rows.append((f"prueba_{name}", str(folder)))
+        fl.register_datasets(spark, spark.createDataFrame(rows, "table_name string, location string"), "prueba")
+        return {t.name: t.tableType for t in spark.catalog.listTables() if t.name.startswith("prueba_")}
+
+    spark.range(1).write.parquet(str(tmp_path / "old"))
+    spark.sql(f"CREATE VIEW prueba_b AS SELECT * FROM parquet.`{tmp_path}/old`")
+    assert register(a={"a `b`;,{}()=": ["x"], "Ñ": [1.5]}, b={"n": [1]}, c={"n": [True]}) == dict.fromkeys(["prueba_a", "prueba_b", "prueba_c"], "EXTERNAL")
+    assert [spark.table(f"prueba_{name}").first().asDict() for name in "abc"] == [{"a `b`;,{}()=": "x", "Ñ": 1.5}, {"n": 1}, {"n": True}]
+    # New files with the same columns, then with others; one dataset is gone.
+    assert register(a={"a `b`;,{}()=": ["y"], "Ñ": [2.5]}, b={"m": ["z"]}) == dict.fromkeys(["prueba_a", "prueba_b"], "EXTERNAL")
+    assert [spark.table(f"prueba_{name}").first().asDict() for name in "ab"] == [{"a `b`;,{}()=": "y", "Ñ": 2.5}, {"m": "z"}]
+
+
 def test_orphans_and_broken_links(spark, portal):
     assert {r["url"] for r in po.portal_unreachable_pages_job(spark, portal).collect()} == {"http://h/orphan"}
     assert [(r["src"], r["url"], r["http_status"]) for r in po.broken_resource_links_job(spark, portal).collect()] == [("http://h/", "http://h/dead.csv", 404)]
