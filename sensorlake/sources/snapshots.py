@@ -61,67 +61,76 @@ READING_COLUMNS = (
 
 # The encoding that a document declares for itself.
 _DECLARED = re.compile(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']""")
-#: Records handed on at a time.
-OUTPUT_ROWS = 50_000
+#: Records handed on at a time, and bytes of a document parsed at a time.
+OUTPUT_ROWS, PARSED_BYTES = 10_000, 2 ** 18
 
 
-def parse_document(content: bytes | None) -> ET.Element | None:
-    """The document's root, or None if it isn't well-formed or nothing here can read its encoding."""
+def _read_document(content: bytes | str) -> tuple[str | None, list[tuple]]:
+    """The document's own time, and the raw child texts of every <pm> in document order.
+
+    Each record's elements are let go once it is read, so a large document never stands in memory as a tree.
+    """
+    parser, root, outer, records = ET.XMLPullParser(("start", "end")), None, None, []
+    for at in range(0, len(content) + PARSED_BYTES, PARSED_BYTES):
+        if at < len(content):
+            parser.feed(content[at:at + PARSED_BYTES])
+        else:
+            parser.close()
+        for event, element in parser.read_events():
+            if root is None:
+                root = element
+            if element.tag != "pm":
+                continue
+            if event == "start":
+                outer = element if outer is None else outer
+            elif element is outer:
+                for pm in outer.iter("pm"):
+                    texts = {child.tag: child.text or "" for child in reversed(pm)}  # the first of equal ones stays
+                    records.append(tuple(map(texts.get, PM_FIELDS)))
+                if outer is not root:
+                    outer.clear()
+                outer = None
+    return root.findtext("fecha_hora"), records
+
+
+def parse_document(content: bytes | None) -> tuple[str | None, list[tuple]] | None:
+    """The document's time and records, or None if it isn't well-formed or nothing here can read its encoding."""
     try:
-        return ET.fromstring(content or b"")
+        return _read_document(content or b"")
     except (ET.ParseError, ValueError, LookupError):
         # The XML parser knows few encodings of several bytes a character; Python may know this one.
         declared = _DECLARED.match(content or b"")
     try:
-        return ET.fromstring(content.decode(declared[1].decode("ascii"))) if declared else None
+        return _read_document(content.decode(declared[1].decode("ascii"))) if declared else None
     except (ET.ParseError, ValueError, LookupError):
         return None
 
 
 def _extract_batches(batches):
     """Per document: parse it, emit the raw child texts of every <pm> in document order."""
-    names = [f.name for f in RAW_SCHEMA.fields]
     arrow_schema = pa.schema([
         ("snapshot_path", pa.string()), ("modificationTime", pa.timestamp("us", tz="UTC")),
         ("parsed", pa.bool_()), ("n_pm", pa.int32()), ("document_time", pa.string()), ("pm_pos", pa.int32()),
     ] + [(f"raw_{n}", pa.string()) for n in PM_FIELDS])
+    rows = []
+
+    def flush():
+        batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow_schema)], schema=arrow_schema)
+        rows.clear()
+        return batch
+
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        mtimes = batch.column("modificationTime").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out = {n: [] for n in names}
-
-        def emit(path, mtime, parsed, n_pm, pos, values, document_time=None):
-            out["snapshot_path"].append(path)
-            out["modificationTime"].append(mtime)
-            out["parsed"].append(parsed)
-            out["n_pm"].append(n_pm)
-            out["document_time"].append(document_time)
-            out["pm_pos"].append(pos)
-            for field, value in zip(PM_FIELDS, values):
-                out[f"raw_{field}"].append(value)
-
-        empty = (None,) * len(PM_FIELDS)
-        for path, mtime, content in zip(paths, mtimes, contents):
-            if len(out["snapshot_path"]) >= OUTPUT_ROWS:
-                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-                out = {n: [] for n in names}
-            root = parse_document(content)
-            if root is None:
-                emit(path, mtime, False, 0, None, empty)
-                continue
-            records = list(root.iter("pm"))
+        for path, mtime, content in zip(batch.column("path"), batch.column("modificationTime"), batch.column("content")):
+            path, mtime, document = path.as_py(), mtime.as_py(), parse_document(content.as_py())
+            document_time, records = document or (None, [])
             if not records:
-                emit(path, mtime, True, 0, None, empty)
-                continue
-            document_time = root.findtext("fecha_hora")
-            for pos, pm in enumerate(records, 1):
-                values = []
-                for field in PM_FIELDS:
-                    child = pm.find(field)
-                    values.append(None if child is None else (child.text or ""))
-                emit(path, mtime, True, len(records), pos, values, document_time)
-        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                rows.append((path, mtime, document is not None, 0, None, None, *[None] * len(PM_FIELDS)))
+            for pos, values in enumerate(records, 1):
+                rows.append((path, mtime, True, len(records), document_time, pos, *values))
+                if len(rows) == OUTPUT_ROWS:
+                    yield flush()
+    if rows:
+        yield flush()
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:

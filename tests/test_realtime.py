@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans import realtime as rt
+from sensorlake.sources import snapshots
 from tests import brute_force, oracle
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "sensorlake" / "plans" / "sql" / "readings"
@@ -149,3 +151,22 @@ def test_conform_names_missing_columns(spark):
     df = spark.createDataFrame([(1, 2.0)], "id bigint, intensidad double")
     with pytest.raises(ValueError, match="time.*ocupacion|ocupacion.*time"):
         conform(df, "custom")
+
+
+def test_large_documents_are_let_go_while_read():
+    # Records made up for the test.
+    record = "<pm>" + "".join(f"<{name}>%d</{name}>" for name in snapshots.PM_FIELDS) + "</pm>"
+    content = ("<pms><fecha_hora>t</fecha_hora>" + "".join(record % ((i,) * 14) for i in range(20_000)) + "</pms>").encode()
+    tracemalloc.start()
+    time, records = snapshots.parse_document(content)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert time == "t" and records == [(str(i),) * 14 for i in range(20_000)]
+    assert peak < 1.5 * kept
+    assert snapshots.parse_document(content[:-1]) is None
+
+
+def test_records_within_records_keep_their_order():
+    content = b"<pms><grupo><pm><idelem>1</idelem><pm><idelem>2</idelem></pm><error/></pm></grupo><pm><idelem>3</idelem></pm></pms>"
+    _, records = snapshots.parse_document(content)
+    assert [(r[1], r[10]) for r in records] == [("1", ""), ("2", None), ("3", None)]
