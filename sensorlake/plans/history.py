@@ -17,7 +17,7 @@ from sensorlake.operators import history as H
 from sensorlake.plans.sinks import export_csv, export_parquet
 from sensorlake.plans.tables import new_version_path, point_partitions_at, point_table_at
 from sensorlake.session import checkpoint_root
-from sensorlake.sources.files import explode_zips
+from sensorlake.sources.files import first_csv_errors
 from sensorlake.sources.history import month_file_name, read_month_zips, with_load_columns
 from sensorlake.sources.tables import read_table
 
@@ -82,14 +82,14 @@ def load_month(spark: SparkSession, history: DataFrame, year: int, month: int) -
     return part
 
 
-def _month_members(files: DataFrame) -> DataFrame:
-    """The CSV file inside each landed ``MM-YYYY.zip``."""
-    return explode_zips(files.where(F.col("path").rlike(r"(^|/)(0[1-9]|1[0-2])-[0-9]{4}\.zip$")), first_only=True)
+def _month_zips(files: DataFrame) -> DataFrame:
+    """The landed files called ``MM-YYYY.zip``."""
+    return files.where(F.col("path").rlike(r"(^|/)(0[1-9]|1[0-2])-[0-9]{4}\.zip$"))
 
 
 def published_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every published monthly ZIP with parsed time and file month."""
-    return with_load_columns(read_month_zips(_month_members(read_table(spark, folder, "monthly_files"))))
+    return with_load_columns(read_month_zips(_month_zips(read_table(spark, folder, "monthly_files"))))
 
 
 def write_month_zips(spark: SparkSession, files: DataFrame, table: str = PUBLISHED_TABLE) -> DataFrame:
@@ -97,10 +97,10 @@ def write_month_zips(spark: SparkSession, files: DataFrame, table: str = PUBLISH
 
     ZIPs that can't be read or hold no CSV are reported and give no rows.
     """
-    members = _month_members(files)
-    for bad in members.where(F.col("error").isNotNull()).select("path", "error").toLocalIterator():
+    zips = _month_zips(files)
+    for bad in first_csv_errors(zips).toLocalIterator():
         log.warning("%s: %s; no rows loaded", bad["path"], bad["error"])
-    loaded = with_load_columns(read_month_zips(members))
+    loaded = with_load_columns(read_month_zips(zips))
     return written_history(spark, loaded, write_history(spark, loaded, table=table))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -173,3 +174,19 @@ def test_exports_fail_on_nothing_written(spark, tmp_path):
         export_parquet(spark, df.where("false"), str(tmp_path / "empty"))
     row = load_summary(spark.createDataFrame([(dt.datetime(2025, 1, 1),), (None,)], "t timestamp"), "t").first()
     assert (row["filas"], row["ts_min"], row["ts_max"]) == (2, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))
+
+
+def test_zipped_member_is_read_as_a_stream():
+    # Rows made up for the test, with line breaks in quotes, lone carriage returns, a Latin-1 byte and a blank line.
+    content = b"a;b\r\n" + b'1;"x\n""y"""\r\n\n2\rz;\xf1;\xc3\xb1\n' * 100_000 + b"end\r"
+    header, records = S.iter_table_text(content, "utf-8", ";")
+    expected = hash(tuple(map(tuple, records)))
+    archive = io.BytesIO(_zip({"no.txt": b"x", "m.CSV": content}))
+    tracemalloc.start()
+    name, stream, error = S.first_csv(archive)
+    streamed, records = S.iter_table_stream(stream, "utf-8", ";")
+    assert sum(1 for _ in records) == 200_001 and tracemalloc.get_traced_memory()[1] < len(content) / 2 + 2 ** 21
+    tracemalloc.stop()
+    again = S.iter_table_stream(S.first_csv(archive)[1], "utf-8", ";")[1]
+    assert (name, error, streamed, hash(tuple(map(tuple, again)))) == ("m.CSV", None, header, expected)
+    assert S.first_csv(io.BytesIO(b"PK"))[2] == "unreadable" and S.first_csv(io.BytesIO(_zip({"a": b""})))[2] == "no_csv"
