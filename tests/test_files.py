@@ -190,3 +190,10 @@ def test_zipped_member_is_read_as_a_stream():
     again = S.iter_table_stream(S.first_csv(archive)[1], "utf-8", ";")[1]
     assert (name, error, streamed, hash(tuple(map(tuple, again)))) == ("m.CSV", None, header, expected)
     assert S.first_csv(io.BytesIO(b"PK"))[2] == "unreadable" and S.first_csv(io.BytesIO(_zip({"a": b""})))[2] == "no_csv"
+
+
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-16", "latin-1"])
+def test_stream_gives_the_rows_of_the_whole_text(encoding):
+    content = ('a;ñ\r\n"x\r\n;y";2\rz\n\n' + "é;1\n" * 20_000).encode(encoding)
+    whole, streamed = S.iter_table_text(content, encoding, ";"), S.iter_table_stream(io.BytesIO(content), encoding, ";")
+    assert whole[0] == streamed[0] == ["a", "ñ"] and list(whole[1]) == list(streamed[1])
