@@ -61,76 +61,128 @@ READING_COLUMNS = (
 
 # The encoding that a document declares for itself.
 _DECLARED = re.compile(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']""")
-#: Records handed on at a time, and bytes of a document parsed at a time.
-OUTPUT_ROWS, PARSED_BYTES = 10_000, 2 ** 18
+#: Records packed and handed on at a time, and bytes of a document parsed at a time.
+OUTPUT_ROWS, PARSED_BYTES = 2_000, 2 ** 16
+_FIELDS = frozenset(PM_FIELDS)
 
 
-def _read_document(content: bytes | str) -> tuple[str | None, list[tuple]]:
-    """The document's own time, and the raw child texts of every <pm> in document order.
+class _PmReader:
+    """Takes the raw child texts of every <pm> from an XML parser as it goes, and appends them to ``records`` in document order.
 
-    Each record's elements are let go once it is read, so a large document never stands in memory as a tree.
+    Nothing else of the document is kept but the texts of its root's own children.
     """
-    parser, root, outer, records = ET.XMLPullParser(("start", "end")), None, None, []
-    for at in range(0, len(content) + PARSED_BYTES, PARSED_BYTES):
-        if at < len(content):
-            parser.feed(content[at:at + PARSED_BYTES])
-        else:
-            parser.close()
-        for event, element in parser.read_events():
-            if root is None:
-                root = element
-            if element.tag != "pm":
-                continue
-            if event == "start":
-                outer = element if outer is None else outer
-            elif element is outer:
-                for pm in outer.iter("pm"):
-                    texts = {child.tag: child.text or "" for child in reversed(pm)}  # the first of equal ones stays
-                    records.append(tuple(map(texts.get, PM_FIELDS)))
-                if outer is not root:
-                    outer.clear()
-                outer = None
-    return root.findtext("fecha_hora"), records
-
-
-def parse_document(content: bytes | None) -> tuple[str | None, list[tuple]] | None:
-    """The document's time and records, or None if it isn't well-formed or nothing here can read its encoding."""
+
+    def __init__(self, records):
+        self.records, self.root, self.opened, self.waiting, self.depth, self.text = records, None, [], [], 0, None
+
+    def start(self, tag, attributes):
+        parent = self.opened[-1] if self.opened else None
+        self.text = None
+        if parent is not None and tag in _FIELDS and tag not in parent:  # the first of equal ones stays
+            self.text = parent[tag] = []
+        element = {} if tag == "pm" or self.root is None else None
+        self.root = element if self.root is None else self.root
+        self.opened.append(element)
+        if tag == "pm":
+            self.depth += 1
+            self.waiting.append(element)
+
+    def data(self, text):
+        if self.text is not None:
+            self.text.append(text)
+
+    def end(self, tag):
+        self.text = None  # what follows a child isn't its parent's text
+        self.opened.pop()
+        if tag == "pm":
+            self.depth -= 1
+            if not self.depth:
+                for pm in self.waiting:
+                    self.records.append(tuple(["".join(pm[name]) if name in pm else None for name in PM_FIELDS]))
+                self.waiting.clear()
+
+
+class _PackedRecords:
+    """Records kept as Arrow columns, which take about as much memory as their texts."""
+
+    schema = pa.schema([(f"raw_{name}", pa.string()) for name in PM_FIELDS])
+
+    def __init__(self):
+        self.packed, self.rows = [], []
+
+    def append(self, row: tuple) -> None:
+        self.rows.append(row)
+        if len(self.rows) == OUTPUT_ROWS:
+            self.pack()
+
+    def pack(self) -> list[pa.RecordBatch]:
+        """All records so far."""
+        if self.rows:
+            self.packed.append(pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*self.rows)], schema=self.schema))
+            self.rows.clear()
+        return self.packed
+
+
+def _read_document(content, records) -> tuple:
+    reader = _PmReader(records)
+    parser = ET.XMLParser(target=reader)
+    for at in range(0, len(content), PARSED_BYTES):
+        parser.feed(content[at:at + PARSED_BYTES])
+    parser.close()
+    time = reader.root.get("fecha_hora")
+    return None if time is None else "".join(time), records
+
+
+def parse_document(content: bytes | memoryview | None, collection: type = list) -> tuple | None:
+    """The document's own time and a ``collection`` of the raw child texts of every <pm> in document order.
+
+    None if it isn't well-formed or nothing here can read its encoding.
+    """
+    content = b"" if content is None else content
     try:
-        return _read_document(content or b"")
+        return _read_document(content, collection())
     except (ET.ParseError, ValueError, LookupError):
         # The XML parser knows few encodings of several bytes a character; Python may know this one.
-        declared = _DECLARED.match(content or b"")
+        declared = _DECLARED.match(content)
     try:
-        return _read_document(content.decode(declared[1].decode("ascii"))) if declared else None
+        return _read_document(str(content, declared[1].decode("ascii")), collection()) if declared else None
     except (ET.ParseError, ValueError, LookupError):
         return None
 
 
 def _extract_batches(batches):
     """Per document: parse it, emit the raw child texts of every <pm> in document order."""
-    arrow_schema = pa.schema([
+    heads = pa.schema([
         ("snapshot_path", pa.string()), ("modificationTime", pa.timestamp("us", tz="UTC")),
-        ("parsed", pa.bool_()), ("n_pm", pa.int32()), ("document_time", pa.string()), ("pm_pos", pa.int32()),
-    ] + [(f"raw_{n}", pa.string()) for n in PM_FIELDS])
-    rows = []
-
-    def flush():
-        batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow_schema)], schema=arrow_schema)
-        rows.clear()
-        return batch
+        ("parsed", pa.bool_()), ("n_pm", pa.int32()), ("document_time", pa.string()), ("pm_pos", pa.int32())])
+    schema = pa.schema([*heads, *_PackedRecords.schema])
+    waiting, n_waiting = [], 0
+
+    def rows_of(path, mtime, content):
+        document_time, records = parse_document(content, _PackedRecords) or (None, None)
+        parts = records.pack() if records else []
+        n_pm = sum(map(len, parts))
+        if not n_pm:
+            empty = (path, mtime, records is not None, 0, *[None] * (len(schema) - 4))
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(empty, schema)], schema=schema)
+        pos = 1
+        while parts:
+            part = parts.pop(0)
+            same = [pa.repeat(pa.scalar(v, f.type), len(part)) for v, f in zip((path, mtime, True, n_pm, document_time), heads)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(range(pos, pos + len(part)), pa.int32()), *part.columns], schema=schema)
+            pos += len(part)
 
     for batch in batches:
         for path, mtime, content in zip(batch.column("path"), batch.column("modificationTime"), batch.column("content")):
-            path, mtime, document = path.as_py(), mtime.as_py(), parse_document(content.as_py())
-            document_time, records = document or (None, [])
-            if not records:
-                rows.append((path, mtime, document is not None, 0, None, None, *[None] * len(PM_FIELDS)))
-            for pos, values in enumerate(records, 1):
-                rows.append((path, mtime, True, len(records), document_time, pos, *values))
-                if len(rows) == OUTPUT_ROWS:
-                    yield flush()
-    if rows:
-        yield flush()
+            content = memoryview(content.as_buffer()) if content.is_valid else None
+            for rows in rows_of(path.as_py(), mtime.as_py(), content):
+                waiting.append(rows)
+                n_waiting += len(rows)
+                if n_waiting >= OUTPUT_ROWS:
+                    yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                    waiting, n_waiting = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +167,22 @@ def test_large_documents_are_let_go_while_read():
     assert snapshots.parse_document(content[:-1]) is None
 
 
+def test_extracted_records_take_less_memory_than_their_document():
+    # Records made up for the test.
+    record = "<pm>" + "".join(f"<{name}>%d</{name}>" for name in snapshots.PM_FIELDS) + "</pm>"
+    content = ("<pms>" + "".join(record % ((i,) * 14) for i in range(20_000)) + "</pms>").encode()
+    files = pa.RecordBatch.from_pydict({"path": ["a"], "modificationTime": pa.array([0], pa.timestamp("us", tz="UTC")), "content": [content]})
+    before, packed, positions = pa.total_allocated_bytes(), 0, []
+    tracemalloc.start()
+    for rows in snapshots._extract_batches([files]):
+        packed = max(packed, pa.total_allocated_bytes() - before)
+        positions.append((rows["pm_pos"][0].as_py(), rows["raw_idelem"][0].as_py(), rows["n_pm"][0].as_py(), len(rows)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert positions == [(i + 1, str(i), 20_000, 2_000) for i in range(0, 20_000, 2_000)]
+    assert peak + packed < len(content)
+
+
 def test_records_within_records_keep_their_order():
     content = b"<pms><grupo><pm><idelem>1</idelem><pm><idelem>2</idelem></pm><error/></pm></grupo><pm><idelem>3</idelem></pm></pms>"
     _, records = snapshots.parse_document(content)
