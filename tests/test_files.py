@@ -7,6 +7,7 @@ import io
 import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,17 @@ def test_exports_fail_on_nothing_written(spark, tmp_path):
     assert (row["filas"], row["ts_min"], row["ts_max"]) == (2, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))
 
 
+def test_rows_are_handed_on_before_they_fill_memory():
+    batches, sizes = S._Batches(pa.schema([(name, pa.string()) for name in "abcdefghij"])), []
+    tracemalloc.start()
+    for i in range(50_000):
+        full = batches.add(*[f"{i} {name}" for name in "abcdefghij"])
+        sizes += [len(full)] if full is not None else []
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) == 50_000 and peak < 2 ** 23
+
+
 def test_zipped_member_is_read_as_a_stream():
     # Rows made up for the test, with line breaks in quotes, lone carriage returns, a Latin-1 byte and a blank line.
     content = b"a;b\r\n" + b'1;"x\n""y"""\r\n\n2\rz;\xf1;\xc3\xb1\n' * 100_000 + b"end\r"
